@@ -23,14 +23,20 @@ PAGE_KEY = ("edition", "page_id")
 MANIFEST_MAX_ROWS = 100_000
 
 
+def _earliest_first(version) -> "F.Column":
+    """A key that sorts ``YYYYMMDD`` versions in reverse (digit complement)."""
+    return F.translate(version, "0123456789", "9876543210")
+
+
 def _latest(cond=None, fields=REVISION_FIELDS) -> "F.Column":
-    """max over struct(rev_ts, rev_id, ...): the newest revision's fields.
+    """max over struct(rev_ts, rev_id, first delivery, ...): the current revision.
 
-    Struct order compares ``rev_ts`` first, then ``rev_id``; rows equal in
-    both are deliveries of one revision and carry the same fields.
+    Struct order compares ``rev_ts`` first, then ``rev_id``.  Rows equal in
+    both are deliveries of one revision; a later delivery changes nothing, so
+    the earliest dump's row wins the tie.
     """
     rest = [f for f in fields if f not in ("rev_ts", "rev_id")]
-    s = F.struct("rev_ts", "rev_id", *rest)
+    s = F.struct("rev_ts", "rev_id", _earliest_first(F.col("dump_version")).alias("_first"), *rest)
     return F.max(s if cond is None else F.when(cond, s))
 
 
