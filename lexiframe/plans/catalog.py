@@ -63,3 +63,13 @@ QUERIES = {
     "template_report_backfill": dumps.template_report_backfill,
     "dump_file_inventory": dumps.dump_file_inventory,
 }
+QUERIES.update({
+    "cedict_entries_upsert": cedict.cedict_entries_upsert,
+    "wiki_entries_upsert": entries.wiki_entries_upsert,
+    "definitions_union": entries.definitions_union,
+    "cedict_wiki_links": entries.cedict_wiki_links,
+})
+QUERIES.update({
+    "wiki_heading_outline": wiki_reports.wiki_heading_outline,
+    "dawiki_template_sections": dumps.dawiki_template_sections,
+})

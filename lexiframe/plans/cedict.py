@@ -147,3 +147,39 @@ def cedict_zhwiki_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("traditional", "simplified",
                     F.coalesce("has_traditional", F.lit(False)).alias("has_traditional"),
                     F.coalesce("has_simplified", F.lit(False)).alias("has_simplified")))
+
+
+def release_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per (release, key) present, with the glosses of its last line.
+
+    The key is (traditional, simplified, pinyin); the last line is the one
+    with the greatest (file_name, line_no) in the release.
+    """
+    e = matched_entries(spark, tables_dir)
+    return e.groupBy("release", "traditional", "simplified", "pinyin").agg(
+        F.max_by("glosses", F.struct("file_name", "line_no")).alias("glosses"))
+
+
+def cedict_entries_upsert(spark: SparkSession, tables_dir: str,
+                          release: str = LATEST_RELEASE) -> DataFrame:
+    """The keyed dictionary table after merging every release up to ``release`` in order.
+
+    Keys missing from a release are deleted, so a key's ``first_release`` is
+    the start of its unbroken run of releases ending at ``release``.  Runs are
+    found with the gaps-and-islands rule: within one key, consecutive release
+    positions minus their row number are constant.  A key has at most one row
+    per release, so the window groups are small.
+    """
+    from pyspark.sql import Window
+    keys = release_keys(spark, tables_dir).where(F.col("release") <= release)
+    positions = (keys.select("release").distinct()
+                 .withColumn("pos", F.row_number().over(Window.orderBy("release"))))
+    k = ["traditional", "simplified", "pinyin"]
+    ranked = (keys.join(F.broadcast(positions), "release")
+              .withColumn("run", F.col("pos") - F.row_number().over(
+                  Window.partitionBy(*k).orderBy("pos"))))
+    runs = ranked.groupBy(*k, "run").agg(
+        F.min("release").alias("first_release"), F.max("release").alias("last_release"),
+        F.max_by("glosses", "release").alias("glosses"))
+    return (runs.where(F.col("last_release") == release)
+            .select(*k, C.split_glosses("glosses").alias("subdefinitions"), "first_release"))

@@ -137,3 +137,15 @@ def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "truncated", "status",
                       (F.coalesce(F.col("status") == "done", F.lit(False)) & ~F.col("truncated"))
                       .alias("usable"))
+
+
+def dawiki_template_sections(spark: SparkSession, tables_dir: str,
+                             version: str = LATEST_VERSION) -> DataFrame:
+    """Entries of Danish dump pages, whose sections are marked by templates.
+
+    Reads the readable Danish pages of one dump version (a page cut off by a
+    truncated file is left out) and splits each at its section markers.
+    """
+    from lexiframe.operators.outline import template_sections
+    pages = kept_pages(spark, tables_dir, "dawiktionary", version)
+    return template_sections(pages.withColumnRenamed("title", "token"), ["page_id"])

@@ -199,3 +199,51 @@ def entries_version_diff(spark: SparkSession, tables_dir: str, v1: str = PREVIOU
                     F.coalesce(F.col("n")["tag"], F.col("o")["tag"]).alias("tag"),
                     F.col("o")["definition"].alias("old_definition"),
                     F.col("n")["definition"].alias("new_definition")))
+
+
+def wiki_entries_upsert(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS_VERSION,
+                        v2: str = LATEST_VERSION) -> DataFrame:
+    """The entries table of ``v1`` after merging the pages that changed by ``v2``.
+
+    Pages whose current revision differs (or that are new) lose their old
+    entries and get the entries of their new text; unchanged pages keep their
+    rows.  Only changed pages are cleaned.
+    """
+    stored = wiki_clean_snapshot(spark, tables_dir, v1)
+    changed = _changed_pages(spark, tables_dir, v1, v2)
+    kept = stored.join(changed.select("page_id"), "page_id", "left_anti")
+    return kept.unionByName(_side_entries(changed, "c2"))
+
+
+def definitions_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One lookup table of definitions from the wiki entries and the dictionary release."""
+    from lexiframe.plans.cedict import matched_entries
+    from lexiframe.operators.cedict import split_glosses
+    wiki_rows = wiki_clean_snapshot(spark, tables_dir).select(
+        F.lit("simplewiktionary").alias("source"), "token", "tag",
+        F.col("ipa").alias("reading"), F.col("subdefinitions").alias("senses"))
+    dict_rows = matched_entries(spark, tables_dir, "20260502").select(
+        F.lit("cedict").alias("source"), F.col("traditional").alias("token"),
+        F.lit(None).cast("string").alias("tag"), F.col("pinyin").alias("reading"),
+        split_glosses("glosses").alias("senses"))
+    return wiki_rows.unionByName(dict_rows)
+
+
+def _fold(c) -> "F.Column":
+    """U+0020 trimmed at both ends and ASCII letters lower-cased."""
+    return F.translate(F.trim(c, F.lit(" ")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+                       "abcdefghijklmnopqrstuvwxyz")
+
+
+def cedict_wiki_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary glosses linked to wiki entries whose token is the same English word.
+
+    An equi-join on the folded form; a very common word is split across tasks
+    by adaptive skew-join handling rather than gathered in one.
+    """
+    from lexiframe.plans.cedict import cedict_gloss_index
+    glosses = cedict_gloss_index(spark, tables_dir).withColumn("k", _fold(F.col("gloss")))
+    tokens = (wiki_clean_snapshot(spark, tables_dir).select("page_id", "token").distinct()
+              .withColumn("k", _fold(F.col("token"))))
+    return (glosses.join(tokens, "k")
+            .select("traditional", "simplified", "pinyin", "gloss", "page_id", "token"))

@@ -210,3 +210,10 @@ def page_changes_between_versions(spark: SparkSession, tables_dir: str,
             .select("edition", "page_id", F.col("c2")["title"].alias("title"),
                     F.when(F.col("c1").isNull(), "added").otherwise("changed").alias("change"),
                     old.alias("old_rev_id"), new.alias("new_rev_id")))
+
+
+def wiki_heading_outline(spark: SparkSession, tables_dir: str,
+                         version: str = LATEST_VERSION) -> DataFrame:
+    """Each current content page split into a tree of nested headed sections."""
+    from lexiframe.operators.outline import heading_outline
+    return heading_outline(content_snapshot(spark, tables_dir, version), PAGE_KEY)

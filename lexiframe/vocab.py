@@ -130,3 +130,32 @@ EDITIONS = (
 def aliases_of(group):
     """Section headings folded into one group column, in vocabulary order."""
     return [alias for alias, g in SECTION_ALIASES.items() if g == group]
+
+
+# Danish dictionary wiki: section-marker templates ({{-subst-|da}} and the
+# like) that open a part-of-speech section, and the tag each one maps to.
+DANISH_PART_OF_SPEECH_MARKERS = {
+    "adj": "Adjective",
+    "adv": "Adverb",
+    "art": "Determiner",
+    "fork": "Noun",
+    "interj": "Particle",
+    "konj": "Conjunction",
+    "num": "Other",
+    "pron": "Pronoun",
+    "prop": "Noun",
+    "præf": "Affix",
+    "præp": "Adposition",
+    "subst": "Noun",
+    "suf": "Affix",
+    "verb": "Verb",
+}
+
+# Danish section-marker templates that open an optional section, and the entry
+# column that collects their bodies.
+DANISH_SECTION_MARKERS = {
+    "ant": "antonyms",
+    "beslægtet": "related",
+    "syn": "synonyms",
+    "udtale": "pronunciation",
+}
