@@ -1,6 +1,7 @@
 """Catalogue of the queries by name, for the command line and for tests."""
 
 from lexiframe.plans import cedict, dumps, entries, namespaces, revision_checks, wiki_reports
+from lexiframe.streaming import jobs as streams
 
 QUERIES = {
     "current_pages_snapshot": wiki_reports.current_pages_snapshot,
@@ -73,3 +74,12 @@ QUERIES.update({
     "wiki_heading_outline": wiki_reports.wiki_heading_outline,
     "dawiki_template_sections": dumps.dawiki_template_sections,
 })
+
+
+QUERIES.update({
+    "heading_counts_stream": streams.heading_counts_stream,
+    "template_counts_stream": streams.template_counts_stream,
+    "wiki_clean_stream": streams.wiki_clean_stream,
+    "revision_dedup_stream": streams.revision_dedup_stream,
+    "cedict_clean_stream": streams.cedict_clean_stream,
+})

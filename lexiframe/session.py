@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state put their files under it, so
-    it must be on storage every executor can reach.  It is read from the
-    session; a missing setting is an error rather than a silent local path.
+    on a cluster it must be storage every executor can reach, and a missing
+    setting is an error.  Only a local-mode session, where the one machine is
+    the whole cluster, gets a fresh local folder when the setting is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
     sc = spark.sparkContext
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="lexiframe-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
