@@ -76,19 +76,22 @@ def headings(text, level: int) -> Column:
     )
 
 
-def section_body(text, name: str, level: int = 2) -> Column:
+def section_body(text, name: str, level: int = 2, folded=None) -> Column:
     """Body of the first section called ``name`` at ``level`` ('' if none).
 
     A cheap case-folded substring test runs first so that the regular
     expression only scans pages that mention the name at all.  The guard can
     never hide a match: a match contains the name in ASCII letters, which
     ``lower`` folds the same way the pattern's ASCII case-insensitivity does.
+    Pass ``folded`` (a column holding ``lower(text)``) when many sections are
+    taken from one page, so the text is folded once rather than per section.
     """
     t = _col(text)
+    f = F.lower(t) if folded is None else _col(folded)
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
         .when(
-            F.instr(F.lower(t), name.lower()) > 0,
+            F.instr(f, name.lower()) > 0,
             F.regexp_extract(t, section_pattern(name, level), 1),
         )
         .otherwise(F.lit(""))

@@ -21,10 +21,13 @@ ENTRY_COLUMNS = (
 )
 
 
+FOLDED = "_folded"
+
+
 def _section_groups(text_col: str, level: int = 2) -> dict:
     """The nine group columns: non-empty bodies of the group's aliases, in order."""
     return {
-        g: F.filter(F.array(*[W.section_body(text_col, a, level) for a in aliases_of(g)]),
+        g: F.filter(F.array(*[W.section_body(text_col, a, level, FOLDED) for a in aliases_of(g)]),
                     lambda b: b != "")
         for g in SECTION_GROUPS
     }
@@ -34,7 +37,7 @@ def _pos_sections(text_col: str, pos_tags: dict) -> "F.Column":
     """Array of ``struct(heading, tag, definition)`` for non-empty POS bodies."""
     items = [
         F.struct(F.lit(h).alias("heading"), F.lit(t).alias("tag"),
-                 W.section_body(text_col, h, 2).alias("definition"))
+                 W.section_body(text_col, h, 2, FOLDED).alias("definition"))
         for h, t in pos_tags.items()
     ]
     return F.filter(F.array(*items),
@@ -55,6 +58,7 @@ def clean_entries(pages: DataFrame, keys: list = (), token_col: str = "token",
     """
     keys = list(keys)
     groups = _section_groups(text_col)
+    pages = pages.withColumn(FOLDED, F.lower(F.col(text_col)))
     per_page = pages.select(
         *keys,
         F.col(token_col).alias("token"),

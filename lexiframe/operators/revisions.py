@@ -40,7 +40,7 @@ def _latest(cond=None, fields=REVISION_FIELDS) -> "F.Column":
     return F.max(s if cond is None else F.when(cond, s))
 
 
-def current_pages(revisions: DataFrame, version: str) -> DataFrame:
+def current_pages(revisions: DataFrame, version: str, fields=REVISION_FIELDS) -> DataFrame:
     """Current revision of every page as of dump ``version``.
 
     Rows delivered in dumps up to ``version`` (string order) count; a page's
@@ -48,10 +48,13 @@ def current_pages(revisions: DataFrame, version: str) -> DataFrame:
     so late and repeated rows change nothing.  One row per (edition,
     page_id) with ``REVISION_FIELDS``; no namespace filter.  The hot page is
     reduced to one row per task by the partial aggregation before the shuffle.
+    ``fields`` limits the carried columns to those a query needs (struct
+    fields inside an aggregate are not pruned by the optimizer).
     """
+    fields = ("rev_id", "rev_ts", *[f for f in fields if f not in ("rev_id", "rev_ts")])
     latest = (revisions.where(F.col("dump_version") <= F.lit(version))
-              .groupBy(*PAGE_KEY).agg(_latest().alias("c")))
-    return latest.select(*PAGE_KEY, *[F.col("c")[f].alias(f) for f in REVISION_FIELDS])
+              .groupBy(*PAGE_KEY).agg(_latest(fields=fields).alias("c")))
+    return latest.select(*PAGE_KEY, *[F.col("c")[f].alias(f) for f in fields])
 
 
 def current_pages_pair(revisions: DataFrame, v1: str, v2: str, fields=REVISION_FIELDS) -> DataFrame:
@@ -67,14 +70,16 @@ def current_pages_pair(revisions: DataFrame, v1: str, v2: str, fields=REVISION_F
         _latest(F.col("dump_version") <= F.lit(v2), fields).alias("c2"))
 
 
-def content_current_pages(revisions: DataFrame, version: str, edition: str | None = None) -> DataFrame:
+def content_current_pages(revisions: DataFrame, version: str, edition: str | None = None,
+                          fields=REVISION_FIELDS) -> DataFrame:
     """Current pages of ``version`` with a content title (optionally one edition).
 
     The edition filter is on a grouping key, so Catalyst pushes it below the
     aggregation and into the Parquet scan.
     """
     r = revisions if edition is None else revisions.where(F.col("edition") == edition)
-    return current_pages(r, version).where(W.content_title("title"))
+    fields = tuple(fields) if "title" in fields else (*fields, "title")
+    return current_pages(r, version, fields).where(W.content_title("title"))
 
 
 def dedup_revisions(revisions: DataFrame) -> DataFrame:

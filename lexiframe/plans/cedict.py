@@ -139,7 +139,7 @@ def cedict_zhwiki_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lexiframe.plans.common import content_snapshot
     heads = matched_entries(spark, tables_dir, LATEST_RELEASE).select(
         "traditional", "simplified").distinct()
-    titles = (content_snapshot(spark, tables_dir, LATEST_VERSION, "zhwiktionary")
+    titles = (content_snapshot(spark, tables_dir, LATEST_VERSION, "zhwiktionary", ("title",))
               .select("title").distinct())
     t1 = titles.select(F.col("title").alias("traditional"), F.lit(True).alias("has_traditional"))
     t2 = titles.select(F.col("title").alias("simplified"), F.lit(True).alias("has_simplified"))

@@ -19,12 +19,13 @@ def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_revisions")
 
 
-def snapshot(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
-    """All current pages as of ``version``."""
-    return R.current_pages(revisions(spark, tables_dir), version)
+def snapshot(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION,
+             fields=R.REVISION_FIELDS) -> DataFrame:
+    """All current pages as of ``version``, with the revision ``fields`` asked for."""
+    return R.current_pages(revisions(spark, tables_dir), version, fields)
 
 
 def content_snapshot(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION,
-                     edition: str | None = None) -> DataFrame:
+                     edition: str | None = None, fields=R.REVISION_FIELDS) -> DataFrame:
     """Current content pages as of ``version`` (optionally of one edition)."""
-    return R.content_current_pages(revisions(spark, tables_dir), version, edition)
+    return R.content_current_pages(revisions(spark, tables_dir), version, edition, fields)

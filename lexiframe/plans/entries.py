@@ -31,7 +31,7 @@ def entries_of_pages(pages: DataFrame) -> DataFrame:
 def wiki_clean_snapshot(spark: SparkSession, tables_dir: str,
                         version: str = LATEST_VERSION) -> DataFrame:
     """Entries of the current simplewiktionary content pages, keyed by page and heading."""
-    pages = content_snapshot(spark, tables_dir, version, EDITION)
+    pages = content_snapshot(spark, tables_dir, version, EDITION, ("title", "text"))
     return entries_of_pages(pages.select("page_id", "title", "text"))
 
 
@@ -69,9 +69,10 @@ def pages_without_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     A page gives no entry exactly when none of its part-of-speech bodies is
     non-empty, so this is a per-page test; no join with the entries is needed.
     """
-    pages = content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION)
+    pages = (content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION, ("title", "text"))
+             .withColumn("_folded", F.lower("text")))
     any_entry = F.exists(
-        F.array(*[W.section_body("text", h, 2) for h in PART_OF_SPEECH_TAGS]),
+        F.array(*[W.section_body("text", h, 2, "_folded") for h in PART_OF_SPEECH_TAGS]),
         lambda b: b.isNotNull() & (b != ""))
     return (pages.where(~F.coalesce(any_entry, F.lit(False)))
             .select("page_id", "title", F.col("text").isNull().alias("text_is_null"),
@@ -90,7 +91,7 @@ def duplicate_token_tag_entries(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _unmapped(spark, tables_dir, level: int) -> DataFrame:
-    pages = content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION)
+    pages = content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION, ("title", "text"))
     h = wiki.page_headings(pages, ["page_id"], levels=(level,))
     known = sorted(set(PART_OF_SPEECH_TAGS) | set(SECTION_ALIASES))
     folded = F.translate("heading", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -111,7 +112,7 @@ def unmapped_section_headings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ipa_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First IPA transcription of each current content page that has one."""
-    pages = content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION)
+    pages = content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION, ("title", "text"))
     return (pages.select("page_id", F.col("title").alias("token"), W.ipa("text").alias("ipa"))
             .where(F.col("ipa") != ""))
 

@@ -13,7 +13,7 @@ from lexiframe.sources.tables import read_table
 
 def titled_pages(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
     """Current pages with a title, with ``title_ns`` from the namespace names."""
-    pages = (snapshot(spark, tables_dir, version).where(F.col("title").isNotNull())
+    pages = (snapshot(spark, tables_dir, version, ("title", "ns")).where(F.col("title").isNotNull())
              .select("edition", "page_id", "title", "ns"))
     return with_title_namespace(pages, read_table(spark, tables_dir, "wiki_namespaces"))
 

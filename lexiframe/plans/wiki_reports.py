@@ -29,14 +29,14 @@ def current_pages_snapshot(spark: SparkSession, tables_dir: str,
 def wiki_page_headings(spark: SparkSession, tables_dir: str,
                        version: str = LATEST_VERSION) -> DataFrame:
     """Every heading (levels 1-4) of every current content page, with its position."""
-    pages = content_snapshot(spark, tables_dir, version)
+    pages = content_snapshot(spark, tables_dir, version, fields=("title", "text"))
     return wiki.page_headings(pages, PAGE_KEY)
 
 
 def wiki_template_instances(spark: SparkSession, tables_dir: str,
                             version: str = LATEST_VERSION) -> DataFrame:
     """Every template call of every current content page, with its position."""
-    pages = content_snapshot(spark, tables_dir, version)
+    pages = content_snapshot(spark, tables_dir, version, fields=("title", "text"))
     return wiki.template_instances(pages, PAGE_KEY)
 
 
@@ -161,7 +161,8 @@ def page_size_quantiles_approx(spark: SparkSession, tables_dir: str,
                                version: str = LATEST_VERSION,
                                accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile UTF-8 sizes of content pages."""
-    p = (content_snapshot(spark, tables_dir, version).where(F.col("text").isNotNull())
+    p = (content_snapshot(spark, tables_dir, version, fields=("title", "text"))
+         .where(F.col("text").isNotNull())
          .select("edition", W.utf8_length("text").alias("size")))
     q = p.groupBy("edition").agg(
         F.count(F.lit(1)).alias("pages"),
@@ -174,7 +175,7 @@ def page_size_quantiles_approx(spark: SparkSession, tables_dir: str,
 def page_size_stats(spark: SparkSession, tables_dir: str,
                     version: str = LATEST_VERSION) -> DataFrame:
     """Pages, content pages, NULL texts and text sizes per edition."""
-    p = snapshot(spark, tables_dir, version).select(
+    p = snapshot(spark, tables_dir, version, ("title", "text")).select(
         "edition", W.content_title("title").alias("content"),
         F.col("text").isNull().alias("null_text"), W.utf8_length("text").alias("size"))
     return p.groupBy("edition").agg(
@@ -189,14 +190,14 @@ def text_extract_all(spark: SparkSession, tables_dir: str,
                      pattern: str = r"\[\[([^\]|#]+)", group: int = 1,
                      version: str = LATEST_VERSION) -> DataFrame:
     """Group ``group`` of every match of ``pattern`` in each current page's text."""
-    p = snapshot(spark, tables_dir, version)
+    p = snapshot(spark, tables_dir, version, ("text",))
     return p.select("edition", "page_id", W.extract_all("text", pattern, group).alias("matches"))
 
 
 def wiki_section_extract(spark: SparkSession, tables_dir: str, name: str = "synonyms",
                          level: int = 3, version: str = LATEST_VERSION) -> DataFrame:
     """Body of one named section at one level for every current page."""
-    p = snapshot(spark, tables_dir, version)
+    p = snapshot(spark, tables_dir, version, ("text",))
     return p.select("edition", "page_id", W.section_body("text", name, level).alias("body"))
 
 
@@ -216,4 +217,5 @@ def wiki_heading_outline(spark: SparkSession, tables_dir: str,
                          version: str = LATEST_VERSION) -> DataFrame:
     """Each current content page split into a tree of nested headed sections."""
     from lexiframe.operators.outline import heading_outline
-    return heading_outline(content_snapshot(spark, tables_dir, version), PAGE_KEY)
+    pages = content_snapshot(spark, tables_dir, version, fields=("title", "text"))
+    return heading_outline(pages, PAGE_KEY)
