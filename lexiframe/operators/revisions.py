@@ -115,27 +115,38 @@ def late_revisions(revisions: DataFrame, manifest: DataFrame) -> DataFrame:
     than ``expected_version``, the edition's first manifest version dated
     after ``rev_ts``; ``versions_late`` counts the edition's versions after
     the expected one up to and including the delivering dump.
+
+    Both lookups are interval joins against the small broadcast manifest
+    (each row matches exactly one interval), so the revision rows are never
+    shuffled by dump version, which has few distinct values.
     """
-    win = broadcast_if_small(manifest_windows(manifest), MANIFEST_MAX_ROWS)
-    rows = revisions.select("edition", "rev_id", "dump_version", "page_id", "rev_ts")
-    e = win.select("edition", F.col("version").alias("expected_version"),
-                   F.col("position").alias("expected_position"), "since", "until")
-    joined = rows.join(
-        e,
-        (rows["edition"] == e["edition"]) & (rows["rev_ts"] < e["until"])
-        & (e["since"].isNull() | (rows["rev_ts"] >= e["since"])),
-    ).drop(e["edition"]).where(F.col("dump_version") > F.col("expected_version"))
-    # Versions of the edition up to the delivering dump: count them on the
-    # small manifest, then look the count up by (edition, dump_version).
-    upto = (joined.select("edition", "dump_version").distinct().alias("d")
-            .join(win.alias("m"), (F.col("d.edition") == F.col("m.edition"))
-                  & (F.col("m.version") <= F.col("d.dump_version")))
-            .groupBy("d.edition", "d.dump_version")
-            .agg(F.count(F.lit(1)).alias("upto")))
-    out = (joined.join(upto, ["edition", "dump_version"])
-           .select("edition", "rev_id", "dump_version", "page_id", "rev_ts",
-                   "expected_version",
-                   (F.col("upto") - F.col("expected_position")).cast("int").alias("versions_late")))
+    win = manifest_windows(manifest)
+    nxt = Window.partitionBy("edition").orderBy("version")
+    by_date = broadcast_if_small(
+        win.select("edition", F.col("version").alias("expected_version"),
+                   F.col("position").alias("expected_position"), "since", "until"),
+        MANIFEST_MAX_ROWS).alias("e")
+    by_version = broadcast_if_small(
+        win.select("edition", F.col("version").alias("lo"),
+                   F.lead("version").over(nxt).alias("hi"), F.col("position").alias("upto")),
+        MANIFEST_MAX_ROWS).alias("u")
+    rows = revisions.select("edition", "rev_id", "dump_version", "page_id", "rev_ts").alias("r")
+    r = lambda c: F.col(f"r.{c}")
+    expected = rows.join(
+        by_date,
+        (r("edition") == F.col("e.edition")) & (r("rev_ts") < F.col("e.until"))
+        & (F.col("e.since").isNull() | (r("rev_ts") >= F.col("e.since"))),
+    ).where(r("dump_version") > F.col("e.expected_version"))
+    counted = expected.join(
+        by_version,
+        (r("edition") == F.col("u.edition")) & (F.col("u.lo") <= r("dump_version"))
+        & (F.col("u.hi").isNull() | (r("dump_version") < F.col("u.hi"))),
+    )
+    out = counted.select(
+        r("edition").alias("edition"), r("rev_id").alias("rev_id"),
+        r("dump_version").alias("dump_version"), r("page_id").alias("page_id"),
+        r("rev_ts").alias("rev_ts"), F.col("e.expected_version").alias("expected_version"),
+        (F.col("u.upto") - F.col("e.expected_position")).cast("int").alias("versions_late"))
     return out.dropDuplicates(["edition", "rev_id", "dump_version"])
 
 

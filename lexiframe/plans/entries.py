@@ -184,18 +184,26 @@ def entries_version_diff(spark: SparkSession, tables_dir: str, v1: str = PREVIOU
 
     Pages whose current revision is the same in both versions give equal
     entries, so only pages with a different current revision are cleaned.
+    Both texts of a changed page are cleaned in one pass, and old and new
+    entries are paired by one aggregation on (page_id, heading) rather than
+    a join of two separately computed sides.
     """
     changed = _changed_pages(spark, tables_dir, v1, v2)
-    e1 = _side_entries(changed, "c1")
-    e2 = _side_entries(changed, "c2")
-    key = ["page_id", "heading"]
-    cols = [c for c in ENTRY_COLUMNS]
-    j = e1.select(*key, F.struct(*cols).alias("o")).join(
-        e2.select(*key, F.struct(*cols).alias("n")), key, "full")
+    both = changed.select("page_id", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(c)["title"].alias("title"),
+                 F.col(c)["text"].alias("text"))
+        for side, c in ((1, "c1"), (2, "c2"))])))
+    both = both.where(W.content_title("title"))
+    e = clean_entries(both.withColumnRenamed("title", "token"), keys=["page_id", "side"],
+                      with_heading=True)
+    row = F.struct(*ENTRY_COLUMNS)
+    paired = e.groupBy("page_id", "heading").agg(
+        F.max(F.when(F.col("side") == 1, row)).alias("o"),
+        F.max(F.when(F.col("side") == 2, row)).alias("n"))
     change = (F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed")
               .when(F.col("o") != F.col("n"), "changed"))
-    return (j.withColumn("change", change).where(F.col("change").isNotNull())
-            .select(*key, "change",
+    return (paired.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("page_id", "heading", "change",
                     F.coalesce(F.col("n")["token"], F.col("o")["token"]).alias("token"),
                     F.coalesce(F.col("n")["tag"], F.col("o")["tag"]).alias("tag"),
                     F.col("o")["definition"].alias("old_definition"),
