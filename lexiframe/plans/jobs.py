@@ -212,3 +212,64 @@ def launch_check(spark: SparkSession, tables_dir: str, edition: str, version: st
     bad = [r.file_name for r in inv.where(~F.col("usable")).select("file_name").collect()]
     if bad:
         raise RuntimeError(f"not usable, refusing to launch: {', '.join(bad)}")
+
+
+def dump_ingest(spark: SparkSession, tables_dir: str, out: str) -> dict:
+    """Write the typed page table partitioned by edition and version, and the
+    unreadable page elements beside it.
+
+    Both come from one parse: the parsed elements are checkpointed once and
+    split into ``{out}/pages`` and ``{out}/quarantine``.
+    """
+    from lexiframe.plans.dumps import parsed_elements
+    parsed = materialize(parsed_elements(spark, tables_dir))
+    good = parsed.where(F.col("problem").isNull())
+    cols = ["edition", "version", "ns", "title", "redirect_title", "rev_id", "rev_ts",
+            "text", "text_bytes", "sha1"]
+    good = good.select("file_name", "first_line", X.edition_of("file_name").alias("edition"),
+                       X.version_of("file_name").alias("version"), "page_id", "ns", "title",
+                       "redirect_title", "rev_id", "rev_ts", "text", "text_bytes", "sha1")
+    last = good.groupBy("file_name", "page_id").agg(
+        F.max_by(F.struct(*cols), "first_line").alias("p"))
+    pages = last.select("file_name", "page_id", *[F.col("p")[c].alias(c) for c in cols])
+    bad = parsed.where(F.col("problem").isNotNull()).select(
+        "file_name", "first_line", F.col("problem").alias("reason"))
+    base = out.rstrip("/")
+    return {
+        "pages": sinks.write_once(pages, f"{base}/pages", "parquet", partition_by=["edition", "version"]),
+        "quarantine": sinks.write_once(bad, f"{base}/quarantine", "parquet"),
+    }
+
+
+def cedict_clean_with_quarantine(spark: SparkSession, tables_dir: str, root: str,
+                                 release: str) -> dict:
+    """Clean one release and write its unmatched lines apart under ``quarantine/``."""
+    from lexiframe.plans.cedict import release_lines
+    parsed = C.parse_fields(C.drop_comments(release_lines(spark, tables_dir, release)))
+    entries = parsed.select("traditional", "simplified", "pinyin",
+                            F.col("traditional").alias("token"),
+                            C.split_glosses("glosses").alias("subdefinitions"))
+    rejected = parsed.where(~F.col("matched")).select("file_name", "line_no", "line")
+    return {
+        "clean": write_entries(entries, root, "cedict", release),
+        "quarantine": sinks.write_once(rejected, stage_path(root, "cedict", release, "quarantine"),
+                                       "parquet"),
+    }
+
+
+def revisions_checked(spark: SparkSession, tables_dir: str, out: str) -> dict:
+    """Write the revision table with rows whose declared size is wrong kept apart.
+
+    Rows pass when ``text_bytes`` equals the UTF-8 size of the text (both
+    NULL also passes); the others go to ``{out}/failed`` with the actual size.
+    """
+    from lexiframe.functions.wikitext import utf8_length
+    from lexiframe.plans.common import revisions
+    r = revisions(spark, tables_dir).withColumn("actual_bytes", utf8_length("text"))
+    ok = F.col("text_bytes").eqNullSafe(F.col("actual_bytes"))
+    base = out.rstrip("/")
+    return {
+        "good": sinks.write_once(r.where(ok).drop("actual_bytes"), f"{base}/good", "parquet",
+                                 partition_by=["edition", "dump_version"]),
+        "failed": sinks.write_once(r.where(~ok), f"{base}/failed", "parquet"),
+    }

@@ -102,3 +102,31 @@ def test_launch_check_refuses_partial_dump(spark):
     with pytest.raises(RuntimeError):
         jobs.launch_check(spark, data_dir("sf0.01"), "dawiktionary", V)
     jobs.launch_check(spark, data_dir("sf0.01"), "simplewiktionary", V)
+
+
+def test_dump_ingest_writes_pages_and_quarantine(spark, scratch):
+    out = os.path.join(scratch, "ingest")
+    assert jobs.dump_ingest(spark, data_dir("sf0.01"), out) == {"pages": True, "quarantine": True}
+    pages = spark.read.parquet(os.path.join(out, "pages"))
+    want = dumps.wiki_dump_ingest(spark, data_dir("sf0.01"))
+    assert pages.count() == want.count()
+    assert set(pages.columns) == set(want.columns)
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert sorted(map(tuple, bad.collect())) == \
+        sorted(map(tuple, dumps.wiki_dump_quarantine(spark, data_dir("sf0.01")).collect()))
+
+
+def test_revisions_checked_split(spark, scratch):
+    out = os.path.join(scratch, "revs")
+    jobs.revisions_checked(spark, data_dir("odd"), out)
+    good = spark.read.parquet(os.path.join(out, "good")).count()
+    failed = spark.read.parquet(os.path.join(out, "failed")).count()
+    total = spark.read.parquet(os.path.join(data_dir("odd"), "page_revisions.parquet")).count()
+    assert good + failed == total and failed > 0
+
+
+def test_cedict_quarantine_written_apart(spark, scratch):
+    r = jobs.cedict_clean_with_quarantine(spark, data_dir("sf0.01"), scratch, "20260502")
+    assert r == {"clean": True, "quarantine": True}
+    q = spark.read.parquet(jobs.stage_path(scratch, "cedict", "20260502", "quarantine"))
+    assert q.count() > 0
