@@ -273,3 +273,62 @@ def revisions_checked(spark: SparkSession, tables_dir: str, out: str) -> dict:
                                  partition_by=["edition", "dump_version"]),
         "failed": sinks.write_once(r.where(~ok), f"{base}/failed", "parquet"),
     }
+
+
+def cedict_upsert(spark: SparkSession, tables_dir: str, table: str) -> list:
+    """Merge every dictionary release, in order, into the keyed table at ``table``.
+
+    The table is versioned: merging release R commits ``{table}/v{R}`` from the
+    previous version, so readers (taking the newest complete version) never
+    see a half-merged table, and a rerun skips releases already merged.  A key
+    keeps its ``first_release`` while it stays present; keys missing from R
+    are deleted; glosses come from the key's last line in R.
+    """
+    from lexiframe.plans.cedict import release_keys
+    from lexiframe.streaming import store
+    schema = ("traditional string, simplified string, pinyin string, "
+              "subdefinitions array<string>, first_release string")
+    keys = release_keys(spark, tables_dir)
+    releases = sorted(r[0] for r in keys.select("release").distinct().collect())
+    done = set(store.complete_versions(spark, table))
+    merged = []
+    k = ["traditional", "simplified", "pinyin"]
+    for r in releases:
+        if int(r) in done:
+            continue
+        prev = store.read_latest(spark, table, schema, before=int(r))
+        new = keys.where(F.col("release") == r).drop("release")
+        out = (new.join(prev.select(*k, "first_release"), k, "left")
+               .select(*k, C.split_glosses("glosses").alias("subdefinitions"),
+                       F.coalesce("first_release", F.lit(r)).alias("first_release")))
+        store.commit(out, table, int(r))
+        merged.append(r)
+    return merged
+
+
+def wiki_entries_merge(spark: SparkSession, tables_dir: str, table: str, versions: list) -> list:
+    """Bring the stored entries table through ``versions`` (ascending), page by page.
+
+    The first version is cleaned whole; each later one replaces only the
+    entries of pages whose current revision changed (or that are new), and
+    drops pages that no longer give entries.  Versions commit like
+    :func:`cedict_upsert`.
+    """
+    from lexiframe.plans import entries as E
+    from lexiframe.streaming import store
+    schema = E.wiki_clean_snapshot(spark, tables_dir, versions[0]).schema
+    done = set(store.complete_versions(spark, table))
+    merged = []
+    for i, v in enumerate(versions):
+        if int(v) in done:
+            continue
+        if i == 0:
+            out = E.wiki_clean_snapshot(spark, tables_dir, v)
+        else:
+            prev = store.read_latest(spark, table, schema, before=int(v))
+            changed = E._changed_pages(spark, tables_dir, versions[i - 1], v)
+            out = (prev.join(changed.select("page_id"), "page_id", "left_anti")
+                   .unionByName(E._side_entries(changed, "c2")))
+        store.commit(out, table, int(v))
+        merged.append(v)
+    return merged

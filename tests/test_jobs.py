@@ -130,3 +130,25 @@ def test_cedict_quarantine_written_apart(spark, scratch):
     assert r == {"clean": True, "quarantine": True}
     q = spark.read.parquet(jobs.stage_path(scratch, "cedict", "20260502", "quarantine"))
     assert q.count() > 0
+
+
+def test_cedict_upsert_matches_declarative_query(spark, scratch):
+    from lexiframe.plans.cedict import cedict_entries_upsert
+    from lexiframe.streaming import store
+    table = os.path.join(scratch, "cedict_table")
+    assert jobs.cedict_upsert(spark, data_dir("odd"), table) == ["20250915", "20260105", "20260502"]
+    assert jobs.cedict_upsert(spark, data_dir("odd"), table) == []
+    want = cedict_entries_upsert(spark, data_dir("odd"))
+    got = store.read_latest(spark, table, want.schema)
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
+
+
+def test_wiki_entries_merge_equals_newest_snapshot(spark, scratch):
+    from lexiframe.plans.entries import wiki_clean_snapshot
+    from lexiframe.streaming import store
+    table = os.path.join(scratch, "wiki_table")
+    versions = ["20250901", "20260301", "20260601"]
+    assert jobs.wiki_entries_merge(spark, data_dir("sf0.01"), table, versions) == versions
+    want = wiki_clean_snapshot(spark, data_dir("sf0.01"), "20260601")
+    got = store.read_latest(spark, table, want.schema)
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
