@@ -1,6 +1,7 @@
 """Catalogue of the queries by name, for the command line and for tests."""
 
-from lexiframe.plans import cedict, dumps, entries, namespaces, revision_checks, wiki_reports
+from lexiframe.plans import (cedict, dumps, entries, namespaces, operator_queries,
+                             revision_checks, wiki_reports)
 from lexiframe.streaming import jobs as streams
 
 QUERIES = {
@@ -83,3 +84,31 @@ QUERIES.update({
     "revision_dedup_stream": streams.revision_dedup_stream,
     "cedict_clean_stream": streams.cedict_clean_stream,
 })
+
+QUERIES.update({
+    "wiki_dump_scan": operator_queries.wiki_dump_scan,
+    "dictionary_line_scan": operator_queries.dictionary_line_scan,
+    "entries_json_sink": operator_queries.entries_json_sink,
+    "report_csv_sink": operator_queries.report_csv_sink,
+    "wiki_page_project": operator_queries.wiki_page_project,
+    "wiki_content_pages": operator_queries.wiki_content_pages,
+    "dictionary_drop_comments": operator_queries.dictionary_drop_comments,
+    "wiki_headings": operator_queries.wiki_headings,
+    "wiki_section": operator_queries.wiki_section,
+    "wiki_sections_wide": operator_queries.wiki_sections_wide,
+    "wiki_templates": operator_queries.wiki_templates,
+    "wiki_pos_split": operator_queries.wiki_pos_split,
+    "wiki_pos_tag": operator_queries.wiki_pos_tag,
+    "wiki_ipa": operator_queries.wiki_ipa,
+    "wiki_senses": operator_queries.wiki_senses,
+    "wiki_examples": operator_queries.wiki_examples,
+    "wiki_section_groups": operator_queries.wiki_section_groups,
+    "cedict_fields": operator_queries.cedict_fields,
+    "cedict_glosses": operator_queries.cedict_glosses,
+    "wiki_heading_counts": operator_queries.wiki_heading_counts,
+    "wiki_template_counts": operator_queries.wiki_template_counts,
+    "wiki_clean": operator_queries.wiki_clean,
+    "cedict_clean": operator_queries.cedict_clean,
+    "wiki_heading_report": operator_queries.wiki_heading_report,
+    "wiki_template_report": operator_queries.wiki_template_report,
+})
