@@ -5,8 +5,8 @@ All matching is done by Spark's built-in ``regexp_extract`` /
 codegen), never by Python code.  Patterns are passed with ``lit`` so that
 backslashes are not consumed by SQL string-literal parsing.
 
-The rules are those of the wiki dictionary cleaner and keep its documented
-quirks on purpose:
+These are the cleaning rules of the dictionary entries; they keep their documented
+quirks on purpose, because existing cleaned data depends on them:
 
 * a level-L heading is exactly L ``=`` at a line start, a run without ``=``,
   then L ``=``; the end is not anchored, so ``== x ===`` is level 2;
@@ -137,8 +137,8 @@ def template_calls(text) -> Column:
 def content_title(title, prefixes=NAMESPACE_PREFIXES) -> Column:
     """True when the title is non-NULL and starts with none of ``prefixes``.
 
-    The test is case-sensitive and looks only at the title, as the dictionary
-    cleaner does; localised namespace names therefore pass.
+    The test is case-sensitive and looks only at the title (not the dump's
+    namespace number); localised namespace names therefore pass.
     """
     t = _col(title)
     cond = t.isNotNull()

@@ -1,8 +1,8 @@
 """Chinese-English dictionary lines (``TRADITIONAL SIMPLIFIED [pinyin] /gloss/…/``).
 
 Lines are cleaned one at a time with built-in expressions, so every step here
-is narrow; only the release-level reports aggregate.  The line rules are kept
-as the dictionary cleaner has them: a ``#`` in the first column makes a
+is narrow; only the release-level reports aggregate.  The line rules, kept
+stable for existing cleaned data: a ``#`` in the first column makes a
 comment (a byte-order mark before it does not), blank and malformed lines are
 kept as empty entries, the pinyin group is greedy, empty glosses are kept.
 """
