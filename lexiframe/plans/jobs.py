@@ -332,3 +332,12 @@ def wiki_entries_merge(spark: SparkSession, tables_dir: str, table: str, version
         store.commit(out, table, int(v))
         merged.append(v)
     return merged
+
+
+def wiki_clean_snapshot_job(spark: SparkSession, tables_dir: str, root: str,
+                            version: str) -> bool:
+    """Write the keyed entries of the current simplewiktionary pages of ``version``
+    as JSON Lines under ``{root}/simplewiktionary/{version}/clean/``."""
+    from lexiframe.plans.entries import wiki_clean_snapshot
+    return write_entries(wiki_clean_snapshot(spark, tables_dir, version), root,
+                         "simplewiktionary", version)

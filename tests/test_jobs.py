@@ -152,3 +152,12 @@ def test_wiki_entries_merge_equals_newest_snapshot(spark, scratch):
     want = wiki_clean_snapshot(spark, data_dir("sf0.01"), "20260601")
     got = store.read_latest(spark, table, want.schema)
     assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
+
+
+def test_wiki_clean_snapshot_job(spark, scratch):
+    from lexiframe.plans.entries import wiki_clean_snapshot
+    assert jobs.wiki_clean_snapshot_job(spark, data_dir("odd"), scratch, V)
+    want = wiki_clean_snapshot(spark, data_dir("odd"), V)
+    got = spark.read.schema(want.schema).json(jobs.stage_path(scratch, "simplewiktionary", V, "clean"))
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
+    assert jobs.wiki_clean_snapshot_job(spark, data_dir("odd"), scratch, V) is False
