@@ -108,6 +108,27 @@ def manifest_windows(manifest: DataFrame) -> DataFrame:
              .withColumn("position", F.row_number().over(w)))
 
 
+def _in_window(r, e: str):
+    """Join condition: the row's rev_ts lies in manifest interval ``e``."""
+    return ((r("edition") == F.col(f"{e}.edition")) & (r("rev_ts") < F.col(f"{e}.until"))
+            & (F.col(f"{e}.since").isNull() | (r("rev_ts") >= F.col(f"{e}.since"))))
+
+
+def with_expected_version(revisions: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add ``expected_version``: the edition's first manifest version dated after rev_ts.
+
+    A broadcast interval join on the small manifest; rows with no such
+    version get NULL.  No shuffle of the revision rows.
+    """
+    win = broadcast_if_small(
+        manifest_windows(manifest).select("edition", F.col("version").alias("expected_version"),
+                                          "since", "until"),
+        MANIFEST_MAX_ROWS).alias("e")
+    rows = revisions.alias("r")
+    r = lambda c: F.col(f"r.{c}")
+    return rows.join(win, _in_window(r, "e"), "left").select("r.*", "e.expected_version")
+
+
 def late_revisions(revisions: DataFrame, manifest: DataFrame) -> DataFrame:
     """Deliveries that came in a later dump than the first one after the revision.
 
@@ -132,11 +153,8 @@ def late_revisions(revisions: DataFrame, manifest: DataFrame) -> DataFrame:
         MANIFEST_MAX_ROWS).alias("u")
     rows = revisions.select("edition", "rev_id", "dump_version", "page_id", "rev_ts").alias("r")
     r = lambda c: F.col(f"r.{c}")
-    expected = rows.join(
-        by_date,
-        (r("edition") == F.col("e.edition")) & (r("rev_ts") < F.col("e.until"))
-        & (F.col("e.since").isNull() | (r("rev_ts") >= F.col("e.since"))),
-    ).where(r("dump_version") > F.col("e.expected_version"))
+    expected = rows.join(by_date, _in_window(r, "e")).where(
+        r("dump_version") > F.col("e.expected_version"))
     counted = expected.join(
         by_version,
         (r("edition") == F.col("u.edition")) & (F.col("u.lo") <= r("dump_version"))
