@@ -98,6 +98,28 @@ def section_body(text, name: str, level: int = 2, folded=None) -> Column:
     )
 
 
+def _raw(text: str) -> str:
+    """A Spark SQL raw string literal (backslashes kept as written)."""
+    if "'" in text:
+        raise ValueError(f"cannot write {text!r} as a raw literal")
+    return "r'" + text + "'"
+
+
+def section_body_sql(text: str, name: str, level: int = 2, folded: str | None = None) -> str:
+    """SQL text of :func:`section_body` for column names ``text`` and ``folded``.
+
+    Used where dozens of sections are taken from one page: one SQL expression
+    is cheaper to build than the same tree of Column objects, and the pattern
+    travels as a raw literal, so its backslashes are kept.
+    """
+    t = f"`{text}`"
+    f = f"`{folded}`" if folded else f"lower({t})"
+    return (f"CASE WHEN {t} IS NULL THEN NULL "
+            f"WHEN instr({f}, {_raw(name.lower())}) > 0 "
+            f"THEN regexp_extract({t}, {_raw(section_pattern(name, level))}, 1) "
+            f"ELSE '' END")
+
+
 def ipa(text) -> Column:
     """First ``{{IPA|/…/}}`` transcription of the text without slashes, else ''."""
     return F.regexp_extract(_col(text), IPA_PATTERN, 1)

@@ -26,22 +26,20 @@ FOLDED = "_folded"
 
 def _section_groups(text_col: str, level: int = 2) -> dict:
     """The nine group columns: non-empty bodies of the group's aliases, in order."""
-    return {
-        g: F.filter(F.array(*[W.section_body(text_col, a, level, FOLDED) for a in aliases_of(g)]),
-                    lambda b: b != "")
-        for g in SECTION_GROUPS
-    }
+    def group(g):
+        bodies = ", ".join(W.section_body_sql(text_col, a, level, FOLDED) for a in aliases_of(g))
+        return F.expr(f"filter(array({bodies}), b -> b != '')")
+    return {g: group(g) for g in SECTION_GROUPS}
 
 
 def _pos_sections(text_col: str, pos_tags: dict) -> "F.Column":
     """Array of ``struct(heading, tag, definition)`` for non-empty POS bodies."""
-    items = [
-        F.struct(F.lit(h).alias("heading"), F.lit(t).alias("tag"),
-                 W.section_body(text_col, h, 2, FOLDED).alias("definition"))
-        for h, t in pos_tags.items()
-    ]
-    return F.filter(F.array(*items),
-                    lambda s: s["definition"].isNotNull() & (s["definition"] != ""))
+    items = ", ".join(
+        f"named_struct('heading', {W._raw(h)}, 'tag', {W._raw(t)}, "
+        f"'definition', {W.section_body_sql(text_col, h, 2, FOLDED)})"
+        for h, t in pos_tags.items())
+    return F.expr(f"filter(array({items}), "
+                  f"s -> s.definition IS NOT NULL AND s.definition != '')")
 
 
 def clean_entries(pages: DataFrame, keys: list = (), token_col: str = "token",

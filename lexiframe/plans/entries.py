@@ -71,9 +71,8 @@ def pages_without_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pages = (content_snapshot(spark, tables_dir, LATEST_VERSION, EDITION, ("title", "text"))
              .withColumn("_folded", F.lower("text")))
-    any_entry = F.exists(
-        F.array(*[W.section_body("text", h, 2, "_folded") for h in PART_OF_SPEECH_TAGS]),
-        lambda b: b.isNotNull() & (b != ""))
+    bodies = ", ".join(W.section_body_sql("text", h, 2, "_folded") for h in PART_OF_SPEECH_TAGS)
+    any_entry = F.expr(f"exists(array({bodies}), b -> b IS NOT NULL AND b != '')")
     return (pages.where(~F.coalesce(any_entry, F.lit(False)))
             .select("page_id", "title", F.col("text").isNull().alias("text_is_null"),
                     F.coalesce(F.size(W.extract_all("text", W.heading_pattern(2))),
