@@ -61,15 +61,19 @@ def write_template_report(counts: DataFrame, root: str, source: str, version: st
                                   [F.desc("count"), F.col("name")])
 
 
+def wiki_clean_entries(spark: SparkSession, root: str, source: str, version: str) -> DataFrame:
+    """Entries of a Simple English dictionary dump's raw folder (no shuffle)."""
+    pages = raw_pages(spark, root, source, version)
+    return clean_entries(pages.select(F.col("title").alias("token"), "text"))
+
+
 def wiki_clean(spark: SparkSession, root: str, source: str, version: str) -> bool:
     """Clean a Simple English dictionary dump into entries under ``clean/``."""
-    pages = raw_pages(spark, root, source, version)
-    entries = clean_entries(pages.select(F.col("title").alias("token"), "text"))
-    return write_entries(entries, root, source, version)
+    return write_entries(wiki_clean_entries(spark, root, source, version), root, source, version)
 
 
-def cedict_clean(spark: SparkSession, root: str, source: str, version: str) -> bool:
-    """Clean a dictionary text release into entries under ``clean/``.
+def cedict_clean_entries(spark: SparkSession, root: str, source: str, version: str) -> DataFrame:
+    """Entries of a dictionary release's raw text files (no shuffle).
 
     Lines end at LF (a CR before it is removed).  Like any Spark text read,
     a byte-order mark at the start of a file is dropped, so a header line
@@ -77,14 +81,24 @@ def cedict_clean(spark: SparkSession, root: str, source: str, version: str) -> b
     """
     raw = spark.read.option("lineSep", "\n").text(stage_path(root, source, version, "raw"))
     lines = raw.select(C.strip_line_end("value").alias("line"))
-    return write_entries(C.clean_lines(lines), root, source, version)
+    return C.clean_lines(lines)
+
+
+def cedict_clean(spark: SparkSession, root: str, source: str, version: str) -> bool:
+    """Clean a dictionary text release into entries under ``clean/``."""
+    return write_entries(cedict_clean_entries(spark, root, source, version), root, source, version)
+
+
+def heading_report_counts(spark: SparkSession, root: str, source: str, version: str) -> DataFrame:
+    """Heading occurrences of levels 1-4 of a dump's raw folder, from one scan."""
+    pages = raw_pages(spark, root, source, version)
+    return wiki.heading_counts(wiki.page_headings(pages, []), ["level"])
 
 
 def wiki_heading_report(spark: SparkSession, root: str, source: str, version: str) -> list:
     """Heading frequencies of levels 1-4 under ``analysis/headings/``, from one scan."""
-    pages = raw_pages(spark, root, source, version)
-    counts = wiki.heading_counts(wiki.page_headings(pages, []), ["level"])
-    return write_heading_report(counts, root, source, version)
+    return write_heading_report(heading_report_counts(spark, root, source, version),
+                                root, source, version)
 
 
 def wiki_template_report(spark: SparkSession, root: str, source: str, version: str) -> bool:
