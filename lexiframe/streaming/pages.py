@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-ORDER_STATE = "ts string, rev_id long, first string"
 ITEMS_STATE = "ts string, rev_id long, first string, items string"
 
 
@@ -68,31 +67,9 @@ def item_deltas(key, pdfs, state):
         yield pd.DataFrame(rows, columns=["edition", "item", "delta"])
 
 
-def current_changes(key, pdfs, state):
-    """Emit the new current revision of a page whenever it changes."""
-    cols = ["ts", "rev_id", "first", "title", "text", "content"]
-    best = _best(pdfs, cols)
-    if not _replaces(best, state):
-        return
-    state.update((best["ts"], int(best["rev_id"]), best["first"]))
-    yield pd.DataFrame([{"edition": key[0], "page_id": key[1], "rev_id": int(best["rev_id"]),
-                         "title": best["title"], "text": best["text"],
-                         "content": bool(best["content"])}])
-
-
 def track_items(rows: DataFrame) -> DataFrame:
     """Item count deltas from rows with ``edition, page_id, ts, rev_id, first, items``."""
     return (rows.select("edition", "page_id", "ts", "rev_id", "first", "items")
             .groupBy("edition", "page_id")
             .applyInPandasWithState(item_deltas, "edition string, item string, delta long",
                                     ITEMS_STATE, "append", GroupStateTimeout.NoTimeout))
-
-
-def track_current(rows: DataFrame) -> DataFrame:
-    """Changed current revisions from rows with ``edition, page_id, ts, rev_id, first, title, text, content``."""
-    return (rows.select("edition", "page_id", "ts", "rev_id", "first", "title", "text", "content")
-            .groupBy("edition", "page_id")
-            .applyInPandasWithState(
-                current_changes,
-                "edition string, page_id long, rev_id long, title string, text string, content boolean",
-                ORDER_STATE, "append", GroupStateTimeout.NoTimeout))

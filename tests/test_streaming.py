@@ -83,3 +83,23 @@ def test_restart_resumes_without_double_counting(spark, tmp_path, scratch):
     # Running again with nothing new changes nothing.
     again = S.heading_counts_stream(spark, arriving, out=scratch)
     assert rows(again) == rows(want)
+
+
+def reverse_arrival(paths):
+    """Make the files arrive newest first."""
+    n = len(paths)
+    for i, p in enumerate(paths):
+        os.utime(p, (1_800_000_000 + n - i, 1_800_000_000 + n - i))
+
+
+@pytest.mark.parametrize("job,reference", [
+    (S.heading_counts_stream, "heading_counts_by_edition"),
+    (S.wiki_clean_stream, "wiki_clean_snapshot"),
+])
+def test_page_state_does_not_depend_on_batch_order(spark, tmp_path, scratch, job, reference):
+    src = data_dir("odd")
+    arriving = str(tmp_path)
+    reverse_arrival(split_table(src, "page_revisions", arriving, 5))
+    got = job(spark, arriving, out=scratch)
+    want = QUERIES[reference](spark, src)
+    assert rows(got) == rows(want)
