@@ -10,8 +10,9 @@ result does not depend on how rows are cut into batches or in which order
 the batches come.
 
 Everything that parses text runs in Spark before the state step; only order
-keys and item lists cross into Python, and a page's rows are consumed batch
-by batch from the Arrow iterator, never gathered.
+keys and item lists cross into Python.  Each Arrow batch is first reduced to
+one row per page before the shuffle (a map-side combine), and a page's rows
+are consumed batch by batch from the Arrow iterator, never gathered.
 """
 
 from __future__ import annotations
@@ -67,9 +68,25 @@ def item_deltas(key, pdfs, state):
         yield pd.DataFrame(rows, columns=["edition", "item", "delta"])
 
 
+def best_per_page(batches):
+    """Keep, in each Arrow batch, only the best row of every page.
+
+    A stateless map-side combine before the shuffle into the state step: a
+    page with a long edit history then sends one row per batch, not one per
+    revision.  Order is (rev_ts, rev_id, earliest dump), as in the state step.
+    """
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["edition", "page_id", "ts", "rev_id", "first"],
+                              ascending=[True, True, False, False, False], kind="stable")
+        yield pdf.drop_duplicates(["edition", "page_id"], keep="first")
+
+
 def track_items(rows: DataFrame) -> DataFrame:
     """Item count deltas from rows with ``edition, page_id, ts, rev_id, first, items``."""
-    return (rows.select("edition", "page_id", "ts", "rev_id", "first", "items")
+    small = rows.select("edition", "page_id", "ts", "rev_id", "first", "items")
+    return (small.mapInPandas(best_per_page, small.schema)
             .groupBy("edition", "page_id")
             .applyInPandasWithState(item_deltas, "edition string, item string, delta long",
                                     ITEMS_STATE, "append", GroupStateTimeout.NoTimeout))

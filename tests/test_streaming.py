@@ -103,3 +103,18 @@ def test_page_state_does_not_depend_on_batch_order(spark, tmp_path, scratch, job
     got = job(spark, arriving, out=scratch)
     want = QUERIES[reference](spark, src)
     assert rows(got) == rows(want)
+
+
+def test_hot_page_is_combined_before_the_state_step(spark):
+    from lexiframe.streaming.pages import best_per_page
+    # A made-up edit war: 5,000 revisions of one page, plus one other page.
+    rows = [("w", 1, f"2020{i:016d}", i, "8", ["2\tNoun"]) for i in range(5000)]
+    rows.append(("w", 2, "20200000000000000001", 1, "8", []))
+    df = spark.createDataFrame(
+        rows, "edition string, page_id long, ts string, rev_id long, first string, items array<string>"
+    ).repartition(4)
+    reduced = df.mapInPandas(best_per_page, df.schema).collect()
+    hot = [r for r in reduced if r.page_id == 1]
+    assert len(hot) <= 4
+    assert max(r.rev_id for r in hot) == 4999
+    assert len([r for r in reduced if r.page_id == 2]) == 1
