@@ -129,10 +129,10 @@ def page_elements_from_files(spark: SparkSession, path: str) -> DataFrame:
     one here, and is set aside by the parser as malformed instead.
     """
     raw = (spark.read.option("lineSep", "</page>").text(path)
-           .select(F.input_file_name().alias("file_name"), F.col("value"))
+           .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
            .where(F.instr("value", "<page>") > 0))
     return raw.select(
-        F.regexp_extract("file_name", r"([^/]*)$", 1).alias("file_name"),
+        "file_name",
         F.lit(True).alias("complete"),
         F.concat(F.lit("<page>"), F.substring_index("value", "<page>", -1),
                  F.lit("</page>")).alias("xml"))
