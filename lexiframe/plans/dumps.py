@@ -139,13 +139,29 @@ def dump_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .alias("usable"))
 
 
+def newest_usable_version(spark: SparkSession, tables_dir: str, edition: str) -> DataFrame:
+    """One row: the newest version of ``edition`` whose dump files are all usable.
+
+    Usable means the manifest marks the dump done and no file of it is cut
+    off (see :func:`dump_file_inventory`).
+    """
+    inv = dump_file_inventory(spark, tables_dir).where(F.col("edition") == edition)
+    per_version = inv.groupBy("version").agg(F.bool_and("usable").alias("ok"))
+    return per_version.where("ok").agg(F.max("version").alias("version"))
+
+
 def dawiki_template_sections(spark: SparkSession, tables_dir: str,
-                             version: str = LATEST_VERSION) -> DataFrame:
+                             version: str | None = None) -> DataFrame:
     """Entries of Danish dump pages, whose sections are marked by templates.
 
-    Reads the readable Danish pages of one dump version (a page cut off by a
-    truncated file is left out) and splits each at its section markers.
+    Reads the readable Danish pages of one dump version (by default the
+    newest usable one, so a partial or cut-off dump is never used) and splits
+    each page at its section markers.
     """
     from lexiframe.operators.outline import template_sections
     pages = kept_pages(spark, tables_dir, "dawiktionary", version)
-    return template_sections(pages.withColumnRenamed("title", "token"), ["page_id"])
+    if version is None:
+        chosen = newest_usable_version(spark, tables_dir, "dawiktionary")
+        pages = pages.join(F.broadcast(chosen), "version")
+    entries = template_sections(pages.withColumnRenamed("title", "token"), ["version", "page_id"])
+    return entries

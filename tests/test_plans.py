@@ -1,6 +1,7 @@
 """Physical plan checks: no Python in batch queries, no shuffle where none is needed."""
 
 import os
+import re
 
 import pytest
 
@@ -50,3 +51,10 @@ def test_heading_report_reads_the_dump_once(spark, raw_root):
     assert p.count("FileScan text") == 1
     # One partial and one final aggregation around a single shuffle.
     assert p.count("Exchange") == 1
+
+
+def test_entries_shuffle_only_for_the_current_revision(spark):
+    p = plan(QUERIES["wiki_clean_snapshot"](spark, data_dir("sf0.001")))
+    assert p.count("Exchange") == 1
+    # The edition filter reaches the Parquet scan, below the aggregation.
+    assert re.search(r"FileScan parquet .*DataFilters: .*\(edition#\d+ = simplewiktionary\)", p)

@@ -141,3 +141,10 @@ def test_gloss_links_on_built_rows(spark):
     got = sorted((r.gloss, r.page_id) for r in j.collect())
     # Only ASCII letters fold; U+00C4 does not match U+00E4.
     assert got == [(" Lamp ", 1), ("lamp", 1), ("torch", 2)]
+
+
+def test_danish_entries_use_the_newest_usable_dump(spark):
+    rows = QUERIES["dawiki_template_sections"](spark, data_dir("sf0.01")).collect()
+    # The newest Danish dump is partial and cut off, so the one before it is used.
+    assert rows and {r.version for r in rows} == {"20260301"}
+    assert all(r.tag for r in rows)
