@@ -3,6 +3,7 @@
 from lexiframe.operators.entries import ENTRY_COLUMNS, clean_entries
 from lexiframe.vocab import SECTION_GROUPS
 
+# A dictionary page made up for the test, with two parts of speech.
 LAMP = ("=== Pronunciation ===\n* {{IPA|/læmp/}}\n\n== Noun ==\n# A source of [[light]].\n"
         "#: ''Turn on the lamp.''\n# A bulb.\n\n=== Synonyms ===\n* [[lantern]]\n\n"
         "== Verb ==\n# To hit.\n\n=== See also ===\n* [[torch]]")
@@ -33,6 +34,7 @@ def test_lamp_page(spark):
 
 
 def test_pages_without_sections_and_null_text(spark):
+    # Made-up pages: NULL text, no headings, a blank-only body and an empty one.
     pages = spark.createDataFrame(
         [(1, "a", None), (2, "b", "no headings"), (3, "c", "== Noun ==\n \n== Verb ==\n")],
         "id bigint, token string, text string")
@@ -42,6 +44,7 @@ def test_pages_without_sections_and_null_text(spark):
 
 
 def test_alias_order_and_abbreviation(spark):
+    # A made-up page with an abbreviation section and three related-word aliases.
     text = ("== Abbreviation ==\n# x\n\n=== Related terms ===\nb\n=== See also ===\nc\n"
             "=== Related ===\na\n")
     pages = spark.createDataFrame([(1, "t", text)], "id bigint, token string, text string")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C
 
+# Hand-written cases; all texts and dictionary lines are made up for the tests.
 HEADING_CASES = [
     ("one level only", 2, "= A =\n== B ==\n=== C ===\n==D==", ["B", "D"]),
     ("unbalanced", 2, "=== A ==\n== B ===\n", ["B"]),
