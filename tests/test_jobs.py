@@ -161,3 +161,34 @@ def test_wiki_clean_snapshot_job(spark, scratch):
     got = spark.read.schema(want.schema).json(jobs.stage_path(scratch, "simplewiktionary", V, "clean"))
     assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
     assert jobs.wiki_clean_snapshot_job(spark, data_dir("odd"), scratch, V) is False
+
+
+def test_snapshot_tables_partitioned_by_edition(spark, scratch):
+    from lexiframe.plans.common import snapshot
+    assert jobs.snapshot_tables(spark, data_dir("sf0.01"), scratch, V)
+    path = os.path.join(scratch, "snapshots", V)
+    parts = sorted(p for p in os.listdir(path) if p.startswith("edition="))
+    assert parts == [f"edition={e}" for e in sorted(
+        ["simplewiktionary", "enwiktionary", "eswiktionary", "dawiktionary", "zhwiktionary"])]
+    got = spark.read.parquet(path)
+    assert got.count() == snapshot(spark, data_dir("sf0.01"), V).count()
+
+
+def test_definitions_publish(spark, scratch):
+    from lexiframe.plans.entries import definitions_union
+    assert jobs.definitions_publish(spark, data_dir("sf0.01"), scratch, V)
+    want = definitions_union(spark, data_dir("sf0.01"))
+    got = spark.read.schema(want.schema).json(jobs.stage_path(scratch, "definitions", V, "clean"))
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
+
+
+def test_template_and_dictionary_backfills(spark, scratch):
+    pairs = jobs.template_report_backfill(spark, data_dir("sf0.01"), scratch)
+    assert len(pairs) == 10
+    assert jobs.template_report_backfill(spark, data_dir("sf0.01"), scratch) == []
+    releases = jobs.cedict_clean_backfill(spark, data_dir("sf0.01"), scratch)
+    assert [r for (r,) in releases] == ["20250915", "20260105", "20260502"]
+    from lexiframe.plans.cedict import cedict_clean_job
+    want = cedict_clean_job(spark, data_dir("sf0.01"), "20260105")
+    got = spark.read.schema(want.schema).json(jobs.stage_path(scratch, "cedict", "20260105", "clean"))
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
