@@ -17,7 +17,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C
-from lexiframe.operators import wiki
 from lexiframe.plans.entries import EDITION, entries_of_pages
 from lexiframe.session import scratch_path
 from lexiframe.streaming import pages as P
@@ -65,12 +64,11 @@ def _count_stream(spark, folder, items_of, out, checkpoint, files_per_batch, pur
         "items", F.when(W.content_title("title"), items_of(F.col("text")))
         .otherwise(F.array().cast("array<string>")))
     deltas = P.track_items(rows)
-    schema = T._parse_datatype_string(COUNT_SCHEMA)
+    schema = T.DataType.fromDDL(COUNT_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int):
         session = batch.sparkSession
-        if store.version_path(counts_base, batch_id) and batch_id in store.complete_versions(
-                session, counts_base):
+        if batch_id in store.complete_versions(session, counts_base):
             return
         prev = store.read_latest(session, counts_base, schema, before=batch_id)
         d = batch.groupBy("edition", "item").agg(F.sum("delta").alias("d"))
@@ -139,7 +137,7 @@ def wiki_clean_stream(spark: SparkSession, folder: str, out: str | None = None,
     entry = entries_of_pages(spark.createDataFrame([], "page_id long, title string, text string"))
     rev_type = "struct<ts: string, rev_id: bigint, first: string>"
     stored_schema = T.StructType(
-        [T.StructField("rev", T._parse_datatype_string(rev_type))] + list(entry.schema.fields))
+        [T.StructField("rev", T.DataType.fromDDL(rev_type))] + list(entry.schema.fields))
 
     def publish(batch: DataFrame, batch_id: int):
         session = batch.sparkSession
@@ -225,7 +223,7 @@ def revision_dedup_stream(spark: SparkSession, folder: str, out: str | None = No
         store.commit(batch, events_base, batch_id)
 
     _run(events.writeStream.foreachBatch(publish), ckpt)
-    ev = store.read_all(spark, events_base, T._parse_datatype_string(DEDUP_EVENT))
+    ev = store.read_all(spark, events_base, T.DataType.fromDDL(DEDUP_EVENT))
     totals = ev.groupBy("edition", "rev_id").agg(F.sum("deliveries").alias("total"))
     firsts = ev.where(F.col("kind") == "first").drop("deliveries", "kind")
     return firsts.join(totals, ["edition", "rev_id"]).select(

@@ -1,7 +1,6 @@
 """Hand-derived cases of the wikitext and dictionary-line rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C

@@ -1,6 +1,5 @@
 """Physical plan checks: no Python in batch queries, no shuffle where none is needed."""
 
-import os
 import re
 
 import pytest
