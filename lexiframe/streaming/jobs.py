@@ -76,7 +76,7 @@ def _count_stream(spark, folder, items_of, out, checkpoint, files_per_batch, pur
                   .select("edition", "item",
                           (F.coalesce("count", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("count"))
                   .where(F.col("count") != 0))
-        store.commit(merged, counts_base, batch_id)
+        store.commit(merged, counts_base, batch_id, keep=2)
 
     _run(deltas.writeStream.foreachBatch(publish), ckpt)
     return store.read_latest(spark, counts_base, schema)
@@ -163,7 +163,7 @@ def wiki_clean_stream(spark: SparkSession, folder: str, out: str | None = None,
         kept = prev.join(changed.select("page_id"), "page_id", "left_anti")
         cols = [f.name for f in stored_schema.fields]
         store.commit(kept.select(cols).unionByName(fresh.select(cols))
-                     .unionByName(markers.select(cols)), table_base, batch_id)
+                     .unionByName(markers.select(cols)), table_base, batch_id, keep=2)
 
     _run(revs.writeStream.foreachBatch(publish), ckpt)
     table = store.read_latest(spark, table_base, stored_schema)

@@ -50,6 +50,25 @@ def read_all(spark: SparkSession, base: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[version_path(base, i) for i in ids])
 
 
-def commit(df: DataFrame, base: str, batch_id: int) -> bool:
-    """Write ``df`` as version ``batch_id`` unless that version is already complete."""
-    return sinks.write_once(df, version_path(base, batch_id), "parquet")
+# Versions written by this process, per table: the only ones it may remove.
+_WRITTEN: dict = {}
+
+
+def commit(df: DataFrame, base: str, batch_id: int, keep: int | None = None) -> bool:
+    """Write ``df`` as version ``batch_id`` unless that version is already complete.
+
+    With ``keep``, versions older than the newest ``keep`` are removed, but
+    only those this process wrote itself; the previous version stays for
+    readers that are still on it.
+    """
+    wrote = sinks.write_once(df, version_path(base, batch_id), "parquet")
+    if wrote:
+        mine = _WRITTEN.setdefault(base.rstrip("/"), [])
+        mine.append(batch_id)
+        if keep is not None and len(mine) > keep:
+            fs, _ = sinks._fs(df.sparkSession, base)
+            jvm = df.sparkSession.sparkContext._jvm
+            for old in mine[:-keep]:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(version_path(base, old)), True)
+            del mine[:-keep]
+    return wrote

@@ -118,3 +118,10 @@ def test_hot_page_is_combined_before_the_state_step(spark):
     assert len(hot) <= 4
     assert max(r.rev_id for r in hot) == 4999
     assert len([r for r in reduced if r.page_id == 2]) == 1
+
+
+def test_old_versions_of_this_run_are_removed(spark, arriving, scratch):
+    from lexiframe.streaming import store
+    S.heading_counts_stream(spark, arriving, out=scratch)
+    # Four batches were committed; only the newest two remain.
+    assert len(store.complete_versions(spark, os.path.join(scratch, "counts"))) == 2
