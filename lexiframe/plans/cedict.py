@@ -175,6 +175,7 @@ def cedict_entries_upsert(spark: SparkSession, tables_dir: str,
     positions = (keys.select("release").distinct()
                  .withColumn("pos", F.row_number().over(Window.orderBy("release"))))
     k = ["traditional", "simplified", "pinyin"]
+    # One row per release: bounded by the number of releases, not the data.
     ranked = (keys.join(F.broadcast(positions), "release")
               .withColumn("run", F.col("pos") - F.row_number().over(
                   Window.partitionBy(*k).orderBy("pos"))))

@@ -162,6 +162,7 @@ def dawiki_template_sections(spark: SparkSession, tables_dir: str,
     pages = kept_pages(spark, tables_dir, "dawiktionary", version)
     if version is None:
         chosen = newest_usable_version(spark, tables_dir, "dawiktionary")
+        # A global aggregate: exactly one row.
         pages = pages.join(F.broadcast(chosen), "version")
     entries = template_sections(pages.withColumnRenamed("title", "token"), ["version", "page_id"])
     return entries

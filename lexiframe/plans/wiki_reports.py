@@ -152,6 +152,7 @@ def heading_heavy_hitters_approx(spark: SparkSession, tables_dir: str,
     h = wiki_page_headings(spark, tables_dir, version).where(F.col("level") == 2)
     counts = h.groupBy("edition", "heading").agg(F.count(F.lit(1)).alias("est_count"))
     totals = h.groupBy("edition").agg(F.count(F.lit(1)).alias("n"))
+    # One row per edition: bounded by the number of wikis, not the data.
     return (counts.join(F.broadcast(totals), "edition")
             .where(F.col("est_count") >= F.lit(support) * F.col("n"))
             .select("edition", "heading", "est_count"))
