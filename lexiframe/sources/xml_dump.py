@@ -89,17 +89,24 @@ def page_elements_from_lines(lines: DataFrame,
              .withColumn("block", F.floor(F.col("line_no") / F.lit(block_lines)))
              .withColumn("start", F.when(F.instr("line", "<page>") > 0, F.col("line_no"))))
 
-    per_block = lines.groupBy("file_name", "block").agg(F.max("start").alias("last_start"))
+    # One shuffle by (file, block) serves both windows: the running start
+    # inside each block and the block's last start.  The per-block summary
+    # derived from it is small; the line table itself is read a second time
+    # for it (dump files read with page_elements_from_files need one pass).
+    block = Window.partitionBy("file_name", "block")
+    inside = block.orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = lines.select(
+        "file_name", "block", "line_no", "line",
+        F.max("start").over(inside).alias("in_block"),
+        F.max("start").over(block).alias("last_start"))
+
     before = (Window.partitionBy("file_name").orderBy("block")
               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_block.select(
-        "file_name", "block", F.max("last_start").over(before).alias("carry"))
-
-    inside = (Window.partitionBy("file_name", "block").orderBy("line_no")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = (lines.join(carry, ["file_name", "block"], "left")
-              .withColumn("first_line",
-                          F.coalesce(F.max("start").over(inside), F.col("carry")))
+    carry = (blocks.groupBy("file_name", "block").agg(F.max("last_start").alias("last_start"))
+             .select("file_name", "block", F.max("last_start").over(before).alias("carry")))
+
+    tagged = (blocks.join(carry, ["file_name", "block"], "left")
+              .withColumn("first_line", F.coalesce(F.col("in_block"), F.col("carry")))
               .where(F.col("first_line").isNotNull()))
 
     grouped = tagged.groupBy("file_name", "first_line").agg(
