@@ -15,7 +15,8 @@ def build_session(app_name: str = "lexiframe", master: str | None = None,
     On a cluster, pass ``master=None`` and let spark-submit decide; the
     settings here only fix what the jobs' semantics depend on (UTC wall-clock
     times) and turn on adaptive execution, which re-plans shuffles at run time
-    (partition coalescing, skew splitting, broadcast of small sides).
+    (partition coalescing, skew splitting, broadcast of small sides).  When
+    the session already exists, ``getOrCreate`` keeps its settings.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +26,10 @@ def build_session(app_name: str = "lexiframe", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Cleaning does a lot of regex work per byte, so even a small shuffle
+        # output should stay spread over all cores; with large inputs the
+        # advisory partition size decides and this has no effect.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
