@@ -125,3 +125,17 @@ def test_old_versions_of_this_run_are_removed(spark, arriving, scratch):
     S.heading_counts_stream(spark, arriving, out=scratch)
     # Four batches were committed; only the newest two remain.
     assert len(store.complete_versions(spark, os.path.join(scratch, "counts"))) == 2
+
+
+def test_entries_stream_restart(spark, tmp_path, scratch):
+    src = data_dir("odd")
+    arriving = str(tmp_path)
+    paths = split_table(src, "page_revisions", arriving, 4)
+    held = [p + ".later" for p in paths[1:]]
+    for p, h in zip(paths[1:], held):
+        os.rename(p, h)
+    S.wiki_clean_stream(spark, arriving, out=scratch)
+    for p, h in zip(paths[1:], held):
+        os.rename(h, p)
+    got = S.wiki_clean_stream(spark, arriving, out=scratch)
+    assert rows(got) == rows(QUERIES["wiki_clean_snapshot"](spark, src))
