@@ -321,33 +321,48 @@ def cedict_upsert(spark: SparkSession, tables_dir: str, table: str) -> list:
 
 
 def wiki_entries_merge(spark: SparkSession, tables_dir: str, table: str, versions: list) -> list:
-    """Bring the stored entries table through ``versions`` (ascending), page by page.
-
-    The first version is cleaned whole; each later one replaces only the
-    entries of pages whose current revision changed (or that are new), and
-    drops pages that no longer give entries.  Versions commit like
-    :func:`cedict_upsert`.
+    """Bring the stored entries table through ``versions`` (ascending), writing only changes.
+
+    The table is kept merge-on-read: version ``{table}/v{V}`` holds only the
+    rows of pages whose current revision changed since the previous version
+    (their new entries plus one marker row with a NULL heading each), the
+    first version holds every page.  Unchanged pages are never rewritten; a
+    page that no longer gives entries keeps just its marker.  Each version
+    appears whole or not at all, and a rerun skips versions already written.
+    Read the table with :func:`read_wiki_entries`.
     """
     from lexiframe.plans import entries as E
     from lexiframe.streaming import store
-    schema = E.wiki_clean_snapshot(spark, tables_dir, versions[0]).schema
     done = set(store.complete_versions(spark, table))
     merged = []
     for i, v in enumerate(versions):
         if int(v) in done:
             continue
         if i == 0:
-            out = E.wiki_clean_snapshot(spark, tables_dir, v)
+            rows = E.wiki_clean_snapshot(spark, tables_dir, v)
+            pages = rows.select("page_id").distinct()
         else:
-            prev = store.read_latest(spark, table, schema, before=int(v))
             changed = E._changed_pages(spark, tables_dir, versions[i - 1], v)
-            out = (prev.join(changed.select("page_id"), "page_id", "left_anti")
-                   .unionByName(E._side_entries(changed, "c2")))
-        store.commit(out, table, int(v))
+            rows = E._side_entries(changed, "c2")
+            pages = changed.select("page_id")
+        markers = pages.select("page_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                            for f in rows.schema.fields if f.name != "page_id"])
+        store.commit(rows.unionByName(markers).withColumn("version", F.lit(v)), table, int(v))
         merged.append(v)
     return merged
 
 
+def read_wiki_entries(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The merged entries table: per page, the rows of the newest version holding it."""
+    from lexiframe.streaming import store
+    from pyspark.sql.types import StringType, StructField, StructType
+    full = StructType(list(schema.fields) + [StructField("version", StringType())])
+    rows = store.read_all(spark, table, full)
+    newest = rows.groupBy("page_id").agg(F.max("version").alias("version"))
+    return (rows.join(newest, ["page_id", "version"])
+            .where(F.col("heading").isNotNull()).select(*schema.fieldNames()))
+
+
 def wiki_clean_snapshot_job(spark: SparkSession, tables_dir: str, root: str,
                             version: str) -> bool:
     """Write the keyed entries of the current simplewiktionary pages of ``version``

@@ -149,9 +149,14 @@ def test_wiki_entries_merge_equals_newest_snapshot(spark, scratch):
     table = os.path.join(scratch, "wiki_table")
     versions = ["20250901", "20260301", "20260601"]
     assert jobs.wiki_entries_merge(spark, data_dir("sf0.01"), table, versions) == versions
+    assert jobs.wiki_entries_merge(spark, data_dir("sf0.01"), table, versions) == []
     want = wiki_clean_snapshot(spark, data_dir("sf0.01"), "20260601")
-    got = store.read_latest(spark, table, want.schema)
+    got = jobs.read_wiki_entries(spark, table, want.schema)
     assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
+    # Later versions hold only the pages that changed, not the whole table.
+    first = spark.read.parquet(store.version_path(table, 20250901)).count()
+    last = spark.read.parquet(store.version_path(table, 20260601)).count()
+    assert 0 < last < first / 5
 
 
 def test_wiki_clean_snapshot_job(spark, scratch):
