@@ -121,53 +121,35 @@ def wiki_clean_stream(spark: SparkSession, folder: str, out: str | None = None,
     """The simplewiktionary entries table, kept current as revision rows arrive.
 
     When a page's current revision changes, its entries are replaced by those
-    of the new text (none for a namespace title).  Each micro-batch is first
-    reduced to one candidate revision per page by a partially aggregated
-    ``max``, so a page with a long edit history is combined before any
-    shuffle; candidates that beat the revision recorded in the stored table
-    (greater ``(rev_ts, rev_id)``, or an earlier dump's delivery of the same
-    revision) replace that page's rows.  The stored table keeps the revision
-    on every row, plus one marker row (NULL heading) per page, and each batch
-    commits a new version of it, so a replayed batch writes nothing twice.
+    of the new text (none for a namespace title).  Each page's current
+    revision is kept in Spark's state store; rows are first combined per page
+    in every Arrow batch, so a page with a long edit history is reduced
+    before the shuffle.  Each micro-batch writes only the changed pages (their
+    new entries and one marker row each) as a new version; the table is read
+    by taking, per page, the rows of its newest version.  A replayed batch
+    finds its version complete and writes nothing twice.
     """
     base, ckpt = _paths(spark, out, checkpoint, "wiki-clean")
     table_base = f"{base}/entries"
     revs = P.order_columns(table_stream(spark, folder, "page_revisions", files_per_batch)
                            .where(F.col("edition") == EDITION))
+    changes = P.track_current(revs.withColumn("content", W.content_title("title")))
     entry = entries_of_pages(spark.createDataFrame([], "page_id long, title string, text string"))
-    rev_type = "struct<ts: string, rev_id: bigint, first: string>"
     stored_schema = T.StructType(
-        [T.StructField("rev", T.DataType.fromDDL(rev_type))] + list(entry.schema.fields))
+        list(entry.schema.fields) + [T.StructField("batch", T.LongType())])
 
     def publish(batch: DataFrame, batch_id: int):
-        session = batch.sparkSession
-        if batch_id in store.complete_versions(session, table_base):
-            return
-        prev = store.read_latest(session, table_base, stored_schema, before=batch_id)
-        best = batch.groupBy("page_id").agg(
-            F.max(F.struct("ts", "rev_id", "first", "title", "text")).alias("w"))
-        known = prev.where(F.col("heading").isNull()).select("page_id", F.col("rev").alias("old"))
-        new_rev = F.struct(F.col("w.ts").alias("ts"), F.col("w.rev_id").alias("rev_id"),
-                           F.col("w.first").alias("first"))
-        changed = (best.join(known, "page_id", "left")
-                   .where(F.col("old").isNull() | (new_rev > F.col("old")))
-                   .select("page_id", new_rev.alias("rev"), F.col("w.title").alias("title"),
-                           F.col("w.text").alias("text")))
-        pages = changed.where(W.content_title("title"))
-        fresh = entries_of_pages(pages.select("page_id", "title", "text")).join(
-            changed.select("page_id", "rev"), "page_id")
-        markers = changed.select("page_id", "rev")
-        for f in entry.schema.fields:
-            if f.name != "page_id":
-                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-        kept = prev.join(changed.select("page_id"), "page_id", "left_anti")
-        cols = [f.name for f in stored_schema.fields]
-        store.commit(kept.select(cols).unionByName(fresh.select(cols))
-                     .unionByName(markers.select(cols)), table_base, batch_id, keep=2)
-
-    _run(revs.writeStream.foreachBatch(publish), ckpt)
-    table = store.read_latest(spark, table_base, stored_schema)
-    return table.where(F.col("heading").isNotNull()).select(*entry.columns)
+        fresh = entries_of_pages(batch.where("content").select("page_id", "title", "text"))
+        markers = batch.select("page_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                            for f in entry.schema.fields if f.name != "page_id"])
+        rows = fresh.unionByName(markers).withColumn("batch", F.lit(batch_id).cast("long"))
+        store.commit(rows, table_base, batch_id)
+
+    _run(changes.writeStream.foreachBatch(publish), ckpt)
+    rows = store.read_all(spark, table_base, stored_schema)
+    newest = rows.groupBy("page_id").agg(F.max("batch").alias("batch"))
+    return (rows.join(newest, ["page_id", "batch"]).where(F.col("heading").isNotNull())
+            .select(*entry.columns))
 
 
 DEDUP_EVENT = ("kind string, edition string, rev_id long, page_id long, first_version string, "

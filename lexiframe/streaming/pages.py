@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+ORDER_STATE = "ts string, rev_id long, first string"
 ITEMS_STATE = "ts string, rev_id long, first string, items string"
 
 
@@ -90,3 +91,28 @@ def track_items(rows: DataFrame) -> DataFrame:
             .groupBy("edition", "page_id")
             .applyInPandasWithState(item_deltas, "edition string, item string, delta long",
                                     ITEMS_STATE, "append", GroupStateTimeout.NoTimeout))
+
+
+def current_changes(key, pdfs, state):
+    """Emit a page's new current revision (with its title and text) when it changes."""
+    best = _best(pdfs, ["ts", "rev_id", "first", "title", "text", "content"])
+    if not _replaces(best, state):
+        return
+    state.update((best["ts"], int(best["rev_id"]), best["first"]))
+    yield pd.DataFrame([{"edition": key[0], "page_id": key[1], "ts": best["ts"],
+                         "rev_id": int(best["rev_id"]), "first": best["first"],
+                         "title": best["title"], "text": best["text"],
+                         "content": bool(best["content"])}])
+
+
+CHANGE_SCHEMA = ("edition string, page_id long, ts string, rev_id long, first string, "
+                 "title string, text string, content boolean")
+
+
+def track_current(rows: DataFrame) -> DataFrame:
+    """New current revisions of pages, from rows with ``CHANGE_SCHEMA`` columns."""
+    small = rows.select("edition", "page_id", "ts", "rev_id", "first", "title", "text", "content")
+    return (small.mapInPandas(best_per_page, small.schema)
+            .groupBy("edition", "page_id")
+            .applyInPandasWithState(current_changes, CHANGE_SCHEMA, ORDER_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
