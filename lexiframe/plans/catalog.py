@@ -66,6 +66,7 @@ QUERIES = {
     "dump_file_inventory": dumps.dump_file_inventory,
     "dawiki_template_sections": dumps.dawiki_template_sections,
     "wiki_heading_outline": wiki_reports.wiki_heading_outline,
+    "ipa_transcriptions": wiki_reports.ipa_transcriptions,
     "cedict_entries_upsert": cedict.cedict_entries_upsert,
     "wiki_entries_upsert": entries.wiki_entries_upsert,
     "definitions_union": entries.definitions_union,

@@ -220,3 +220,31 @@ def wiki_heading_outline(spark: SparkSession, tables_dir: str,
     from lexiframe.operators.outline import heading_outline
     pages = content_snapshot(spark, tables_dir, version, fields=("title", "text"))
     return heading_outline(pages, PAGE_KEY)
+
+
+# An IPA template call and its argument string.
+IPA_CALL = r"\{\{IPA\|([^{}]*)\}\}"
+
+
+def ipa_transcriptions(spark: SparkSession, tables_dir: str,
+                       version: str = LATEST_VERSION) -> DataFrame:
+    """Every IPA template call of current content pages, with language and transcription.
+
+    Unlike the entry field, which keeps only a page's first ``{{IPA|/…/}}``
+    without arguments, this lists every call: ``language`` is a leading
+    positional argument (``{{IPA|en|/…/}}``) or a ``lang=``/``sprog=`` argument,
+    else ''; ``transcription`` is the first ``/…/`` or ``[…]`` value without
+    its delimiters, else ''.
+    """
+    pages = content_snapshot(spark, tables_dir, version, fields=("title", "text"))
+    calls = pages.select(*PAGE_KEY, F.posexplode(W.extract_all("text", IPA_CALL, 1))
+                         .alias("pos", "arguments"))
+    args = F.col("arguments")
+    language = F.coalesce(
+        F.nullif(F.regexp_extract(args, r"^([A-Za-z-]+)\|", 1), F.lit("")),
+        F.nullif(F.regexp_extract(args, r"(?:^|\|)(?:lang|sprog)=([^|]*)", 1), F.lit("")),
+        F.lit(""))
+    transcription = F.regexp_extract(args, r"(?:^|\|)[/\[]([^/\]|]+)[/\]]", 1)
+    return calls.select(*PAGE_KEY, (F.col("pos") + 1).cast("int").alias("ordinal"),
+                        language.alias("language"), transcription.alias("transcription"),
+                        "arguments")
