@@ -248,3 +248,20 @@ def ipa_transcriptions(spark: SparkSession, tables_dir: str,
     return calls.select(*PAGE_KEY, (F.col("pos") + 1).cast("int").alias("ordinal"),
                         language.alias("language"), transcription.alias("transcription"),
                         "arguments")
+
+
+def heading_nesting_counts(spark: SparkSession, tables_dir: str,
+                           version: str = LATEST_VERSION) -> DataFrame:
+    """How often each heading appears directly under each parent heading, per edition.
+
+    Built from the heading outline of current content pages: one row per
+    (edition, parent heading, level, heading) with occurrences and pages.
+    Top-level headings have parent ''.  Used to map the part-of-speech and
+    section headings of editions that nest them differently.
+    """
+    nodes = wiki_heading_outline(spark, tables_dir, version)
+    parent = F.coalesce(F.try_element_at("path", F.lit(-2)), F.lit(""))
+    per_page = nodes.groupBy("edition", parent.alias("parent_heading"), "level", "heading",
+                             "page_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_page.groupBy("edition", "parent_heading", "level", "heading").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("pages"))

@@ -148,3 +148,16 @@ def test_danish_entries_use_the_newest_usable_dump(spark):
     # The newest Danish dump is partial and cut off, so the one before it is used.
     assert rows and {r.version for r in rows} == {"20260301"}
     assert all(r.tag for r in rows)
+
+
+def test_heading_nesting_counts_against_outline(spark):
+    tables = data_dir("sf0.01")
+    got = {(r.edition, r.parent_heading, r.level, r.heading): (r.occurrences, r.pages)
+           for r in QUERIES["heading_nesting_counts"](spark, tables).collect()}
+    want = {}
+    pages = {}
+    for r in QUERIES["wiki_heading_outline"](spark, tables).collect():
+        k = (r.edition, r.path[-2] if len(r.path) > 1 else "", r.level, r.heading)
+        want[k] = want.get(k, 0) + 1
+        pages.setdefault(k, set()).add(r.page_id)
+    assert got == {k: (n, len(pages[k])) for k, n in want.items()}
