@@ -68,6 +68,7 @@ QUERIES = {
     "wiki_heading_outline": wiki_reports.wiki_heading_outline,
     "ipa_transcriptions": wiki_reports.ipa_transcriptions,
     "heading_nesting_counts": wiki_reports.heading_nesting_counts,
+    "dawiki_entries_snapshot": entries.dawiki_entries_snapshot,
     "cedict_entries_upsert": cedict.cedict_entries_upsert,
     "wiki_entries_upsert": entries.wiki_entries_upsert,
     "definitions_union": entries.definitions_union,

@@ -255,3 +255,17 @@ def cedict_wiki_links(spark: SparkSession, tables_dir: str) -> DataFrame:
               .withColumn("k", _fold(F.col("token"))))
     return (glosses.join(tokens, "k")
             .select("traditional", "simplified", "pinyin", "gloss", "page_id", "token"))
+
+
+def dawiki_entries_snapshot(spark: SparkSession, tables_dir: str,
+                            version: str = LATEST_VERSION) -> DataFrame:
+    """Entries of the current Danish content pages, whose sections are marked by templates.
+
+    The revision-feed counterpart of the Danish dump cleaning: the current
+    revision of every dawiktionary content page as of ``version``, split at
+    its section-marker templates.
+    """
+    from lexiframe.operators.outline import template_sections
+    pages = content_snapshot(spark, tables_dir, version, "dawiktionary", ("title", "text"))
+    return template_sections(pages.select("page_id", F.col("title").alias("token"), "text"),
+                             ["page_id"])

@@ -161,3 +161,11 @@ def test_heading_nesting_counts_against_outline(spark):
         want[k] = want.get(k, 0) + 1
         pages.setdefault(k, set()).add(r.page_id)
     assert got == {k: (n, len(pages[k])) for k, n in want.items()}
+
+
+def test_danish_snapshot_entries_have_known_tags(spark):
+    rows = QUERIES["dawiki_entries_snapshot"](spark, data_dir("odd")).collect()
+    assert rows and {r.tag for r in rows} <= {"Noun", "Verb", "Adjective", "Adverb", "Pronoun",
+                                              "Conjunction", "Adposition", "Particle",
+                                              "Determiner", "Other", "Affix"}
+    assert len({(r.page_id, r.heading) for r in rows}) <= len(rows)
