@@ -22,6 +22,7 @@ JOBS = {
 
 
 def main(argv=None):
+    """Parse the command line and run the job or query it names."""
     p = argparse.ArgumentParser(prog="lexiframe")
     sub = p.add_subparsers(dest="cmd", required=True)
     j = sub.add_parser("job")

@@ -31,6 +31,7 @@ def strip_line_end(line) -> "F.Column":
 
 
 def is_comment(line) -> "F.Column":
+    """True when the line's first character is '#'."""
     c = F.col(line) if isinstance(line, str) else line
     return c.startswith("#")
 

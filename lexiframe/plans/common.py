@@ -16,6 +16,7 @@ PREVIOUS_RELEASE = "20260105"
 
 
 def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision feed table."""
     return read_table(spark, tables_dir, "page_revisions")
 
 

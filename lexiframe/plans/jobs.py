@@ -24,6 +24,7 @@ LEVEL_NAMES = {1: "level_one", 2: "level_two", 3: "level_three", 4: "level_four"
 
 
 def stage_path(root: str, source: str, version: str, stage: str) -> str:
+    """``{root}/{source}/{version}/{stage}``: where a job reads or writes."""
     return f"{root.rstrip('/')}/{source}/{version}/{stage}"
 
 

@@ -22,6 +22,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its (Hadoop) file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -17,6 +17,7 @@ PREFIX = "v"
 
 
 def version_path(base: str, batch_id: int) -> str:
+    """Folder of version ``batch_id`` under ``base``."""
     return f"{base.rstrip('/')}/{PREFIX}{batch_id:012d}"
 
 
