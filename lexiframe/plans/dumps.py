@@ -44,11 +44,7 @@ def parsed_elements(spark: SparkSession, tables_dir: str, edition: str | None =
 def dump_pages(spark: SparkSession, tables_dir: str, edition: str | None = None,
                version: str | None = None) -> DataFrame:
     """Readable pages of the selected files with ``edition`` and ``version``."""
-    p = parsed_elements(spark, tables_dir, edition, version).where(F.col("problem").isNull())
-    return p.select("file_name", X.edition_of("file_name").alias("edition"),
-                    X.version_of("file_name").alias("version"), "first_line", "page_id",
-                    "ns", "title", "redirect_title", "rev_id", "rev_ts", "text",
-                    "text_bytes", "sha1")
+    return readable(parsed_elements(spark, tables_dir, edition, version))
 
 
 def kept_pages(spark: SparkSession, tables_dir: str, edition: str | None = None,
@@ -57,15 +53,33 @@ def kept_pages(spark: SparkSession, tables_dir: str, edition: str | None = None,
     return wiki.content_pages(dump_pages(spark, tables_dir, edition, version))
 
 
+INGEST_FIELDS = ["edition", "version", "ns", "title", "redirect_title", "rev_id", "rev_ts",
+                 "text", "text_bytes", "sha1"]
+
+
+def last_copies(pages: DataFrame) -> DataFrame:
+    """One row per (file_name, page_id): the copy that starts last in its file.
+
+    Copies of a page id are few (a page written twice in a row), so the
+    aggregation's groups are small.
+    """
+    last = pages.groupBy("file_name", "page_id").agg(
+        F.max_by(F.struct(*INGEST_FIELDS), "first_line").alias("p"))
+    return last.select("file_name", *[F.col("p")[c].alias(c) for c in INGEST_FIELDS[:2]],
+                       "page_id", *[F.col("p")[c].alias(c) for c in INGEST_FIELDS[2:]])
+
+
+def readable(parsed: DataFrame) -> DataFrame:
+    """Readable parsed elements with ``edition`` and ``version`` from the file name."""
+    return parsed.where(F.col("problem").isNull()).select(
+        "file_name", X.edition_of("file_name").alias("edition"),
+        X.version_of("file_name").alias("version"), "first_line", "page_id", "ns", "title",
+        "redirect_title", "rev_id", "rev_ts", "text", "text_bytes", "sha1")
+
+
 def wiki_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed page table of every dump file; the last complete copy of a page id counts."""
-    p = dump_pages(spark, tables_dir)
-    cols = ["edition", "version", "ns", "title", "redirect_title", "rev_id", "rev_ts",
-            "text", "text_bytes", "sha1"]
-    last = p.groupBy("file_name", "page_id").agg(
-        F.max_by(F.struct(*cols), "first_line").alias("p"))
-    return last.select("file_name", *[F.col("p")[c].alias(c) for c in cols[:2]], "page_id",
-                       *[F.col("p")[c].alias(c) for c in cols[2:]])
+    return last_copies(dump_pages(spark, tables_dir))
 
 
 def wiki_dump_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

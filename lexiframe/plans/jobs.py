@@ -236,17 +236,9 @@ def dump_ingest(spark: SparkSession, tables_dir: str, out: str) -> dict:
     Both come from one parse: the parsed elements are checkpointed once and
     split into ``{out}/pages`` and ``{out}/quarantine``.
     """
-    from lexiframe.plans.dumps import parsed_elements
+    from lexiframe.plans.dumps import last_copies, parsed_elements, readable
     parsed = materialize(parsed_elements(spark, tables_dir))
-    good = parsed.where(F.col("problem").isNull())
-    cols = ["edition", "version", "ns", "title", "redirect_title", "rev_id", "rev_ts",
-            "text", "text_bytes", "sha1"]
-    good = good.select("file_name", "first_line", X.edition_of("file_name").alias("edition"),
-                       X.version_of("file_name").alias("version"), "page_id", "ns", "title",
-                       "redirect_title", "rev_id", "rev_ts", "text", "text_bytes", "sha1")
-    last = good.groupBy("file_name", "page_id").agg(
-        F.max_by(F.struct(*cols), "first_line").alias("p"))
-    pages = last.select("file_name", "page_id", *[F.col("p")[c].alias(c) for c in cols])
+    pages = last_copies(readable(parsed))
     bad = parsed.where(F.col("problem").isNotNull()).select(
         "file_name", "first_line", F.col("problem").alias("reason"))
     base = out.rstrip("/")
