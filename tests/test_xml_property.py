@@ -36,3 +36,28 @@ def test_text_round_trip(spark, texts):
     got = {r.page_id: r.text for r in pages.collect()}
     # An empty text element reads as NULL; every other text comes back exactly.
     assert got == {i: (t if t != "" else None) for i, t in enumerate(texts)}
+
+
+LINE_KINDS = st.sampled_from(["  <page>", "    <title>t</title>", "    text line", "  </page>",
+                              "", "</mediawiki>"])
+
+
+def brute_elements(lines):
+    """Sequential split: an element runs from a '<page>' line to before the next one."""
+    out, current = {}, None
+    for no, line in enumerate(lines, start=1):
+        if "<page>" in line:
+            current = no
+            out[current] = []
+        if current is not None:
+            out[current].append(line)
+    return {k: ("</page>" in "\n".join(v)) for k, v in out.items()}
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(LINE_KINDS, max_size=40), st.integers(min_value=1, max_value=7))
+def test_elements_match_sequential_split(spark, kinds, block):
+    rows = [("f", i + 1, line) for i, line in enumerate(kinds)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = {r.first_line: r.complete for r in X.page_elements_from_lines(df, block).collect()}
+    assert got == brute_elements(kinds)
