@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexiframe.operators import revisions as R
@@ -47,33 +47,27 @@ def dump_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per edition and dump: rows, revisions, exact repeats, re-deliveries, late rows, status.
 
     Each delivery row is first tagged late or not by a broadcast interval
-    lookup in the manifest.  One aggregation per revision then collects its
-    deliveries (a handful of rows per revision, whatever the page), and a
-    final, partially aggregated count per (edition, dump) builds the report:
-    the revision rows are shuffled once.
+    lookup in the manifest.  Copies are then collapsed by a partially
+    aggregated count per (edition, rev_id, dump), so even a revision copied
+    very many times leaves at most one row per dump; a window over each
+    revision's (few) dumps finds re-deliveries, and a final partially
+    aggregated count per (edition, dump) builds the report.
     """
     revs = revisions(spark, tables_dir).select("edition", "rev_id", "dump_version", "rev_ts")
     manifest = _manifest(spark, tables_dir)
     tagged = R.with_expected_version(revs, manifest).withColumn(
         "late", F.coalesce(F.col("dump_version") > F.col("expected_version"), F.lit(False)))
-    per_rev = tagged.groupBy("edition", "rev_id").agg(
-        F.min("dump_version").alias("first_version"),
-        F.collect_list(F.struct("dump_version", "late")).alias("d"))
-    per_dump = per_rev.select(
-        "edition", "first_version",
-        F.explode(F.transform(
-            F.array_distinct(F.transform("d", lambda x: x["dump_version"])),
-            lambda v: F.struct(
-                v.alias("dump_version"),
-                F.size(F.filter("d", lambda x: x["dump_version"] == v)).alias("copies"),
-                F.exists("d", lambda x: (x["dump_version"] == v) & x["late"]).alias("late"))))
-        .alias("x"))
-    report = per_dump.groupBy("edition", F.col("x")["dump_version"].alias("dump_version")).agg(
-        F.sum(F.col("x")["copies"]).alias("rows"),
+    per_dump = tagged.groupBy("edition", "rev_id", "dump_version").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("late").alias("late"))
+    first = Window.partitionBy("edition", "rev_id")
+    flagged = per_dump.withColumn(
+        "redelivered", F.col("dump_version") > F.min("dump_version").over(first))
+    report = flagged.groupBy("edition", "dump_version").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_revisions"),
-        (F.sum(F.col("x")["copies"]) - F.count(F.lit(1))).alias("repeated"),
-        F.count(F.when(F.col("x")["dump_version"] > F.col("first_version"), 1)).alias("redelivered"),
-        F.count(F.when(F.col("x")["late"], 1)).alias("late"))
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated"),
+        F.count(F.when(F.col("redelivered"), 1)).alias("redelivered"),
+        F.count(F.when(F.col("late"), 1)).alias("late"))
     status = broadcast_if_small(
         manifest.select(F.col("source").alias("edition"),
                         F.col("version").alias("dump_version"), "status"),

@@ -158,13 +158,29 @@ DEDUP_EVENT = ("kind string, edition string, rev_id long, page_id long, first_ve
 REV_COLS = ["page_id", "ns", "title", "rev_ts", "text", "text_bytes", "sha1"]
 
 
+def _first_delivery_per_batch(batches):
+    """Keep, in each Arrow batch, the earliest-dump row of every revision and its row count.
+
+    A stateless map-side combine: copies of one revision, however many,
+    reach the state step as one row per Arrow batch.
+    """
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["edition", "rev_id", "dump_version"], kind="stable")
+        counts = pdf.groupby(["edition", "rev_id"], sort=False).size()
+        firsts = pdf.drop_duplicates(["edition", "rev_id"], keep="first").copy()
+        firsts["n"] = counts.loc[list(zip(firsts["edition"], firsts["rev_id"]))].to_numpy()
+        yield firsts
+
+
 def _dedup_events(key, pdfs, state):
     import pandas as pd
     seen = state.exists
     total = 0
     first = None
     for pdf in pdfs:
-        total += len(pdf)
+        total += int(pdf["n"].sum())
         if not seen and len(pdf):
             top = pdf.sort_values("dump_version", kind="stable").iloc[0]
             if first is None or top["dump_version"] < first["dump_version"]:
@@ -197,6 +213,8 @@ def revision_dedup_stream(spark: SparkSession, folder: str, out: str | None = No
     base, ckpt = _paths(spark, out, checkpoint, "revision-dedup")
     events_base = f"{base}/events"
     revs = table_stream(spark, folder, "page_revisions", files_per_batch)
+    combined_schema = T.StructType(list(revs.schema.fields) + [T.StructField("n", T.LongType())])
+    revs = revs.mapInPandas(_first_delivery_per_batch, combined_schema)
     events = (revs.groupBy("edition", "rev_id").applyInPandasWithState(
         _dedup_events, DEDUP_EVENT, "first_version string, deliveries long", "append",
         GroupStateTimeout.NoTimeout))

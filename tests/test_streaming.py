@@ -139,3 +139,16 @@ def test_entries_stream_restart(spark, tmp_path, scratch):
         os.rename(h, p)
     got = S.wiki_clean_stream(spark, arriving, out=scratch)
     assert rows(got) == rows(QUERIES["wiki_clean_snapshot"](spark, src))
+
+
+def test_copies_are_combined_before_the_dedup_state_step(spark):
+    from lexiframe.streaming.jobs import _first_delivery_per_batch
+    # Made-up deliveries: one revision copied 3,000 times across two dumps.
+    rows = [("w", 7, "20260601" if i % 2 else "20260301") for i in range(3000)]
+    rows.append(("w", 8, "20260601"))
+    df = spark.createDataFrame(rows, "edition string, rev_id long, dump_version string").repartition(3)
+    schema = "edition string, rev_id long, dump_version string, n long"
+    out = df.mapInPandas(_first_delivery_per_batch, schema).collect()
+    hot = [r for r in out if r.rev_id == 7]
+    assert len(hot) <= 3 and sum(r.n for r in hot) == 3000
+    assert min(r.dump_version for r in hot) == "20260301"
