@@ -51,15 +51,17 @@ def heading_outline(pages: DataFrame, keys: list, text_col: str = "text") -> Dat
         end = F.coalesce(F.try_element_at(nxt, F.lit(1))["line_no"], F.size(F.col("_lines")) + 1)
         return F.array_join(F.slice(F.col("_lines"), h["line_no"] + 1, end - h["line_no"] - 1), "\n")
 
-    nodes = F.transform(F.col("_heads"), lambda h: F.struct(
-        h["section_no"].alias("section_no"), h["line_no"].alias("line_no"),
-        h["level"].alias("level"), h["heading"].alias("heading"),
-        F.try_element_at(ancestors(h), F.lit(-1))["section_no"].alias("parent_no"),
-        F.size(ancestors(h)).alias("depth"),
-        F.concat(F.transform(ancestors(h), lambda a: a["heading"]),
-                 F.array(h["heading"])).alias("path"),
-        body(h).alias("body")))
-    return staged.select(*keys, F.inline(nodes))
+    with_anc = staged.select(*keys, "_lines", "_heads", F.transform(
+        F.col("_heads"), lambda h: F.struct(h.alias("h"), ancestors(h).alias("anc"))).alias("_n"))
+    nodes = F.transform(F.col("_n"), lambda n: F.struct(
+        n["h"]["section_no"].alias("section_no"), n["h"]["line_no"].alias("line_no"),
+        n["h"]["level"].alias("level"), n["h"]["heading"].alias("heading"),
+        F.try_element_at(n["anc"], F.lit(-1))["section_no"].alias("parent_no"),
+        F.size(n["anc"]).alias("depth"),
+        F.concat(F.transform(n["anc"], lambda a: a["heading"]),
+                 F.array(n["h"]["heading"])).alias("path"),
+        body(n["h"]).alias("body")))
+    return with_anc.select(*keys, F.inline(nodes))
 
 
 MARKER = r"\{\{-([^|}]+)-(?:\|[^}]*)?\}\}"
