@@ -363,3 +363,29 @@ def wiki_clean_snapshot_job(spark: SparkSession, tables_dir: str, root: str,
     from lexiframe.plans.entries import wiki_clean_snapshot
     return write_entries(wiki_clean_snapshot(spark, tables_dir, version), root,
                          "simplewiktionary", version)
+
+
+def dump_ingest_files(spark: SparkSession, path: str, out: str) -> dict:
+    """Ingest raw dump files into the typed page table and a quarantine, like :func:`dump_ingest`.
+
+    Files are split across tasks on ``</page>``; the last readable copy of a
+    page id in a file (by position in the file) counts.  A page cut off by the
+    end of its file is quarantined as malformed.
+    """
+    from lexiframe.plans.dumps import INGEST_FIELDS
+    parsed = materialize(X.parse_page_elements(X.page_elements_from_files(spark, path)))
+    good = parsed.where(F.col("problem").isNull()).select(
+        "file_name", "position", X.edition_of("file_name").alias("edition"),
+        X.version_of("file_name").alias("version"), "page_id", "ns", "title",
+        "redirect_title", "rev_id", "rev_ts", "text", "text_bytes", "sha1")
+    last = good.groupBy("file_name", "page_id").agg(
+        F.max_by(F.struct(*INGEST_FIELDS), "position").alias("p"))
+    pages = last.select("file_name", "page_id", *[F.col("p")[c].alias(c) for c in INGEST_FIELDS])
+    bad = parsed.where(F.col("problem").isNotNull()).select(
+        "file_name", F.col("position"), F.col("problem").alias("reason"))
+    base = out.rstrip("/")
+    return {
+        "pages": sinks.write_once(pages, f"{base}/pages", "parquet",
+                                  partition_by=["edition", "version"]),
+        "quarantine": sinks.write_once(bad, f"{base}/quarantine", "parquet"),
+    }

@@ -130,16 +130,20 @@ def page_elements_from_files(spark: SparkSession, path: str) -> DataFrame:
 
     Reads text with ``</page>`` as the record separator, which Spark splits
     across tasks like any text file (also compressed with a splittable codec).
-    Output: ``file_name``, ``complete`` and ``xml`` as in
-    :func:`page_elements_from_lines`; positions within a file are not known.
+    Output: ``file_name``, ``position``, ``complete`` and ``xml``.
+    ``position`` orders the elements of one file: the start offset of the
+    split that holds an element, then its sequence number inside the split.
     A page cut off by the end of its file cannot be told apart from a complete
     one here, and is set aside by the parser as malformed instead.
     """
     raw = (spark.read.option("lineSep", "</page>").text(path)
-           .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block_start"),
+                   F.monotonically_increasing_id().alias("seq"), F.col("value"))
            .where(F.instr("value", "<page>") > 0))
     return raw.select(
         "file_name",
+        F.struct("block_start", "seq").alias("position"),
         F.lit(True).alias("complete"),
         F.concat(F.lit("<page>"), F.substring_index("value", "<page>", -1),
                  F.lit("</page>")).alias("xml"))

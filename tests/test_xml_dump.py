@@ -96,3 +96,21 @@ def test_one_parse_per_element(spark):
     pages = content_pages(X.read_pages(X.page_elements_from_lines(lines_df(spark))))
     plan = pages._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml") == 1
+
+
+def test_raw_file_ingest_keeps_the_last_copy(spark, scratch):
+    from lexiframe.plans import jobs
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    # A made-up dump whose page 1 is written twice in a row, the second copy newer.
+    body = "\n".join(
+        ["<mediawiki>"]
+        + [f"  <page>\n    <title>p{i}</title><ns>0</ns><id>{i % 3}</id><revision><id>{i}</id>"
+           f"<text xml:space=\"preserve\">copy {i}</text></revision>\n  </page>" for i in range(6)]
+        + ["</mediawiki>", ""])
+    with open(os.path.join(raw, "sample-20260101-pages-meta-current.xml"), "w") as f:
+        f.write(body)
+    out = os.path.join(scratch, "ingest")
+    assert jobs.dump_ingest_files(spark, raw, out) == {"pages": True, "quarantine": True}
+    got = {r.page_id: r.text for r in spark.read.parquet(os.path.join(out, "pages")).collect()}
+    assert got == {0: "copy 3", 1: "copy 4", 2: "copy 5"}
