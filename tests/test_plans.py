@@ -57,3 +57,12 @@ def test_entries_shuffle_only_for_the_current_revision(spark):
     assert p.count("Exchange") == 1
     # The edition filter reaches the Parquet scan, below the aggregation.
     assert re.search(r"FileScan parquet .*DataFilters: .*\(edition#\d+ = simplewiktionary\)", p)
+
+
+def test_top_arguments_limit_runs_before_the_shuffle(spark):
+    p = plan(QUERIES["template_top_arguments"](spark, data_dir("sf0.001")))
+    partial = p.index("WindowGroupLimit")
+    assert "Partial" in p and "Final" in p
+    # The partial limit sits below (after, in the printed tree) the exchange that feeds the window.
+    assert re.search(r"Exchange hashpartitioning\(edition#\d+, name#\d+", p)
+    assert p.rindex("WindowGroupLimit") > p.index("Exchange hashpartitioning(edition") > partial
