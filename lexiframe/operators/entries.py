@@ -24,16 +24,22 @@ ENTRY_COLUMNS = (
 FOLDED = "_folded"
 
 
-def _section_groups(text_col: str, level: int = 2) -> dict:
-    """The nine group columns: non-empty bodies of the group's aliases, in order."""
+def section_groups(text_col: str, level: int = 2) -> dict:
+    """The nine group columns: non-empty bodies of the group's aliases, in order.
+
+    Expects the page text case-folded once in column ``FOLDED``.
+    """
     def group(g):
         bodies = ", ".join(W.section_body_sql(text_col, a, level, FOLDED) for a in aliases_of(g))
         return F.expr(f"filter(array({bodies}), b -> b != '')")
     return {g: group(g) for g in SECTION_GROUPS}
 
 
-def _pos_sections(text_col: str, pos_tags: dict) -> "F.Column":
-    """Array of ``struct(heading, tag, definition)`` for non-empty POS bodies."""
+def pos_sections(text_col: str, pos_tags: dict) -> "F.Column":
+    """Array of ``struct(heading, tag, definition)`` for non-empty POS bodies.
+
+    Expects the page text case-folded once in column ``FOLDED``.
+    """
     items = ", ".join(
         f"named_struct('heading', {W._raw(h)}, 'tag', {W._raw(t)}, "
         f"'definition', {W.section_body_sql(text_col, h, 2, FOLDED)})"
@@ -55,14 +61,14 @@ def clean_entries(pages: DataFrame, keys: list = (), token_col: str = "token",
     page is lost, and examples are not linked to their senses.
     """
     keys = list(keys)
-    groups = _section_groups(text_col)
+    groups = section_groups(text_col)
     pages = pages.withColumn(FOLDED, F.lower(F.col(text_col)))
     per_page = pages.select(
         *keys,
         F.col(token_col).alias("token"),
         W.ipa(text_col).alias("ipa"),
         *[c.alias(g) for g, c in groups.items()],
-        _pos_sections(text_col, pos_tags).alias("pos"),
+        pos_sections(text_col, pos_tags).alias("pos"),
     )
     staged = per_page.select(*keys, "token", "ipa", *SECTION_GROUPS, F.inline("pos"))
     head = ["heading"] if with_heading else []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C
 from lexiframe.operators import wiki
-from lexiframe.operators.entries import _pos_sections, _section_groups, FOLDED
+from lexiframe.operators.entries import pos_sections, section_groups, FOLDED
 from lexiframe.plans import cedict as cq
 from lexiframe.plans import dumps
 from lexiframe.plans.common import LATEST_RELEASE, LATEST_VERSION, content_snapshot
@@ -103,7 +103,7 @@ def wiki_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_pos_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages unpivoted to one row per non-empty part-of-speech section, with its tag."""
     p = _pages(spark, tables_dir).withColumn(FOLDED, F.lower("text"))
-    return (p.select("page_id", "token", _pos_sections("text", PART_OF_SPEECH_TAGS).alias("s"))
+    return (p.select("page_id", "token", pos_sections("text", PART_OF_SPEECH_TAGS).alias("s"))
             .select("page_id", "token", F.inline("s")))
 
 
@@ -135,7 +135,7 @@ def wiki_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_section_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine optional section groups of every current page."""
     p = _pages(spark, tables_dir).withColumn(FOLDED, F.lower("text"))
-    groups = _section_groups("text")
+    groups = section_groups("text")
     return p.select("page_id", *[groups[g].alias(g) for g in SECTION_GROUPS])
 
 
