@@ -6,10 +6,10 @@ share about a fraction s of their sketches, and one hash function serves for
 every document.
 
 1. Documents with equal shingle sets form one class; only classes are compared.
-2. Inverted lists of retained hashes give the classes that may be similar.  A
-   similar pair shares at least ``_least_overlap`` retained hashes, so each
-   class needs to be listed only under its rarest few (prefix filtering), which
-   keeps frequent passages out of the lists.
+2. Inverted lists of retained hashes give the classes that may be similar.  The
+   lists are keyed by two neighbouring hashes of a sketch, which unrelated texts
+   rarely share.  A similar pair has at least ``_least_runs`` of these in common,
+   so a class need not be listed under its most frequent ones (prefix filtering).
 3. Every list names its oldest class as pivot.  Members are compared with the
    pivot first.  Members linked to a pivot are in one group already and are
    never compared with each other, so a group of n copies costs n comparisons.
@@ -18,9 +18,9 @@ every document.
    their estimate is decided on full shingle sets.
 5. Links between classes are joined into connected components.
 
-The one step that can miss a pair is the overlap bound: a pair at exactly the
-threshold falls below it with a probability of at most ``MISS`` (one in a
-million); more similar pairs are safer still.
+Only these bounds can miss a pair: one at exactly the threshold falls below them
+with a probability of at most ``MISS`` (one in a million) each.  More similar
+pairs are safer still, and sets no larger than a sketch are never missed.
 """
 
 from __future__ import annotations
@@ -110,6 +110,19 @@ def _least_overlap(n: int, percent: int) -> int:
         t += 1
 
 
+def _least_runs(n: int, percent: int) -> int:
+    """Neighbouring hashes in the sketch of a class of ``n`` shingles that any similar class has too."""
+    s = percent / 100
+    if n <= SKETCH:  # k common hashes and f others leave at least k - f - 1 common neighbours
+        return max(1, math.ceil((2 * s - 1) * n - 1 - 1e-9) - max(0, math.floor(n / s + 1e-9) - SKETCH))
+    # Chances of each number of neighbours so far, by whether the last hash is common.
+    other, common = np.zeros(SKETCH), np.zeros(SKETCH)
+    other[0], common[0] = 1 - s, s
+    for _ in range(SKETCH - 1):
+        other, common = (other + common) * (1 - s), other * s + np.roll(common, 1) * s
+    return max(1, int(np.searchsorted(np.cumsum(other + common), MISS)))
+
+
 def _sketcher(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(width)
@@ -153,15 +166,16 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def _pivot_members(classes: DataFrame, percent: int) -> DataFrame:
     """Rows ``(g, key)``: class ``key`` shares an inverted list with its pivot ``g``."""
-    posting = classes.select("key", "first", "n", F.size("hashes").alias("k"), F.explode("hashes").alias("v"))
-    shared = posting.groupBy("v").agg(F.count("*").alias("df")).where("df > 1")
-    need = F.element_at(F.array(*[F.lit(_least_overlap(n, percent)) for n in range(1, SKETCH + 2)]),
+    need = F.element_at(F.array(*[F.lit(_least_runs(n, percent)) for n in range(1, SKETCH + 2)]),
                         F.least("n", F.lit(SKETCH + 1)).cast("int"))
-    # Hashes found in one class only are the rarest of all and come first.
-    rare = (posting.join(shared, "v").groupBy("key", "first", "n", "k")
+    runs = F.expr("transform(slice(hashes, 2, size(hashes)), (h, i) -> xxhash64(hashes[i], h))")
+    posting = classes.select("key", need.alias("need"), F.explode(runs).alias("v"))
+    shared = posting.groupBy("v").agg(F.count("*").alias("df")).where("df > 1")
+    # Neighbours found in one class only are the rarest of all and need no list.
+    rare = (posting.join(shared, "v").groupBy("key", "need")
             .agg(F.sort_array(F.collect_list(F.struct("df", "v"))).alias("vs"))
-            .withColumn("take", F.col("k") - need + 1 - (F.col("k") - F.size("vs")))
-            .where("take > 0")
+            .withColumn("take", F.size("vs") - F.col("need") + 1).where("take > 0")
+            .join(classes.select("key", "first"), "key")
             .select("key", "first", F.explode(F.slice("vs", F.lit(1), F.col("take"))).alias("e"))
             .select("key", "first", F.col("e.v").alias("v")))
     heads = (rare.groupBy("v").agg(F.min(F.struct("first", "key")).alias("p"), F.count("*").alias("n"))
