@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiframe.llm.common import with_field
+from lexiframe.llm.common import small, with_field
 
 # How the vocabulary's texts are split into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -98,7 +98,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (line.split() for line in ranks.splitlines() if line)
         token = {int(r): base64.b64decode(t) for t, r in pairs}
-        for b in batches:
+        for b in small(batches):
             texts = [b"".join(map(token.__getitem__, np.frombuffer(i.as_py(), dtype="<u4").tolist())) for i in b["ids"]]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.binary())], [*b.schema.names, "decoded"])
 
@@ -109,7 +109,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def _encoder(ranks: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoding(ranks)
-        for b in batches:
+        for b in small(batches):
             ids = [np.array(bpe.encode_ordinary(t.as_py() or ""), dtype="<u4").tobytes() for t in b["text"]]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(ids, pa.binary())], [*b.schema.names, "ids"])
     return encode
@@ -123,7 +123,7 @@ def _splitter(pattern: str, chunk: int, overlap: int):
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(pattern)
-        for b in batches:
+        for b in small(batches):
             heads, tails = [], []
             for part, text in zip(b["part"].to_pylist(), b["text"].to_pylist()):
                 ends = [m.end() for m in find.finditer(text)][:-1]  # the last one may be cut off

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -10,7 +13,8 @@ from pyspark.sql import types as T
 from lexiframe.session import scratch_path
 from lexiframe.sources.tables import read_table
 
-_WORD_CACHE_SIZE = 1_000_000
+_WORD_CACHE_SIZE = 200_000
+_ROWS = 512
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +27,13 @@ def with_field(df: DataFrame, name: str, kind: T.DataType = T.BinaryType()) -> T
     return T.StructType([*df.schema, T.StructField(name, kind)])
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few hundred, so that a task holds few results at once."""
+    for b in batches:
+        for start in range(0, b.num_rows, _ROWS):
+            yield b.slice(start, _ROWS)
+
+
 class Workspace:
     """Intermediate tables of one run, kept in the shared checkpoint folder.
 

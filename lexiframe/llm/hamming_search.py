@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiframe.llm.common import Workspace
+from lexiframe.llm.common import Workspace, small
 
 BITS = 64
 
@@ -31,7 +31,7 @@ def binary_codes(vectors: DataFrame, seed: int = 0) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         weights = np.left_shift(np.uint64(1), np.arange(BITS, dtype=np.uint64))
-        for b in batches:
+        for b in small(batches):
             codes = []
             for v in b["embedding"]:
                 x = v.values.to_numpy(zero_copy_only=False)

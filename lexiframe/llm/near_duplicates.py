@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiframe.llm.common import Shingler, Workspace
+from lexiframe.llm.common import Shingler, Workspace, small
 from lexiframe.llm.components import connected_components
 
 SKETCH = 32
@@ -126,7 +126,7 @@ def _least_runs(n: int, percent: int) -> int:
 def _sketcher(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(width)
-        for batch in batches:
+        for batch in small(batches):
             keys, sizes, kept = [], [], []
             for text in batch["text"]:
                 s = shingles(text.as_py())
@@ -142,18 +142,16 @@ def _sketcher(width: int):
 def _full_sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler(width)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                found = []
-                for key, text in zip(part["key"], part["text"]):
-                    s = shingles(text.as_py())
-                    # Rows may share an id; only the text that made the class counts.
-                    if hashlib.md5(s.tobytes()).digest() == key.as_py():
-                        found.append((key.as_py(), s.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in found], pa.binary()), pa.array([len(s) for _, s in found], pa.int64()),
-                     _lists([s for _, s in found])], ["key", "n", "hashes"])
+        for batch in small(batches):
+            found = []
+            for key, text in zip(batch["key"], batch["text"]):
+                s = shingles(text.as_py())
+                # Rows may share an id; only the text that made the class counts.
+                if hashlib.md5(s.tobytes()).digest() == key.as_py():
+                    found.append((key.as_py(), s.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in found], pa.binary()), pa.array([len(s) for _, s in found], pa.int64()),
+                 _lists([s for _, s in found])], ["key", "n", "hashes"])
     return sets
 
 

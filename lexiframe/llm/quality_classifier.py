@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiframe.llm.common import Workspace, with_field
+from lexiframe.llm.common import Workspace, small, with_field
 
 FEATURES = 128  # random Fourier features
 _BINS = 2000  # score bins of the calibration, between -0.5 and 1.5
@@ -102,7 +102,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     without words.  All columns are kept; a ``score`` column is replaced.
     """
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             x = np.array([statistics(t.as_py()) for t in b["text"]]).reshape(b.num_rows, -1)
             s = np.interp(_expand(x, model) @ model.weights, model.at, model.level) if b.num_rows else np.array([])
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(s, pa.float64())], [*b.schema.names, "score"])
@@ -125,7 +125,7 @@ def isotonic(at: list[float], counts: list[int], sums: list[float]) -> tuple[np.
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
+    for b in small(batches):
         x = [statistics(t.as_py()) for t in b["text"]]
         yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(x, pa.list_(pa.float64()))], ["doc_id", "x"])
 
@@ -140,7 +140,7 @@ def _normal_equations(m: Model):
     """One partition's sums: the upper triangle of Z'Z, and Z'y as a last column."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
-        for b in batches:
+        for b in small(batches):
             if b.num_rows:
                 z = _expand(np.array(b["x"].to_pylist()), m)
                 total += z.T @ np.column_stack([z, b["y"].to_numpy()])
@@ -155,7 +155,7 @@ def _normal_equations(m: Model):
 
 def _raw_scores(m: Model):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             if b.num_rows:
                 raw = _expand(np.array(b["x"].to_pylist()), m) @ m.weights
                 bins = np.round((np.clip(raw, -0.5, 1.5) + 0.5) / 2 * _BINS)

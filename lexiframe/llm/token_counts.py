@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lexiframe.llm.byte_bpe import _encoding
-from lexiframe.llm.common import with_field
+from lexiframe.llm.common import small, with_field
 
 SEGMENT = 512  # characters a segment has before the next cut is taken
 _CUT = re.compile(r"\S(?=[ \t\r\n])")
@@ -109,7 +109,7 @@ def masking_edits(docs: DataFrame, masks: dict[str, str]) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         any_mask = re.compile(pattern)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("new", pa.string())]))
-        for b in batches:
+        for b in small(batches):
             found = [[{"start": m.start(), "end": m.end(), "new": new[m.lastindex - 1]} for m in any_mask.finditer(t.as_py() or "")]
                      for t in b["text"]]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found, kind)], [*b.schema.names, "edits"])
@@ -133,7 +133,7 @@ def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoding(ranks)
         length = lambda text: len(bpe.encode_ordinary(text))
-        for b in batches:
+        for b in small(batches):
             rows = []
             for text, edits in zip(b["text"], b["edits"]):
                 tree = TokenTree(text.as_py() or "", length)
