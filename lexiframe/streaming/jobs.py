@@ -19,6 +19,7 @@ from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C
 from lexiframe.plans.entries import EDITION, entries_of_pages
 from lexiframe.session import scratch_path
+from lexiframe.sources import sinks
 from lexiframe.streaming import pages as P
 from lexiframe.streaming import store
 
@@ -36,13 +37,21 @@ except (ImportError, AttributeError):
 COUNT_SCHEMA = "edition string, item string, count long"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``{name}.parquet`` (or ``{name}*.parquet``) in ``folder``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(folder))
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Stream table ``name`` of ``folder``.
+
+    The table is a folder ``{name}.parquet`` of part files or one file of that
+    name.  Where neither exists, its files arrive one by one as
+    ``{name}-….parquet``.
+    """
+    stored = f"{folder.rstrip('/')}/{name}.parquet"
+    fs, path = sinks._fs(spark, stored)
+    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return stream.schema(spark.read.parquet(stored).schema).parquet(stored)
+    files = f"{name}.parquet" if fs.exists(path) else f"{name}-*.parquet"
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{files}").schema
+    return stream.schema(schema).option("pathGlobFilter", files).parquet(folder)
 
 
 def _run(query_builder, checkpoint: str):
@@ -96,7 +105,7 @@ def _template_items(text):
 
 
 def heading_counts_stream(spark: SparkSession, folder: str, out: str | None = None,
-                          checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Heading counts of current content pages, updated and published per micro-batch.
 
     A replaced revision's headings are subtracted and the new one's added, so
@@ -109,7 +118,7 @@ def heading_counts_stream(spark: SparkSession, folder: str, out: str | None = No
 
 
 def template_counts_stream(spark: SparkSession, folder: str, out: str | None = None,
-                           checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                           checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Template call counts of current content pages, updated per micro-batch."""
     c = _count_stream(spark, folder, _template_items, out, checkpoint, files_per_batch,
                       "template-counts")
@@ -117,7 +126,7 @@ def template_counts_stream(spark: SparkSession, folder: str, out: str | None = N
 
 
 def wiki_clean_stream(spark: SparkSession, folder: str, out: str | None = None,
-                      checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                      checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """The simplewiktionary entries table, kept current as revision rows arrive.
 
     When a page's current revision changes, its entries are replaced by those
@@ -203,7 +212,7 @@ DEDUP_EVENT_COLS = [c.split(" ")[0] for c in DEDUP_EVENT.split(", ")]
 
 
 def revision_dedup_stream(spark: SparkSession, folder: str, out: str | None = None,
-                          checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """One row per revision from the revision stream, with its delivery count.
 
     The first arriving delivery of a revision is emitted once; later ones are
@@ -232,7 +241,7 @@ def revision_dedup_stream(spark: SparkSession, folder: str, out: str | None = No
 
 
 def cedict_clean_stream(spark: SparkSession, folder: str, out: str | None = None,
-                        checkpoint: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                        checkpoint: str | None = None, files_per_batch: int = 1000) -> DataFrame:
     """Cleaned dictionary lines appended as they arrive, partitioned by release.
 
     Stateless: each line is cleaned on its own; the file sink's commit log

@@ -29,8 +29,14 @@ ITEMS_STATE = "ts string, rev_id long, first string, items string"
 
 
 def order_columns(df: DataFrame) -> DataFrame:
-    """Add fixed-width order keys: ``ts`` (rev_ts), and ``first`` (earlier dump sorts higher)."""
-    return (df.withColumn("ts", F.date_format("rev_ts", "yyyyMMddHHmmssSSSSSS"))
+    """Add fixed-width order keys: ``ts`` (rev_ts), and ``first`` (earlier dump sorts higher).
+
+    The time is written out as it stands; formatting it would move it into the
+    session's zone, where an hour can be missing.
+    """
+    time = F.col("rev_ts").cast("string")
+    whole = F.when(F.contains(time, F.lit(".")), time).otherwise(F.concat(time, F.lit(".")))
+    return (df.withColumn("ts", F.rpad(whole, 26, "0"))
               .withColumn("first", F.translate("dump_version", "0123456789", "9876543210")))
 
 

@@ -122,7 +122,7 @@ def test_hot_page_is_combined_before_the_state_step(spark):
 
 def test_old_versions_of_this_run_are_removed(spark, arriving, scratch):
     from lexiframe.streaming import store
-    S.heading_counts_stream(spark, arriving, out=scratch)
+    S.heading_counts_stream(spark, arriving, out=scratch, files_per_batch=1)
     # Four batches were committed; only the newest two remain.
     assert len(store.complete_versions(spark, os.path.join(scratch, "counts"))) == 2
 
@@ -152,3 +152,24 @@ def test_copies_are_combined_before_the_dedup_state_step(spark):
     hot = [r for r in out if r.rev_id == 7]
     assert len(hot) <= 3 and sum(r.n for r in hot) == 3000
     assert min(r.dump_version for r in hot) == "20260301"
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    from lexiframe.plans.wiki_reports import heading_counts_by_edition
+    stored = spark.read.parquet(os.path.join(data_dir("sf0.001"), "page_revisions.parquet"))
+    stored.repartition(3).write.parquet(os.path.join(scratch, "page_revisions.parquet"))
+    want = sorted(map(tuple, heading_counts_by_edition(spark, scratch).collect()))
+    assert want and sorted(map(tuple, S.heading_counts_stream(spark, scratch).collect())) == want
+
+
+def test_order_key_ignores_the_session_time_zone(spark):
+    from lexiframe.streaming.pages import order_columns
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 02:30 does not exist there on this day
+        rows = spark.sql("""select '20250301' dump_version, timestamp_ntz '2025-03-09 02:30:00' rev_ts
+                            union all select '20250301', timestamp_ntz '2025-03-09 03:10:00.25'""")
+        assert [r.ts for r in order_columns(rows).orderBy("rev_ts").collect()] == [
+            "2025-03-09 02:30:00.000000", "2025-03-09 03:10:00.250000"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
