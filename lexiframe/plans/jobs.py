@@ -69,7 +69,15 @@ def wiki_clean_entries(spark: SparkSession, root: str, source: str, version: str
 
 
 def wiki_clean(spark: SparkSession, root: str, source: str, version: str) -> bool:
-    """Clean a Simple English dictionary dump into entries under ``clean/``."""
+    """Clean a Simple English dictionary dump into entries under ``clean/``.
+
+    Page elements that are cut off or not well-formed are set aside under
+    ``quarantine/``, with their place and the reason.
+    """
+    elements = X.page_elements_from_files(spark, stage_path(root, source, version, "raw"))
+    bad = X.parse_page_elements(elements).where(F.col("problem").isNotNull()).select(
+        "file_name", "position", F.col("problem").alias("reason"))
+    sinks.write_once(bad, stage_path(root, source, version, "quarantine"), "parquet")
     return write_entries(wiki_clean_entries(spark, root, source, version), root, source, version)
 
 
@@ -220,11 +228,14 @@ def definitions_publish(spark: SparkSession, tables_dir: str, root: str, version
 
 
 def launch_check(spark: SparkSession, tables_dir: str, edition: str, version: str) -> None:
-    """Refuse to launch on dump files that are cut off or whose dump is not done."""
+    """Refuse to launch without dump files, or on files that are cut off or whose dump is not done."""
     from lexiframe.plans.dumps import dump_file_inventory
     inv = dump_file_inventory(spark, tables_dir).where(
         F.col("file_name").startswith(f"{edition}-{version}-"))
-    bad = [r.file_name for r in inv.where(~F.col("usable")).select("file_name").collect()]
+    files = inv.select("file_name", "usable").collect()
+    if not files:
+        raise RuntimeError(f"no dump files of {edition} {version}, refusing to launch")
+    bad = [r.file_name for r in files if not r.usable]
     if bad:
         raise RuntimeError(f"not usable, refusing to launch: {', '.join(bad)}")
 
@@ -317,7 +328,7 @@ def wiki_entries_merge(spark: SparkSession, tables_dir: str, table: str, version
     """Bring the stored entries table through ``versions`` (ascending), writing only changes.
 
     The table is kept merge-on-read: version ``{table}/v{V}`` holds only the
-    rows of pages whose current revision changed since the previous version
+    rows of pages whose current revision changed since the stored version before it
     (their new entries plus one marker row with a NULL heading each), the
     first version holds every page.  Unchanged pages are never rewritten; a
     page that no longer gives entries keeps just its marker.  Each version
@@ -328,19 +339,21 @@ def wiki_entries_merge(spark: SparkSession, tables_dir: str, table: str, version
     from lexiframe.streaming import store
     done = set(store.complete_versions(spark, table))
     merged = []
-    for i, v in enumerate(versions):
+    for v in versions:
         if int(v) in done:
             continue
-        if i == 0:
+        previous = max((x for x in done if x < int(v)), default=None)
+        if previous is None:
             rows = E.wiki_clean_snapshot(spark, tables_dir, v)
             pages = rows.select("page_id").distinct()
         else:
-            changed = E._changed_pages(spark, tables_dir, versions[i - 1], v)
+            changed = E._changed_pages(spark, tables_dir, str(previous), v)
             rows = E._side_entries(changed, "c2")
             pages = changed.select("page_id")
         markers = pages.select("page_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                             for f in rows.schema.fields if f.name != "page_id"])
         store.commit(rows.unionByName(markers).withColumn("version", F.lit(v)), table, int(v))
+        done.add(int(v))
         merged.append(v)
     return merged
 
@@ -370,7 +383,7 @@ def dump_ingest_files(spark: SparkSession, path: str, out: str) -> dict:
 
     Files are split across tasks on ``</page>``; the last readable copy of a
     page id in a file (by position in the file) counts.  A page cut off by the
-    end of its file is quarantined as malformed.
+    end of its file is quarantined as truncated.
     """
     from lexiframe.plans.dumps import INGEST_FIELDS
     parsed = materialize(X.parse_page_elements(X.page_elements_from_files(spark, path)))

@@ -7,7 +7,7 @@ into ``<page>`` elements, and each element is parsed on its own by Spark's
 Two inputs are supported:
 
 * dump files on any Hadoop file system (:func:`page_elements_from_files`),
-  read as text with ``</page>`` as the record separator so that every file is
+  read as text with ``<page>`` as the record separator so that every file is
   split across many tasks;
 * a table of dump lines ``(file_name, line_no, line)``
   (:func:`page_elements_from_lines`), where elements are rebuilt from their
@@ -128,24 +128,25 @@ def _element_xml(raw) -> "F.Column":
 def page_elements_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Cut dump files under ``path`` into ``<page>`` elements.
 
-    Reads text with ``</page>`` as the record separator, which Spark splits
+    Reads text with ``<page>`` as the record separator, which Spark splits
     across tasks like any text file (also compressed with a splittable codec).
     Output: ``file_name``, ``position``, ``complete`` and ``xml``.
     ``position`` orders the elements of one file: the start offset of the
     split that holds an element, then its sequence number inside the split.
-    A page cut off by the end of its file cannot be told apart from a complete
-    one here, and is set aside by the parser as malformed instead.
+    A record holds what follows one ``<page>``, so a page that its file's end
+    cuts off has no ``</page>`` and is not ``complete``.  Wikitext is escaped,
+    so only the head of a file, before its first page, holds ``<mediawiki``.
     """
-    raw = (spark.read.option("lineSep", "</page>").text(path)
+    raw = (spark.read.option("lineSep", "<page>").text(path)
            .select(F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("seq"), F.col("value"))
-           .where(F.instr("value", "<page>") > 0))
+           .where((F.instr("value", "<mediawiki") == 0) & (F.trim("value") != "")))
     return raw.select(
         "file_name",
         F.struct("block_start", "seq").alias("position"),
-        F.lit(True).alias("complete"),
-        F.concat(F.lit("<page>"), F.substring_index("value", "<page>", -1),
+        (F.instr("value", "</page>") > 0).alias("complete"),
+        F.concat(F.lit("<page>"), F.substring_index("value", "</page>", 1),
                  F.lit("</page>")).alias("xml"))
 
 

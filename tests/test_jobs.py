@@ -197,3 +197,36 @@ def test_template_and_dictionary_backfills(spark, scratch):
     want = cedict_clean_job(spark, data_dir("sf0.01"), "20260105")
     got = spark.read.schema(want.schema).json(jobs.stage_path(scratch, "cedict", "20260105", "clean"))
     assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
+
+
+def test_wiki_entries_merge_one_version_per_call(spark, scratch):
+    from lexiframe.plans.entries import wiki_clean_snapshot
+    # Made-up page that has an entry in one dump and none in the next.
+    rows = [("20260301", 1, "==Noun==\n# a thing\n"), ("20260601", 2, "gone")]
+    spark.createDataFrame(rows, "dump_version string, rev_id long, text string").selectExpr(
+        "rev_id", "1L page_id", "'simplewiktionary' edition", "dump_version", "0 ns", "'word' title",
+        "timestamp_ntz '2026-01-01 00:00:00' + make_interval(0, 0, 0, int(rev_id)) rev_ts", "text",
+        "1L text_bytes", "'' sha1").write.parquet(os.path.join(scratch, "page_revisions.parquet"))
+    table = os.path.join(scratch, "table")
+    schema = wiki_clean_snapshot(spark, scratch, "20260301").schema
+    assert jobs.wiki_entries_merge(spark, scratch, table, ["20260301"]) == ["20260301"]
+    assert jobs.read_wiki_entries(spark, table, schema).count() == 1
+    assert jobs.wiki_entries_merge(spark, scratch, table, ["20260601"]) == ["20260601"]
+    assert jobs.read_wiki_entries(spark, table, schema).count() == 0
+
+
+def test_cut_off_page_is_set_aside(spark, scratch):
+    # Made-up dump whose second page ends after its revision.
+    page = "<page><title>a</title><ns>0</ns><id>1</id><revision><id>5</id><text>==Noun==\n# x\n</text></revision>"
+    raw = os.path.join(scratch, "w", "1", "raw")
+    os.makedirs(raw)
+    with open(os.path.join(raw, "w-20260301-pages.xml"), "w") as f:
+        f.write(f"<mediawiki><siteinfo/>\n{page}</page>\n{page}")
+    assert jobs.wiki_clean(spark, scratch, "w", "1")
+    assert spark.read.json(os.path.join(scratch, "w", "1", "clean")).count() == 1
+    assert [r.reason for r in spark.read.parquet(os.path.join(scratch, "w", "1", "quarantine")).collect()] == ["truncated"]
+
+
+def test_launch_needs_files(spark):
+    with pytest.raises(RuntimeError, match="no dump files"):
+        jobs.launch_check(spark, data_dir("sf0.001"), "simplewiktionary", "19990101")
