@@ -56,12 +56,17 @@ def write_once(df: DataFrame, path: str, fmt: str, options: dict | None = None,
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        fs.delete(src, True)
-        if is_complete(spark, path):
-            return False
-        raise RuntimeError(f"could not move the output into {path}")
-    return True
+    # Renaming into a folder that another run has finished meanwhile fails or
+    # puts the staging folder inside it; either way, the other run was first.
+    if not fs.exists(dst) and fs.rename(src, dst):
+        inside = _fs(spark, f"{path}/{src.getName()}")[1]
+        if not fs.exists(inside):
+            return True
+        src = inside
+    fs.delete(src, True)
+    if is_complete(spark, path):
+        return False
+    raise RuntimeError(f"could not move the output into {path}")
 
 
 def write_json_lines(df: DataFrame, path: str) -> bool:
@@ -72,13 +77,10 @@ def write_json_lines(df: DataFrame, path: str) -> bool:
 def write_report_csv(df: DataFrame, path: str, order_by: list, single_file: bool = True) -> bool:
     """A report as headerless CSV, globally ordered by ``order_by``.
 
-    The report is sorted by Spark's range-partitioned sort; ``single_file``
-    then concatenates the sorted partitions into one file in order.  Reports
-    are aggregates, so one writing task is enough.
+    With ``single_file``, one task sorts and writes the report, which suits
+    small aggregates.  Otherwise the files are in order by their names.
     """
-    out = df.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+    out = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     return write_once(out, path, "csv", {"header": "false", "escape": '"',
                                          "ignoreLeadingWhiteSpace": "false",
                                          "ignoreTrailingWhiteSpace": "false"})
