@@ -39,20 +39,21 @@ def heading_outline(pages: DataFrame, keys: list, text_col: str = "text") -> Dat
         F.regexp_extract(h["line"], HEADING_LINE, 2).alias("heading")))
     staged = pages.select(*keys, lines.alias("_lines"), heads.alias("_heads"))
 
-    def ancestors(h):
-        # Earlier headings whose level is below every heading between them and h.
-        earlier = F.slice(F.col("_heads"), 1, h["section_no"] - 1)
-        return F.filter(earlier, lambda a: a["level"] < F.array_min(F.transform(
-            F.slice(F.col("_heads"), a["section_no"] + 1, h["section_no"] - a["section_no"]),
-            lambda b: b["level"])))
+    # One pass over the headings that carries the open ones: a heading closes
+    # all that are not above it, and those left are its ancestors.
+    chains = F.aggregate(
+        "_heads", F.struct(F.slice("_heads", 1, 0).alias("open"), F.array(F.slice("_heads", 1, 0)).alias("seen")),
+        lambda acc, h: F.struct(
+            F.array_append(F.filter(acc["open"], lambda a: a["level"] < h["level"]), h).alias("open"),
+            F.array_append(acc["seen"], F.filter(acc["open"], lambda a: a["level"] < h["level"])).alias("seen")),
+        lambda acc: F.slice(acc["seen"], 2, F.size("_heads")))
 
     def body(h):
-        nxt = F.filter(F.col("_heads"), lambda b: b["section_no"] == h["section_no"] + 1)
-        end = F.coalesce(F.try_element_at(nxt, F.lit(1))["line_no"], F.size(F.col("_lines")) + 1)
+        following = F.try_element_at(F.col("_heads"), h["section_no"] + 1)
+        end = F.coalesce(following["line_no"], F.size(F.col("_lines")) + 1)
         return F.array_join(F.slice(F.col("_lines"), h["line_no"] + 1, end - h["line_no"] - 1), "\n")
 
-    with_anc = staged.select(*keys, "_lines", "_heads", F.transform(
-        F.col("_heads"), lambda h: F.struct(h.alias("h"), ancestors(h).alias("anc"))).alias("_n"))
+    with_anc = staged.select(*keys, "_lines", "_heads", F.arrays_zip(F.col("_heads").alias("h"), chains.alias("anc")).alias("_n"))
     nodes = F.transform(F.col("_n"), lambda n: F.struct(
         n["h"]["section_no"].alias("section_no"), n["h"]["line_no"].alias("line_no"),
         n["h"]["level"].alias("level"), n["h"]["heading"].alias("heading"),

@@ -158,13 +158,17 @@ def heading_heavy_hitters_approx(spark: SparkSession, tables_dir: str,
             .select("edition", "heading", "est_count"))
 
 
+def _page_sizes(spark: SparkSession, tables_dir: str, version: str) -> DataFrame:
+    """Title and UTF-8 size of every current page; texts are measured in the scan and not shuffled."""
+    sized = revisions(spark, tables_dir).withColumn("size", W.utf8_length("text"))
+    return R.current_pages(sized, version, ("title", "size"))
+
+
 def page_size_quantiles_approx(spark: SparkSession, tables_dir: str,
                                version: str = LATEST_VERSION,
                                accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile UTF-8 sizes of content pages."""
-    p = (content_snapshot(spark, tables_dir, version, fields=("title", "text"))
-         .where(F.col("text").isNotNull())
-         .select("edition", W.utf8_length("text").alias("size")))
+    p = _page_sizes(spark, tables_dir, version).where(W.content_title("title") & F.col("size").isNotNull())
     q = p.groupBy("edition").agg(
         F.count(F.lit(1)).alias("pages"),
         F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy).alias("q"))
@@ -176,9 +180,8 @@ def page_size_quantiles_approx(spark: SparkSession, tables_dir: str,
 def page_size_stats(spark: SparkSession, tables_dir: str,
                     version: str = LATEST_VERSION) -> DataFrame:
     """Pages, content pages, NULL texts and text sizes per edition."""
-    p = snapshot(spark, tables_dir, version, ("title", "text")).select(
-        "edition", W.content_title("title").alias("content"),
-        F.col("text").isNull().alias("null_text"), W.utf8_length("text").alias("size"))
+    p = _page_sizes(spark, tables_dir, version).select(
+        "edition", W.content_title("title").alias("content"), F.col("size").isNull().alias("null_text"), "size")
     return p.groupBy("edition").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("content"), 1)).alias("content_pages"),
