@@ -1,68 +1,45 @@
-"""Report scenarios on small built pages: heading and template counting."""
+"""Report rules on small pages: what counts as a heading or a template call, and how often.
 
-from pyspark.sql import functions as F
+All pages are made up for these tests.
+"""
 
-from lexiframe.operators import wiki
+import pytest
 
-# Made-up pronunciation block: 9 calls of 6 templates, 3 of them used twice.
-PRONUNCIATION = "\n".join([
-    "===Pronunciation===",
-    "* {{a|UK}} {{IPA|en|/ˈwɜːdbʊk/}}",
-    "* {{a|US|Canada}} {{enPR|wûrd'bo͝ok}}, {{IPA|en|/ˈwɝdbʊk/}}",
-    "* {{audio|en|en-us-wordbook.ogg|Audio (US)}}",
-    "* {{audio|en|en-uk-wordbook.ogg|Audio (UK)}}",
-    "* {{hyphenation|en|word|book}}",
-    "* {{rhymes|en|ɜːdbʊk}}",
-])
+from lexiframe.operators import wiki
 
 
 def pages(spark, *texts):
-    return spark.createDataFrame([(i + 1, "token", t) for i, t in enumerate(texts)],
-                                 "page_id long, token string, text string")
-
-
-def test_template_calls_and_counts(spark):
-    calls = wiki.template_instances(pages(spark, PRONUNCIATION), ["page_id"])
-    assert calls.count() == 9
-    counts = wiki.template_counts(calls)
-    assert counts.count() == 6
-    assert counts.where(F.col("count") > 1).count() == 3
-    ex = {r.name: r.example for r in counts.collect()}
-    assert ex["a"] == "|UK" and ex["IPA"] == "|en|/ˈwɜːdbʊk/"
+    return spark.createDataFrame([(i, f"word{i}", t) for i, t in enumerate(texts)], "page_id long, token string, text string")
 
 
-def test_template_without_arguments_counts(spark):
-    calls = wiki.template_instances(pages(spark, PRONUNCIATION + "\n* {{check}}"), ["page_id"])
-    assert calls.count() == 10
-    counts = {r.name: (r["count"], r.example) for r in wiki.template_counts(calls).collect()}
-    assert len(counts) == 7 and counts["check"] == (1, "")
+def headings(spark, level, *texts):
+    found = wiki.page_headings(pages(spark, *texts), ["page_id"], levels=(level,))
+    return {r.heading: r["count"] for r in wiki.heading_counts(found).collect()}
 
 
-def test_empty_page_has_no_calls(spark):
-    calls = wiki.template_instances(pages(spark, ""), ["page_id"])
-    assert calls.count() == 0 and wiki.template_counts(calls).count() == 0
+def templates(spark, *texts):
+    calls = wiki.template_instances(pages(spark, *texts), ["page_id"])
+    return {r.name: (r["count"], r.example) for r in wiki.template_counts(calls).collect()}
 
 
-# Two made-up pages sharing Pronunciation, Verb and See also; one adds Noun and Synonyms.
-PAGE_ONE = ("===Pronunciation===\n* x\n\n==Verb==\n# to do\n\n===See also===\n* y\n")
-PAGE_TWO = ("===Pronunciation===\n* x\n\n==Noun==\n# a thing\n\n===Synonyms===\n* z\n\n"
-            "==Verb==\n# to do\n\n===See also===\n* y\n")
-
-
-def counts_at(spark, level):
-    h = wiki.page_headings(pages(spark, PAGE_ONE, PAGE_TWO), ["page_id"], levels=(level,))
-    return {r.heading: r["count"] for r in wiki.heading_counts(h).collect()}
-
-
-def test_level_two_counts(spark):
-    assert counts_at(spark, 2) == {"Noun": 1, "Verb": 2}
+@pytest.mark.parametrize("text, want", [
+    ("", {}),
+    ("no calls { here }", {}),
+    ("{{stub}}", {"stub": (1, "")}),
+    ("{{q|b}} {{q|a}} {{q}}", {"q": (3, "")}),  # the smallest argument string is the example
+    ("{{q|b}}{{q|a|c}}", {"q": (2, "|a|c")}),
+    ("{{ q |x}}", {" q ": (1, "|x")}),  # names are not trimmed
+    ("{{open|x", {}),
+])
+def test_template_calls(spark, text, want):
+    assert templates(spark, text) == want
 
 
-def test_level_three_counts(spark):
-    c = counts_at(spark, 3)
-    assert c["Synonyms"] == 1 and c["See also"] == 2 and "Pronunciation" in c
+def test_templates_add_up_over_pages(spark):
+    assert templates(spark, "{{m|2}}\n{{n}}", "{{m|1}}", "") == {"m": (2, "|1"), "n": (1, "")}
 
 
-def test_counts_are_occurrences_not_pages(spark):
-    h = wiki.page_headings(pages(spark, "==A==\n==A==\n== A ==\n==a=="), ["page_id"], levels=(2,))
-    assert {r.heading: r["count"] for r in wiki.heading_counts(h).collect()} == {"A": 3, "a": 1}
+@pytest.mark.parametrize("level, want", [(1, {"Top": 1}), (2, {"Use": 3, "use": 1}), (3, {"Old forms": 1}), (4, {})])
+def test_headings_by_level(spark, level, want):
+    # Occurrences count, not pages; case matters and surrounding spaces don't.
+    assert headings(spark, level, "=Top=\n==Use==\n== Use ==\n===Old forms===", "==use==\ntext\n==Use==\nx ==Not at a line start==") == want
