@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, as little-endian unsigned 32-bit integers."""
-    encoded = byte_bpe.encode_texts(docs, queries._ranks(None))
+    encoded = byte_bpe.encode_texts(docs, queries.vocabulary_ranks())
     return encoded.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

@@ -34,7 +34,8 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The encoder of a rank file's content, without special tokens."""
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs},
                              special_tokens={})
@@ -108,7 +109,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 def _encoder(ranks: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _encoding(ranks)
+        bpe = encoding(ranks)
         for b in small(batches):
             ids = [np.array(bpe.encode_ordinary(t.as_py() or ""), dtype="<u4").tobytes() for t in b["text"]]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(ids, pa.binary())], [*b.schema.names, "ids"])

@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens every document has, and how many once personal data is masked."""
     docs = token_counts.masking_edits(documents(spark, tables_dir).select("doc_id", "text"), MASKS)
-    return token_counts.count_edited(docs, _ranks(tokenizer_dir)).select(
+    return token_counts.count_edited(docs, vocabulary_ranks(tokenizer_dir)).select(
         "doc_id", F.size("edits").alias("n_edits"), "n_tokens", "n_tokens_edited", "n_chars_encoded")
 
 
@@ -62,7 +62,7 @@ def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     The vocabulary comes from ``tokenizer_dir``, by default the folder that the
     environment variable TOKENIZER_DIR names.
     """
-    ranks = _ranks(tokenizer_dir)
+    ranks = vocabulary_ranks(tokenizer_dir)
     encoded = byte_bpe.encode_texts(documents(spark, tables_dir).select("doc_id", "text"), ranks)
     return byte_bpe.decode_ids(encoded.select("doc_id", "ids"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -110,6 +110,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
-def _ranks(tokenizer_dir: str | None) -> bytes:
+def vocabulary_ranks(tokenizer_dir: str | None = None) -> bytes:
+    """The rank file's content, from ``tokenizer_dir`` or the folder that TOKENIZER_DIR names."""
     folder = os.path.abspath(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return byte_bpe.read_ranks(f"{folder}/{VOCABULARY}")

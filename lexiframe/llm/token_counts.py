@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lexiframe.llm.byte_bpe import _encoding
+from lexiframe.llm.byte_bpe import encoding
 from lexiframe.llm.common import small, with_field
 
 SEGMENT = 512  # characters a segment has before the next cut is taken
@@ -131,7 +131,7 @@ def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
     added = {"n_tokens": T.LongType(), "n_tokens_edited": T.LongType(), "n_chars_encoded": T.LongType(), "edited": T.StringType()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _encoding(ranks)
+        bpe = encoding(ranks)
         length = lambda text: len(bpe.encode_ordinary(text))
         for b in small(batches):
             rows = []
