@@ -63,6 +63,41 @@ def split_glosses(glosses) -> "F.Column":
     return F.split(c, "/", -1)
 
 
+def pinyin_search_key(pinyin) -> "F.Column":
+    """Pinyin in lower case, with every spelling of ü as 'ü' and without tone numbers.
+
+    A tone number is a single digit 1 to 5 right after a letter; all else stays.
+    """
+    c = F.col(pinyin) if isinstance(pinyin, str) else pinyin
+    c = F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZÜ", "abcdefghijklmnopqrstuvwxyzü")
+    c = F.regexp_replace(c, "u[:\u0308]", "ü")
+    return F.regexp_replace(c, "(?<=[a-zü])[1-5](?![0-9])", "")
+
+
+def learner_entries(entries: DataFrame) -> DataFrame:
+    """One record per word and reading, with its glosses sorted by what they say.
+
+    ``entries`` are matched lines with ``file_name``, ``line_no`` and the parsed
+    fields.  'CL:' glosses list measure words (``classifiers``), '[old ]variant
+    of' glosses name another spelling (``variant_of``), all others are
+    ``meanings``.  Each list keeps the order of the lines and holds a string once.
+    Repeated glosses are reduced to their first place before they are gathered.
+    """
+    key = ["traditional", "simplified", "pinyin"]
+    glosses = entries.select(*key, "file_name", "line_no", F.posexplode(split_glosses("glosses")).alias("pos", "gloss"))
+    first = glosses.groupBy(*key, "gloss").agg(F.min(F.struct("file_name", "line_no", "pos")).alias("place"))
+    ordered = first.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("place", "gloss"))).alias("g"))
+    every = F.filter(F.col("g.gloss"), lambda g: g != "")
+    measure = lambda g: g.startswith("CL:")
+    variant = lambda g: g.rlike("^(old )?variant of ")
+    pieces = F.flatten(F.transform(F.filter(every, measure), lambda g: F.split(F.substr(g, F.lit(4)), ",", -1)))
+    return ordered.select(
+        *key, F.filter(every, lambda g: ~measure(g) & ~variant(g)).alias("meanings"),
+        F.array_distinct(F.filter(pieces, lambda p: p != "")).alias("classifiers"),
+        F.array_distinct(F.transform(F.filter(every, variant), lambda g: F.regexp_replace(g, "^(old )?variant of ", "")))
+        .alias("variant_of"))
+
+
 def clean_lines(lines: DataFrame, keep: list = (), line_col: str = "line") -> DataFrame:
     """Cleaned entries of dictionary lines, one per non-comment line.
 

@@ -53,6 +53,8 @@ QUERIES = {
     "cedict_dedup": cedict.cedict_dedup,
     "cedict_headword_readings": cedict.cedict_headword_readings,
     "cedict_gloss_index": cedict.cedict_gloss_index,
+    "cedict_pinyin_search_keys": cedict.cedict_pinyin_search_keys,
+    "cedict_learner_entries_job": cedict.cedict_learner_entries_job,
     "cedict_release_diff": cedict.cedict_release_diff,
     "cedict_zhwiki_coverage": cedict.cedict_zhwiki_coverage,
     "wiki_dump_ingest": dumps.wiki_dump_ingest,
@@ -65,6 +67,7 @@ QUERIES = {
     "template_report_backfill": dumps.template_report_backfill,
     "dump_file_inventory": dumps.dump_file_inventory,
     "dawiki_template_sections": dumps.dawiki_template_sections,
+    "simplewiktionary_redirect_targets": dumps.simplewiktionary_redirect_targets,
     "wiki_heading_outline": wiki_reports.wiki_heading_outline,
     "ipa_transcriptions": wiki_reports.ipa_transcriptions,
     "heading_nesting_counts": wiki_reports.heading_nesting_counts,

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lexiframe.operators import cedict as C
 from lexiframe.plans.common import LATEST_RELEASE, LATEST_VERSION, PREVIOUS_RELEASE
+from lexiframe.session import scratch_path
+from lexiframe.sources import sinks
 from lexiframe.sources.tables import read_table
 
 
@@ -110,6 +112,25 @@ def cedict_gloss_index(spark: SparkSession, tables_dir: str,
     return g.where(F.col("gloss") != "").distinct()
 
 
+def cedict_pinyin_search_keys(spark: SparkSession, tables_dir: str,
+                              release: str = LATEST_RELEASE) -> DataFrame:
+    """Each word and reading of a release with a key that finds it without exact pinyin spelling."""
+    e = matched_entries(spark, tables_dir, release).select("traditional", "simplified", "pinyin").distinct()
+    return e.withColumn("search_key", C.pinyin_search_key("pinyin"))
+
+
+def cedict_learner_entries_job(spark: SparkSession, tables_dir: str,
+                               release: str = LATEST_RELEASE) -> DataFrame:
+    """Records for learners, written as JSON Lines and read back.
+
+    One per word and reading, with meanings, measure words and other spellings apart.
+    """
+    records = C.learner_entries(matched_entries(spark, tables_dir, release))
+    path = scratch_path(spark, "learner-entries")
+    sinks.write_json_lines(records, path)
+    return spark.read.schema(records.schema).json(path)
+
+
 def _gloss_sets(spark, tables_dir, release) -> DataFrame:
     e = matched_entries(spark, tables_dir, release)
     return e.groupBy("traditional", "simplified", "pinyin").agg(

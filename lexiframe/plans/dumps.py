@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import clean_entries
 from lexiframe.operators.joins import broadcast_if_small
+from lexiframe.operators.redirects import follow_redirects
 from lexiframe.operators.revisions import MANIFEST_MAX_ROWS
 from lexiframe.plans.common import LATEST_VERSION
+from lexiframe.session import materialize
 from lexiframe.sources import xml_dump as X
 from lexiframe.sources.tables import read_table
 
@@ -24,9 +26,9 @@ DEFAULT_EDITION = "simplewiktionary"
 
 
 def dump_lines(spark: SparkSession, tables_dir: str, edition: str | None = None,
-               version: str | None = None) -> DataFrame:
+               version: str | None = None, table: str = "dump_xml_lines") -> DataFrame:
     """Lines of the dump files, optionally of one edition and version."""
-    lines = read_table(spark, tables_dir, "dump_xml_lines")
+    lines = read_table(spark, tables_dir, table)
     if edition is not None and version is not None:
         lines = lines.where(F.col("file_name").startswith(f"{edition}-{version}-"))
     elif edition is not None:
@@ -173,10 +175,35 @@ def dawiki_template_sections(spark: SparkSession, tables_dir: str,
     each page at its section markers.
     """
     from lexiframe.operators.outline import template_sections
-    pages = kept_pages(spark, tables_dir, "dawiktionary", version)
-    if version is None:
-        chosen = newest_usable_version(spark, tables_dir, "dawiktionary")
-        # A global aggregate: exactly one row.
-        pages = pages.join(F.broadcast(chosen), "version")
-    entries = template_sections(pages.withColumnRenamed("title", "token"), ["version", "page_id"])
-    return entries
+    if version is None:  # known before any page is rebuilt, so only its files are read
+        version = newest_usable_version(spark, tables_dir, "dawiktionary").first()["version"]
+    # Without a usable version no file name matches.
+    pages = kept_pages(spark, tables_dir, "dawiktionary", version or "")
+    return template_sections(pages.withColumnRenamed("title", "token"), ["version", "page_id"])
+
+
+def simplewiktionary_redirect_targets(spark: SparkSession, tables_dir: str,
+                                      version: str = LATEST_VERSION) -> DataFrame:
+    """Every redirect page of a dump version with the page it leads to and that page's entries.
+
+    ``status`` is 'entry' if the target gives entries, 'page' if it gives
+    none, 'missing' if no page has that title, and 'loop' if the way never ends.
+    Of pages that share a title the latest revision counts.
+    """
+    lines = dump_lines(spark, tables_dir, DEFAULT_EDITION, version).unionByName(
+        dump_lines(spark, tables_dir, DEFAULT_EDITION, version, "redirect_xml_lines"))
+    pages = last_copies(readable(X.parse_page_elements(X.page_elements_from_lines(lines))))
+    titles = materialize(
+        pages.where(F.col("title").isNotNull()).groupBy("title")
+        .agg(F.max_by(F.struct("redirect_title", "text"), F.struct("rev_id", "page_id")).alias("p"))
+        .select("title", "p.redirect_title", "p.text"))
+    ways = follow_redirects(titles.where(F.col("redirect_title").isNotNull()))
+    reached = (titles.where(F.col("redirect_title").isNull())
+               .join(ways.select(F.col("target").alias("title")).distinct(), "title", "left_semi"))
+    entries = (clean_entries(wiki.content_pages(reached).select(F.col("title").alias("token"), "text"))
+               .groupBy(F.col("token").alias("target")).agg(F.count("*").alias("n")))
+    found = ways.join(reached.select(F.col("title").alias("target"), F.lit(True).alias("exists")), "target", "left")
+    status = (F.when(F.col("target").isNull(), "loop").when(F.col("exists").isNull(), "missing")
+              .when(F.col("n") > 0, "entry").otherwise("page"))
+    return found.join(entries, "target", "left").select(
+        "title", "target", "hops", F.coalesce("n", F.lit(0)).cast("long").alias("entries"), status.alias("status"))

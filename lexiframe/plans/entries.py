@@ -163,18 +163,11 @@ def sense_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("lost", F.col("sense_lines") - F.col("senses")))
 
 
-def _changed_pages(spark, tables_dir, v1, v2) -> DataFrame:
-    """Pages whose current simplewiktionary revision differs between v1 and v2."""
+def _paired_pages(spark, tables_dir, v1, v2) -> DataFrame:
+    """Each simplewiktionary page's current revision in v1 and v2, and whether they differ."""
     revs = revisions(spark, tables_dir).where(F.col("edition") == EDITION)
     pair = R.current_pages_pair(revs, v1, v2, ("rev_id", "rev_ts", "title", "text"))
-    return pair.where(~F.col("c1")["rev_id"].eqNullSafe(F.col("c2")["rev_id"]))
-
-
-def _side_entries(changed: DataFrame, side: str) -> DataFrame:
-    c = F.col(side)
-    pages = (changed.where(W.content_title(c["title"]))
-             .select("page_id", c["title"].alias("title"), c["text"].alias("text")))
-    return entries_of_pages(pages)
+    return pair.withColumn("changed", ~F.col("c1")["rev_id"].eqNullSafe(F.col("c2")["rev_id"]))
 
 
 def entries_version_diff(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS_VERSION,
@@ -187,7 +180,7 @@ def entries_version_diff(spark: SparkSession, tables_dir: str, v1: str = PREVIOU
     entries are paired by one aggregation on (page_id, heading) rather than
     a join of two separately computed sides.
     """
-    changed = _changed_pages(spark, tables_dir, v1, v2)
+    changed = _paired_pages(spark, tables_dir, v1, v2).where("changed")
     both = changed.select("page_id", F.inline(F.array(*[
         F.struct(F.lit(side).alias("side"), F.col(c)["title"].alias("title"),
                  F.col(c)["text"].alias("text"))
@@ -215,12 +208,11 @@ def wiki_entries_upsert(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS
 
     Pages whose current revision differs (or that are new) lose their old
     entries and get the entries of their new text; unchanged pages keep their
-    rows.  Only changed pages are cleaned.
+    rows.  Both versions come from one aggregation of the feed.
     """
-    stored = wiki_clean_snapshot(spark, tables_dir, v1)
-    changed = _changed_pages(spark, tables_dir, v1, v2)
-    kept = stored.join(changed.select("page_id"), "page_id", "left_anti")
-    return kept.unionByName(_side_entries(changed, "c2"))
+    page = F.when(F.col("changed"), F.col("c2")).otherwise(F.col("c1"))
+    pages = _paired_pages(spark, tables_dir, v1, v2).select("page_id", page.alias("p")).select("page_id", "p.title", "p.text")
+    return entries_of_pages(pages.where(W.content_title("title")))
 
 
 def definitions_union(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
--- Level-2 heading occurrences of current simplewiktionary content pages.
+-- Level-2 heading occurrences of current content pages.
 WITH snap AS (
   SELECT edition, page_id, rev_id, rev_ts, ns, title, text, text_bytes, sha1
   FROM page_revisions
   WHERE dump_version <= '20260601'
   QUALIFY row_number() OVER (PARTITION BY edition, page_id ORDER BY rev_ts DESC, rev_id DESC, dump_version ASC) = 1
 ),
-pages AS (SELECT page_id, title AS token, text FROM snap WHERE edition = 'simplewiktionary' AND title IS NOT NULL AND NOT (starts_with(title, 'Appendix:') OR starts_with(title, 'Category:') OR starts_with(title, 'Category talk:') OR starts_with(title, 'File:') OR starts_with(title, 'File talk:') OR starts_with(title, 'Help:') OR starts_with(title, 'MediaWiki:') OR starts_with(title, 'MediaWiki talk:') OR starts_with(title, 'Module:') OR starts_with(title, 'Module talk:') OR starts_with(title, 'Talk:') OR starts_with(title, 'Template:') OR starts_with(title, 'Template talk:') OR starts_with(title, 'User:') OR starts_with(title, 'User talk:') OR starts_with(title, 'Wiktionary:') OR starts_with(title, 'Wiktionary talk:'))),
-h AS (SELECT page_id, regexp_extract_all(text, '(?m)^={2}([^=]+)={2}', 1) AS hs FROM pages WHERE text IS NOT NULL)
-, hh AS (SELECT trim(unnest(hs), ' ') AS heading FROM h)
-SELECT heading, count(*) AS count FROM hh GROUP BY heading
+pages AS (SELECT edition, page_id, title AS token, text FROM snap WHERE title IS NOT NULL AND NOT (starts_with(title, 'Appendix:') OR starts_with(title, 'Category:') OR starts_with(title, 'Category talk:') OR starts_with(title, 'File:') OR starts_with(title, 'File talk:') OR starts_with(title, 'Help:') OR starts_with(title, 'MediaWiki:') OR starts_with(title, 'MediaWiki talk:') OR starts_with(title, 'Module:') OR starts_with(title, 'Module talk:') OR starts_with(title, 'Talk:') OR starts_with(title, 'Template:') OR starts_with(title, 'Template talk:') OR starts_with(title, 'User:') OR starts_with(title, 'User talk:') OR starts_with(title, 'Wiktionary:') OR starts_with(title, 'Wiktionary talk:'))),
+h AS (SELECT edition, page_id, regexp_extract_all(text, '(?m)^={2}([^=]+)={2}', 1) AS hs FROM pages WHERE text IS NOT NULL)
+, hh AS (SELECT edition, trim(unnest(hs), ' ') AS heading FROM h)
+SELECT edition, heading, count(*) AS count FROM hh GROUP BY edition, heading

@@ -8,6 +8,8 @@ aggregations, all with map-side partial aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,13 +78,10 @@ def heading_counts_version_delta(spark: SparkSession, tables_dir: str,
     both are counted in one more aggregation, without a join.
     """
     pair = R.current_pages_pair(revisions(spark, tables_dir), v1, v2, ("rev_id", "rev_ts", "title", "text"))
-    sides = []
-    for tag, c in (("v1", "c1"), ("v2", "c2")):
-        side = (pair.where(W.content_title(F.col(c)["title"]))
-                .select("edition", "page_id", F.lit(tag).alias("side"),
-                        F.col(c)["text"].alias("text")))
-        sides.append(wiki.page_headings(side, ["edition", "side"]))
-    both = sides[0].unionByName(sides[1])
+    texts = pair.select("edition", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(c)["title"].alias("title"), F.col(c)["text"].alias("text"))
+        for side, c in (("v1", "c1"), ("v2", "c2"))])))
+    both = wiki.page_headings(texts.where(W.content_title("title")), ["edition", "side"])
     counts = both.groupBy("edition", "level", "heading").agg(
         F.count(F.when(F.col("side") == "v1", 1)).alias("count_v1"),
         F.count(F.when(F.col("side") == "v2", 1)).alias("count_v2"))
@@ -142,18 +141,18 @@ def distinct_templates_approx(spark: SparkSession, tables_dir: str,
 
 def heading_heavy_hitters_approx(spark: SparkSession, tables_dir: str,
                                  version: str = LATEST_VERSION,
-                                 support: float = 0.01) -> DataFrame:
+                                 support: float = 0.01, tracked: int = 10000) -> DataFrame:
     """Level-2 headings that make up at least ``support`` of an edition's headings.
 
-    Counts are exact: the per-heading counts are combined map-side before the
-    shuffle, so memory per task is bounded by the distinct headings a task
-    sees, and the reported counts carry no error.
+    One frequent-items sketch per edition tracks up to ``tracked`` headings, so
+    memory doesn't grow with the number of distinct headings.  A count is off by
+    less than 4 / ``tracked`` of the edition's headings.
     """
     h = wiki_page_headings(spark, tables_dir, version).where(F.col("level") == 2)
-    counts = h.groupBy("edition", "heading").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = h.groupBy("edition").agg(F.count(F.lit(1)).alias("n"))
-    # One row per edition: bounded by the number of wikis, not the data.
-    return (counts.join(F.broadcast(totals), "edition")
+    most = math.ceil(2 / support)  # more headings than can reach the support
+    top = h.groupBy("edition").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(heading, {most}, {tracked})").alias("top"))
+    return (top.select("edition", "n", F.inline("top").alias("heading", "est_count"))
             .where(F.col("est_count") >= F.lit(support) * F.col("n"))
             .select("edition", "heading", "est_count"))
 
