@@ -10,12 +10,13 @@ every document.
    lists are keyed by two neighbouring hashes of a sketch, which unrelated texts
    rarely share.  A similar pair has at least ``_least_runs`` of these in common,
    so a class need not be listed under its most frequent ones (prefix filtering).
-3. Every list names its oldest class as pivot.  Members are compared with the
-   pivot first.  Members linked to a pivot are in one group already and are
-   never compared with each other, so a group of n copies costs n comparisons.
-4. The other members are compared with all members of their pivot's lists,
-   in blocks of bounded size.  Blocks first hold sketches only; what survives
-   their estimate is decided on full shingle sets.
+3. Every list names its oldest class as pivot.  Sketches of members are compared
+   with the pivot's first; only members unlike their pivot are compared with all
+   members of the list, in blocks of bounded size.
+4. What survives this estimate is decided on full shingle sets, again with the
+   pivot first.  Members that are in one group by then, through this pivot or
+   another, are not compared with each other: only those outside the list's
+   largest group are compared with the rest of the list.
 5. Links between classes are joined into connected components.
 
 Only these bounds can miss a pair: one at exactly the threshold falls below them
@@ -40,7 +41,8 @@ from lexiframe.llm.components import connected_components
 
 SKETCH = 32
 MISS = 1e-6
-BLOCK = 128  # members on either side of one block
+BLOCK = 128  # full sets on either side of one block
+SKETCH_BLOCK = 512  # sketches on either side; they are short, and larger blocks repeat fewer of them
 _COLUMNS = 1 << 15  # hashes compared at once inside a block
 
 
@@ -80,11 +82,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .join(classes.select("key", F.col("first.id").alias("id")), "key"))
     sets = work.save(source.withColumn("id", F.coalesce("doc_id", "text_hash")).join(wanted, "id").select("key", "text").mapInArrow(
         _full_sets(width), "key binary, n long, hashes array<long>").dropDuplicates(["key"]))
-    stars = work.save(_compare(pivots, hopeful.where("key <> g"), sets, percent, full=True))
-    linked = stars.select("g", F.when(F.col("a") == F.col("g"), F.col("b")).otherwise(F.col("a")).alias("key"))
-    rest = hopeful.where("key <> g").join(linked, ["g", "key"], "left_anti")
+    stars = _compare(pivots, hopeful, sets, percent, full=True).select("a", "b")
+    joined = work.save(connected_components(stars, work).select("node", "root"))
+
+    placed = work.save(hopeful.join(joined.withColumnRenamed("node", "key"), "key", "left")
+                       .select("g", "key", F.coalesce("root", "key").alias("root")))
+    home = (placed.groupBy("g", "root").agg(F.count("*").alias("n"))
+            .groupBy("g").agg(F.max(F.struct("n", "root"))["root"].alias("home")))
+    rest = placed.join(home, "g").where("root <> home").select("g", "key")
     others = _compare(rest, hopeful, sets, percent, full=True)
-    groups = connected_components(stars.unionByName(others).select("a", "b"), work)
+    groups = connected_components(joined.select(F.col("root").alias("a"), F.col("node").alias("b"))
+                                  .unionByName(others.select("a", "b")), work)
 
     labelled = classes.select("key", "first").join(
         groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -93,7 +101,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     result = work.save(rows.join(names, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(~head["unnamed"], head["id"]).alias("component_id"),
         (name == head).alias("kept"), "text_hash"))
-    work.drop(rows, classes, member, near, hopeful, sets, stars, names)
+    work.drop(rows, classes, member, near, hopeful, sets, joined, placed, names)
     return result
 
 
@@ -188,8 +196,10 @@ def _compare(left: DataFrame, right: DataFrame, payload: DataFrame, percent: int
     full sets, returns links ``(g, a, b)``: enough of them to connect all
     classes that are similar in a block, not every pair.
     """
+    block = BLOCK if full else SKETCH_BLOCK
+
     def sized(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("g").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+        return side.groupBy("g").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
 
     shape = sized(left, "nl").join(sized(right, "nr"), "g")
     spread = lambda n: F.pmod(F.xxhash64("key", F.lit(7)), F.col(n)).cast("int")
