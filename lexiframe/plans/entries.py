@@ -17,6 +17,7 @@ from lexiframe.operators import revisions as R
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import ENTRY_COLUMNS, clean_entries
 from lexiframe.plans.common import LATEST_VERSION, PREVIOUS_VERSION, content_snapshot, revisions
+from lexiframe.session import scratch_path
 from lexiframe.vocab import PART_OF_SPEECH_TAGS, SECTION_ALIASES, SECTION_GROUPS
 
 EDITION = "simplewiktionary"
@@ -170,6 +171,11 @@ def _paired_pages(spark, tables_dir, v1, v2) -> DataFrame:
     return pair.withColumn("changed", ~F.col("c1")["rev_id"].eqNullSafe(F.col("c2")["rev_id"]))
 
 
+def changed_pages(spark: SparkSession, tables_dir: str, v1: str, v2: str) -> DataFrame:
+    """Title and text in ``v2`` of the pages that are new or have another current revision than in ``v1``."""
+    return _paired_pages(spark, tables_dir, v1, v2).where("changed").select("page_id", "c2.title", "c2.text")
+
+
 def entries_version_diff(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS_VERSION,
                          v2: str = LATEST_VERSION) -> DataFrame:
     """Entries added, removed or changed between two dump versions.
@@ -204,15 +210,16 @@ def entries_version_diff(spark: SparkSession, tables_dir: str, v1: str = PREVIOU
 
 def wiki_entries_upsert(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS_VERSION,
                         v2: str = LATEST_VERSION) -> DataFrame:
-    """The entries table of ``v1`` after merging the pages that changed by ``v2``.
+    """The stored entries table of ``v1`` after merging the pages that changed by ``v2``.
 
     Pages whose current revision differs (or that are new) lose their old
     entries and get the entries of their new text; unchanged pages keep their
-    rows.  Both versions come from one aggregation of the feed.
+    rows.  The table is a new one in the shared checkpoint folder.
     """
-    page = F.when(F.col("changed"), F.col("c2")).otherwise(F.col("c1"))
-    pages = _paired_pages(spark, tables_dir, v1, v2).select("page_id", page.alias("p")).select("page_id", "p.title", "p.text")
-    return entries_of_pages(pages.where(W.content_title("title")))
+    from lexiframe.plans import jobs
+    table = scratch_path(spark, "wiki-entries")
+    jobs.wiki_entries_merge(spark, tables_dir, table, [v1, v2])
+    return jobs.read_wiki_entries(spark, table, wiki_clean_snapshot(spark, tables_dir, v2).schema)
 
 
 def definitions_union(spark: SparkSession, tables_dir: str) -> DataFrame:

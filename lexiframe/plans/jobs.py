@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import clean_entries
@@ -347,9 +348,8 @@ def wiki_entries_merge(spark: SparkSession, tables_dir: str, table: str, version
             rows = E.wiki_clean_snapshot(spark, tables_dir, v)
             pages = rows.select("page_id").distinct()
         else:
-            changed = E._changed_pages(spark, tables_dir, str(previous), v)
-            rows = E._side_entries(changed, "c2")
-            pages = changed.select("page_id")
+            pages = E.changed_pages(spark, tables_dir, str(previous), v)
+            rows = E.entries_of_pages(pages.where(W.content_title("title")))
         markers = pages.select("page_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                             for f in rows.schema.fields if f.name != "page_id"])
         store.commit(rows.unionByName(markers).withColumn("version", F.lit(v)), table, int(v))

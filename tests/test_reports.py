@@ -73,6 +73,11 @@ def test_size_quantiles_within_rank_error(spark, tables):
             assert lo <= q * n + 0.01 * n and hi >= q * n - 0.01 * n
 
 
+def test_wiki_entries_upsert_reads_a_stored_table(spark, tables):
+    files = QUERIES["wiki_entries_upsert"](spark, tables).inputFiles()
+    assert {f.rsplit("/", 2)[-2] for f in files} == {"v000020260301", "v000020260601"}
+
+
 def test_wiki_entries_upsert_equals_new_snapshot(spark, tables):
     merged = QUERIES["wiki_entries_upsert"](spark, tables)
     fresh = QUERIES["wiki_clean_snapshot"](spark, tables)
