@@ -57,10 +57,10 @@ def write_heading_report(counts: DataFrame, root: str, source: str, version: str
 
 
 def write_template_report(counts: DataFrame, root: str, source: str, version: str) -> bool:
-    """Write the template report, ordered by count descending then name."""
+    """Write the template report, ordered by count descending then name, as files in that order."""
     out = counts.select("name", "count", "example")
     return sinks.write_report_csv(out, stage_path(root, source, version, "analysis") + "/templates",
-                                  [F.desc("count"), F.col("name")])
+                                  [F.desc("count"), F.col("name")], single_file=False)
 
 
 def wiki_clean_entries(spark: SparkSession, root: str, source: str, version: str) -> DataFrame:

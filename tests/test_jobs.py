@@ -67,6 +67,19 @@ def test_template_report_order(spark, scratch):
     assert counts == sorted(counts, reverse=True) and len(got) > 0
 
 
+def test_long_template_report_is_several_files_in_order(spark, scratch):
+    counts = spark.range(200_000).select(F.concat(F.lit("name "), "id").alias("name"), (F.col("id") % 1000).alias("count"), F.lit("|x").alias("example"))
+    assert jobs.write_template_report(counts, scratch, "w", V)
+    folder = jobs.stage_path(scratch, "w", V, "analysis") + "/templates"
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    rows = []
+    for name in files:
+        with open(os.path.join(folder, name)) as f:
+            rows += [line.split(",") for line in f]
+    assert len(files) > 1 and len(rows) == 200_000
+    assert rows == sorted(rows, key=lambda r: (-int(r[1]), r[0]))
+
+
 def test_cedict_clean_job(spark, scratch):
     r = "20260105"
     rows = (spark.read.parquet(os.path.join(data_dir("sf0.01"), "cedict_lines.parquet"))
