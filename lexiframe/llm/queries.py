@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiframe.llm import (
-    byte_bpe, hamming_search, line_quality, mixing, near_duplicates, quality_classifier, secret_scan, token_counts, url_rules, warc)
-from lexiframe.llm.common import documents
+    byte_bpe, fill_in_middle, hamming_search, line_quality, mixing, near_duplicates, quality_classifier, ranked_search, secret_scan,
+    token_counts, token_files, url_rules, warc)
+from lexiframe.llm.common import Workspace, documents
 from lexiframe.session import scratch_path
 from lexiframe.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-
+TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 # (verdict, host, path); the longest rule that fits a URL decides.
 SITE_RULES = (
@@ -110,6 +112,29 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document for training on missing middles, and rebuild each text from the result."""
+    docs = fill_in_middle.fill_in_middle(documents(spark, tables_dir).select("doc_id", "text"))
+    text = fill_in_middle.restored(F.col("fim.output"), F.col("fim.form"))
+    return docs.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                       F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to files, read the files back, and return where each document is."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as f:
+        tokenizer = f.read()
+    files = token_files.write_token_files(documents(spark, tables_dir), scratch_path(spark, "token-ids"), tokenizer, END_OF_DOCUMENT)
+    return token_files.read_frames(token_files.list_frames(files)).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by the words they share."""
+    index = Workspace(spark, "index").save(ranked_search.index_documents(documents(spark, tables_dir)))
+    return ranked_search.search(index, read_table(spark, tables_dir, "benchmark"))
+
+
 def vocabulary_ranks(tokenizer_dir: str | None = None) -> bytes:
     """The rank file's content, from ``tokenizer_dir`` or the folder that TOKENIZER_DIR names."""
     folder = os.path.abspath(tokenizer_dir or os.environ["TOKENIZER_DIR"])
