@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -36,9 +37,11 @@ _CHECKSUMS = 1 << 7  # flag in the footer: entries have checksums
 _FILES = "part int, place int, path string, n_docs long, n_tokens long"
 _FRAMES = "path string, doc_id long, start long, n_tokens long, at long, packed long, checksum long"
 _READ = 8 << 20
-_CACHE = 1 << 19
+_CACHE = 1 << 19  # words
 # A blank between two visible characters starts a pre-token, whatever stands around it.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LATIN_END = "\u0250"  # below it, all Unicode versions agree on letters, digits and blanks
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_bytes: int = 128 << 20) -> DataFrame:
@@ -86,33 +89,81 @@ def read_frames(frames: DataFrame) -> DataFrame:
     return frames.mapInArrow(_read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def word_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+def word_encoder(tokenizer: str) -> Callable[[str], bytes]:
     """Encode texts with the tokenizers library, but every distinct word only once.
 
-    Texts are cut where a pre-token starts in any case, so the ids are those of
-    the whole text.  Special tokens in a text are ordinary text.
+    ``tokenizer`` is the JSON of a byte-level BPE tokenizer that splits texts by
+    its standard pattern.  Texts are cut where a pre-token starts in any case,
+    so the ids are those of the whole text.  Special tokens in a text are
+    ordinary text.
     """
     import tokenizers
 
-    model = tokenizers.Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    whole = tokenizers.Tokenizer.from_str(tokenizer)
+    whole.encode_special_tokens = True
+    known = _Words(whole)
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(text: str) -> bytes:
         if len(known) > _CACHE:
             known.clear()
-        cut = [_CUT.split(t) for t in texts]
-        new = list(set().union(*cut).difference(known))
-        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, model.encode_batch(new, add_special_tokens=False))}
-        known.update(fresh)
-        ids = [b"".join(map(known.__getitem__, words)) for words in cut]
-        for w in fresh:
-            if len(w) > 40:  # long runs without blanks hardly come again
-                del known[w]
-        return ids
+        first, *words = text.split(" ")
+        try:
+            return b"".join([known.encode(first), *map(known.__getitem__, words)])
+        except _Inseparable:
+            return b"".join(map(known.encode, _CUT.split(text)))
     return encode
 
 
+class _Inseparable(Exception):
+    """The blank before a word may not start a pre-token."""
+
+
+class _Words(dict):
+    """The ids of words with a blank before them; encodes each when it is first asked for."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and max(word) < _LATIN_END:
+            ids = self._pretoken(" " + word)
+        elif not word or word[0].isspace() or word[-1].isspace():
+            raise _Inseparable
+        else:
+            ids = self.encode(" " + word)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if text.replace("\n", "").isprintable() and max(text, default="") < _LATIN_END:
+            return b"".join([self[p[1:]] if p[0] == " " and p[1:].isalpha() else self._pretoken(p) for p in _PRETOKEN.findall(text)])
+        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _pretoken(self, piece: str) -> bytes:
+        """Ids from the model itself, which is several times faster than the whole tokenizer."""
+        return _pack([t.id for t in self._model.tokenize(_as_symbols(piece))])
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _as_symbols(piece: str) -> str:
+    """Printable text and line ends in the characters that stand for their bytes in the vocabulary."""
+    if piece.isascii():
+        return piece.replace(" ", _SYMBOLS[0x20]).replace("\n", _SYMBOLS[0x0A])
+    return piece.encode().decode("latin-1").translate(_SYMBOLS)
+
+
+def _symbols() -> dict[int, str]:
+    """Visible bytes stand for themselves, the others are numbered from 256 on."""
+    hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_SYMBOLS = _symbols()
+
+
 def _writer(folder: str, tokenizer: str, end_id: int, file_bytes: int):
     end = struct.pack("<I", end_id)
 
@@ -120,8 +171,7 @@ def _writer(folder: str, tokenizer: str, end_id: int, file_bytes: int):
         encode, pack = word_encoder(tokenizer), zstandard.ZstdCompressor()
         fs, root = pyarrow.fs.FileSystem.from_uri(folder)
         fs.create_dir(root, recursive=True)
-        documents = ((doc_id, ids + end) for b in small(batches)
-                     for doc_id, ids in zip(b["doc_id"].to_pylist(), encode(b["text"].to_pylist())))
+        documents = ((doc_id.as_py(), encode(text.as_py()) + end) for b in small(batches) for doc_id, text in zip(b["doc_id"], b["text"]))
         place, following = 0, next(documents, None)
         while following:
             name, names, table, written = f"{uuid.uuid4().hex}.zst", [], [], 0

@@ -30,9 +30,8 @@ def test_words_encode_like_whole_texts(tokenizer, monkeypatch):
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(3000)] + ["x" * 3000, " " * 3000]
     monkeypatch.setattr(token_files, "_CACHE", 500)
     encode, whole = token_files.word_encoder(tokenizer), whole_texts(tokenizer)
-    for start in range(0, len(texts), 100):
-        for text, ids in zip(texts[start:start + 100], encode(texts[start:start + 100])):
-            assert np.frombuffer(ids, "<u4").tolist() == whole(text), repr(text)
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole(text), repr(text)
 
 
 @pytest.mark.parametrize("file_bytes", [1, 2000, 1 << 27])
