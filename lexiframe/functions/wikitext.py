@@ -172,3 +172,56 @@ def content_title(title, prefixes=NAMESPACE_PREFIXES) -> Column:
 def utf8_length(text) -> Column:
     """Number of octets of the text encoded as UTF-8 (NULL for NULL)."""
     return F.octet_length(_col(text)).cast("bigint")
+
+
+HEADING_LINE = r"^(={1,6})([^=\n]+)\1"
+_NEXT_HEADING = r"(?dm)(?=^(={1,6})[^=\n]+\1)"
+SENSE_LINE = r"(?dm)^#++(?![:*])([^\n]*)"
+EXAMPLE_LINE = r"(?dm)^#++:([^\n]*)"
+_BLANKS = r"\x09-\x0D \xA0"
+
+
+def headed_sections(text) -> Column:
+    """Array of ``struct(section, level, heading, body)``, one per heading line of any level.
+
+    A heading line starts with one to six ``=``, a name without ``=`` and as
+    many ``=`` again.  ``section`` counts from 1, the name loses spaces, tabs
+    and carriage returns at its ends, and the body holds the lines up to the
+    next heading line.  Only a line feed ends a line.
+    """
+    parts = F.filter(F.split(_col(text), _NEXT_HEADING, -1), lambda p: p.rlike(HEADING_LINE))
+    return F.transform(parts, lambda p, i: F.struct(
+        (i + 1).cast("int").alias("section"),
+        F.length(F.regexp_extract(p, HEADING_LINE, 1)).alias("level"),
+        F.trim(F.regexp_extract(p, HEADING_LINE, 2), F.lit(" \t\r")).alias("heading"),
+        F.regexp_extract(p, r"(?s)^[^\n]*\n(.*)", 1).alias("body")))
+
+
+def before_headings(text) -> Column:
+    """The lines of ``text`` before its first heading line."""
+    t = _col(text)
+    return F.when(t.rlike(HEADING_LINE), F.lit("")).otherwise(F.split(t, _NEXT_HEADING, 2)[0])
+
+
+def _until_gone(text: Column, opening: str, pattern: str, replacement: str) -> Column:
+    """Replace ``pattern`` until no match is left; every match holds ``opening`` twice.
+
+    The first pass deals with text that isn't nested, so only what it leaves
+    counts for the number of passes.
+    """
+    once = F.regexp_replace(text, pattern, replacement)
+    passes = F.floor((F.length(once) - F.length(F.replace(once, F.lit(opening), F.lit("")))) / 2).cast("int")
+    return F.aggregate(F.array_repeat(F.lit(0), passes), once, lambda t, _: F.regexp_replace(t, pattern, replacement))
+
+
+def plain_text(text) -> Column:
+    """One line of wikitext as plain text.
+
+    Template calls go, from the inside out; links become their label, or their
+    target without one; quote marks for bold and italics go; white space
+    becomes single spaces, none at the ends.
+    """
+    t = _until_gone(_col(text), "{", r"\{\{[^{}]*\}\}", "")
+    t = _until_gone(t, "[", r"\[\[(?:[^\[\]]*\|)?([^\[\]|]*)\]\]", "$1")
+    t = F.regexp_replace(t, "'{2,}", "")
+    return F.trim(F.regexp_replace(t, f"[{_BLANKS}]+", " "), F.lit(" "))

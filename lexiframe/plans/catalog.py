@@ -76,6 +76,12 @@ QUERIES = {
     "wiki_entries_upsert": entries.wiki_entries_upsert,
     "definitions_union": entries.definitions_union,
     "cedict_wiki_links": entries.cedict_wiki_links,
+    "wiki_readable_entries_job": entries.wiki_readable_entries_job,
+    "graded_examples_job": entries.graded_examples_job,
+    "wiki_word_relations_job": dumps.wiki_word_relations_job,
+    "wiki_editions_clean_job": dumps.wiki_editions_clean_job,
+    "wiki_template_tree": wiki_reports.wiki_template_tree,
+    "headword_spelling_neighbours": dumps.headword_spelling_neighbours,
     "heading_counts_stream": streams.heading_counts_stream,
     "template_counts_stream": streams.template_counts_stream,
     "wiki_clean_stream": streams.wiki_clean_stream,

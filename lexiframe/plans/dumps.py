@@ -9,6 +9,9 @@ that they reach the Parquet scan.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,9 @@ from lexiframe.operators.joins import broadcast_if_small
 from lexiframe.operators.redirects import follow_redirects
 from lexiframe.operators.revisions import MANIFEST_MAX_ROWS
 from lexiframe.plans.common import LATEST_VERSION
-from lexiframe.session import materialize
+from lexiframe.operators.sections import SECTION_ENTRY, word_relations
+from lexiframe.operators.spelling import spelling_neighbours
+from lexiframe.session import materialize, scratch_path
 from lexiframe.sources import xml_dump as X
 from lexiframe.sources.tables import read_table
 
@@ -182,21 +187,30 @@ def dawiki_template_sections(spark: SparkSession, tables_dir: str,
     return template_sections(pages.withColumnRenamed("title", "token"), ["version", "page_id"])
 
 
-def simplewiktionary_redirect_targets(spark: SparkSession, tables_dir: str,
-                                      version: str = LATEST_VERSION) -> DataFrame:
-    """Every redirect page of a dump version with the page it leads to and that page's entries.
+def dictionary_titles(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """``title``, ``redirect_title`` and ``text`` of the page that counts for each title of a dump version.
 
-    ``status`` is 'entry' if the target gives entries, 'page' if it gives
-    none, 'missing' if no page has that title, and 'loop' if the way never ends.
-    Of pages that share a title the latest revision counts.
+    Reads both tables of simplewiktionary dump files.  Of pages that share a
+    title the latest revision counts.
     """
     lines = dump_lines(spark, tables_dir, DEFAULT_EDITION, version).unionByName(
         dump_lines(spark, tables_dir, DEFAULT_EDITION, version, "redirect_xml_lines"))
     pages = last_copies(readable(X.parse_page_elements(X.page_elements_from_lines(lines))))
-    titles = materialize(
+    return materialize(
         pages.where(F.col("title").isNotNull()).groupBy("title")
         .agg(F.max_by(F.struct("redirect_title", "text"), F.struct("rev_id", "page_id")).alias("p"))
         .select("title", "p.redirect_title", "p.text"))
+
+
+def simplewiktionary_redirect_targets(spark: SparkSession, tables_dir: str,
+                                      version: str = LATEST_VERSION) -> DataFrame:
+    """Every redirect page of a dump version with the page it leads to and that page's entries.
+
+    ``status`` is 'entry' if the target gives entries, 'page' if it gives
+    none, 'missing' if no page has that title, and 'loop' if the way never ends.
+    Of pages that share a title the latest revision counts.
+    """
+    titles = dictionary_titles(spark, tables_dir, version)
     ways = follow_redirects(titles.where(F.col("redirect_title").isNotNull()))
     reached = (titles.where(F.col("redirect_title").isNull())
                .join(ways.select(F.col("target").alias("title")).distinct(), "title", "left_semi"))
@@ -207,3 +221,49 @@ def simplewiktionary_redirect_targets(spark: SparkSession, tables_dir: str,
               .when(F.col("n") > 0, "entry").otherwise("page"))
     return found.join(entries, "target", "left").select(
         "title", "target", "hops", F.coalesce("n", F.lit(0)).cast("long").alias("entries"), status.alias("status"))
+
+
+def wiki_word_relations_job(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """The thesaurus: which word names which others as synonyms, antonyms and the like.
+
+    ``target`` is the entry that a named word leads to, through redirects if
+    need be, or NULL if there is none.
+    """
+    titles = dictionary_titles(spark, tables_dir, version)
+    pages = wiki.content_pages(titles.where(F.col("redirect_title").isNull())).select(F.col("title").alias("token"), "text")
+    named = materialize(word_relations(pages))
+    ways = follow_redirects(titles.where(F.col("redirect_title").isNotNull())).select(
+        F.col("title").alias("word"), F.col("target").alias("end"), F.lit(True).alias("redirects"))
+    # Each word is resolved once, however many pages name it.
+    ends = (named.select("word").distinct().join(ways, "word", "left")
+            .select("word", F.when(F.col("redirects"), F.col("end")).otherwise(F.col("word")).alias("target")))
+    reached = pages.join(ends.select(F.col("target").alias("token")).distinct(), "token", "left_semi")
+    entries = clean_entries(reached).select(F.col("token").alias("target")).distinct()
+    return named.join(ends.join(entries, "target"), "word", "left").select("token", "relation", "word", "target")
+
+
+FOREIGN_EDITIONS = ("enwiktionary", "eswiktionary", "zhwiktionary")
+
+
+def edition_elements(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION,
+                     editions=FOREIGN_EDITIONS) -> DataFrame:
+    """Every page element of one dump version of several editions, parsed, with ``problem``."""
+    own = reduce(or_, (F.col("file_name").startswith(f"{e}-{version}-") for e in editions))
+    return X.parse_page_elements(X.page_elements_from_lines(dump_lines(spark, tables_dir).where(own)))
+
+
+def wiki_editions_clean_job(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """Entries of the English, Spanish and Chinese dumps, one per language and section with senses.
+
+    Runs the job that writes them as JSON Lines, and reads its outputs.
+    """
+    from lexiframe.plans import jobs
+    root = scratch_path(spark, "editions")
+    jobs.editions_clean(spark, tables_dir, root, version)
+    paths = [jobs.stage_path(root, e, version, "clean") for e in FOREIGN_EDITIONS]
+    return spark.read.schema(SECTION_ENTRY).json(paths).select(*(c.split()[0] for c in SECTION_ENTRY.split(", ")))
+
+
+def headword_spelling_neighbours(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """All pairs of headwords that are at most two edits apart, to answer misspelt lookups."""
+    return spelling_neighbours(wiki.content_pages(dictionary_titles(spark, tables_dir, version)).select("title"))

@@ -16,6 +16,7 @@ from lexiframe.functions import wikitext as W
 from lexiframe.operators import revisions as R
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import ENTRY_COLUMNS, clean_entries
+from lexiframe.operators.reading import graded_examples
 from lexiframe.plans.common import LATEST_VERSION, PREVIOUS_VERSION, content_snapshot, revisions
 from lexiframe.session import scratch_path
 from lexiframe.vocab import PART_OF_SPEECH_TAGS, SECTION_ALIASES, SECTION_GROUPS
@@ -268,3 +269,25 @@ def dawiki_entries_snapshot(spark: SparkSession, tables_dir: str,
     pages = content_snapshot(spark, tables_dir, version, "dawiktionary", ("title", "text"))
     return template_sections(pages.select("page_id", F.col("title").alias("token"), "text"),
                              ["page_id"])
+
+
+READABLE = ("page_id bigint, heading string, token string, tag string, ipa string, "
+            "senses array<string>, examples array<string>")
+
+
+def wiki_readable_entries_job(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """Current entries with senses and examples as plain text, written as JSON Lines and read back."""
+    from lexiframe.plans import jobs
+    path = jobs.readable_entries(spark, tables_dir, scratch_path(spark, "readable"), version)
+    return spark.read.schema(READABLE).json(path)
+
+
+def graded_examples_job(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """Every readable example with the rank of its rarest word besides the headword.
+
+    Writes the word frequency list on the way.
+    """
+    from lexiframe.plans import jobs
+    root = scratch_path(spark, "graded")
+    readable = spark.read.schema(READABLE).json(jobs.readable_entries(spark, tables_dir, root, version))
+    return graded_examples(readable, spark.read.parquet(jobs.word_frequencies(readable, root, version)))

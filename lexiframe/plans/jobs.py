@@ -260,6 +260,44 @@ def dump_ingest(spark: SparkSession, tables_dir: str, out: str) -> dict:
     }
 
 
+def editions_clean(spark: SparkSession, tables_dir: str, root: str, version: str) -> list:
+    """Clean the editions whose sections are headed by language, all from one parse.
+
+    Entries go to ``clean/`` of each edition, page elements that cannot be read
+    to ``quarantine/``.  Returns the editions whose entries this run wrote.
+    """
+    from lexiframe.plans.dumps import FOREIGN_EDITIONS, edition_elements, last_copies, readable
+    from lexiframe.operators.sections import section_entries
+    todo = [e for (e,) in _pending(spark, [(e,) for e in FOREIGN_EDITIONS], lambda e: stage_path(root, e, version, "clean"))]
+    if not todo:
+        return []
+    parsed = materialize(edition_elements(spark, tables_dir, version, todo))
+    bad = parsed.where(F.col("problem").isNotNull()).select(
+        X.edition_of("file_name").alias("edition"), "file_name", "first_line", F.col("problem").alias("reason"))
+    entries = materialize(section_entries(wiki.content_pages(last_copies(readable(parsed)).where("ns = 0"))))
+    for e in todo:
+        sinks.write_once(bad.where(F.col("edition") == e).drop("edition"), stage_path(root, e, version, "quarantine"), "parquet")
+        write_entries(entries.where(F.col("edition") == e), root, e, version)
+    return todo
+
+
+def readable_entries(spark: SparkSession, tables_dir: str, root: str, version: str) -> str:
+    """Write the current entries as plain text, as JSON Lines under ``readable/``; returns the folder."""
+    from lexiframe.operators import reading
+    from lexiframe.plans.entries import wiki_clean_snapshot
+    path = stage_path(root, "simplewiktionary", version, "readable")
+    sinks.write_json_lines(reading.readable_entries(wiki_clean_snapshot(spark, tables_dir, version)), path)
+    return path
+
+
+def word_frequencies(readable: DataFrame, root: str, version: str) -> str:
+    """Write the word list of readable entries, with ranks, under ``analysis/words``; returns the folder."""
+    from lexiframe.operators import reading
+    path = stage_path(root, "simplewiktionary", version, "analysis") + "/words"
+    sinks.write_once(reading.word_ranks(readable), path, "parquet")
+    return path
+
+
 def cedict_clean_with_quarantine(spark: SparkSession, tables_dir: str, root: str,
                                  release: str) -> dict:
     """Clean one release and write its unmatched lines apart under ``quarantine/``."""

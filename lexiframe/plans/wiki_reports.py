@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lexiframe.functions import wikitext as W
 from lexiframe.operators import revisions as R
 from lexiframe.operators import wiki
+from lexiframe.operators.templates import template_tree
 from lexiframe.plans.common import (LATEST_VERSION, PREVIOUS_VERSION, content_snapshot,
                                     revisions, snapshot)
 
@@ -267,3 +268,9 @@ def heading_nesting_counts(spark: SparkSession, tables_dir: str,
                              "page_id").agg(F.count(F.lit(1)).alias("n"))
     return per_page.groupBy("edition", "parent_heading", "level", "heading").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("pages"))
+
+
+def wiki_template_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every template call of current content pages, with its arguments and the call around it."""
+    pages = content_snapshot(spark, tables_dir, fields=("title", "text"))
+    return template_tree(pages, ["edition", "page_id"])
