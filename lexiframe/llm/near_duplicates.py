@@ -10,6 +10,8 @@ every document.
    lists are keyed by two neighbouring hashes of a sketch, which unrelated texts
    rarely share.  A similar pair has at least ``_least_runs`` of these in common,
    so a class need not be listed under its most frequent ones (prefix filtering).
+   The longer the sketch, the more of these are left out, and with them the
+   passages that many otherwise different texts share.
 3. Every list names its oldest class as pivot.  Sketches of members are compared
    with the pivot's first; only members unlike their pivot are compared with all
    members of the list, in blocks of bounded size.
@@ -39,10 +41,10 @@ from pyspark.sql import functions as F
 from lexiframe.llm.common import Shingler, Workspace, small
 from lexiframe.llm.components import connected_components
 
-SKETCH = 32
+SKETCH = 64
 MISS = 1e-6
-BLOCK = 128  # full sets on either side of one block
-SKETCH_BLOCK = 512  # sketches on either side; they are short, and larger blocks repeat fewer of them
+BLOCK = 256  # full sets on either side of one block
+SKETCH_BLOCK = 1024  # sketches on either side; they are short, and larger blocks repeat fewer of them
 _COLUMNS = 1 << 15  # hashes compared at once inside a block
 
 
