@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiframe.llm.common import small, with_field
+from lexiframe.llm.common import free_name, small, with_field
 
 # How the vocabulary's texts are split into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,8 +71,9 @@ def encode_texts(docs: DataFrame, ranks: bytes, chunk: int = 1 << 15, overlap: i
     short = docs.where(length <= chunk)
     encoded = short.mapInArrow(_encoder(ranks), with_field(docs, "ids"))
 
-    long_docs = docs.where(length > chunk).withColumn("_key", F.sha2("text", 256))
-    texts = long_docs.groupBy("_key").agg(F.first("text").alias("text"))
+    own = free_name(docs, "key")
+    long_docs = docs.where(length > chunk).withColumn(own, F.sha2("text", 256))
+    texts = long_docs.groupBy(F.col(own).alias("_key")).agg(F.first("text").alias("text"))
     part = F.col("part")
     scans = (texts.select("_key", "text", F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / chunk))).alias("part"))
              .select("_key", "part", F.substring("text", (part * chunk + 1).cast("int"), F.lit(chunk + overlap)).alias("text"))
@@ -91,7 +92,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, chunk: int = 1 << 15, overlap: i
               .mapInArrow(_encoder(ranks), "_key string, k int, text string, ids binary"))
     joined = pieces.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("k", F.hex("ids").alias("h")))).alias("p")).select(
         "_key", F.unhex(F.array_join(F.transform("p", lambda x: x["h"]), "")).alias("ids"))
-    return encoded.unionByName(long_docs.join(joined, "_key").drop("_key"))
+    return encoded.unionByName(long_docs.join(joined.withColumnRenamed("_key", own), own).drop(own))
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -27,6 +27,14 @@ def with_field(df: DataFrame, name: str, kind: T.DataType = T.BinaryType()) -> T
     return T.StructType([*df.schema, T.StructField(name, kind)])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few hundred, so that a task holds few results at once."""
     for b in batches:

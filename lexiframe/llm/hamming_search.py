@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -51,6 +50,7 @@ class SegmentIndex:
 
     def __init__(self, codes: np.ndarray):
         self._codes = codes
+        self._flips: dict[tuple[int, int], np.ndarray] = {}
         parts = max(2, round(BITS / max(math.log2(len(codes)), 8)))  # about one code for each segment value
         edges = [BITS * i // parts for i in range(parts + 1)]
         self._segments = []
@@ -67,7 +67,7 @@ class SegmentIndex:
         widest = max(high - low for low, high, _, _ in self._segments)
         for radius in range(widest + 1):
             for i, (low, high, order, starts) in enumerate(self._segments):
-                values = _segment(query, low, high) ^ _flips(high - low, radius)
+                values = _segment(query, low, high) ^ self._flipped(high - low, radius)
                 first, size = starts[values], starts[values + 1] - starts[values]
                 # Places in ``order`` of all entries of the lists looked up, one list after the other.
                 places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -80,17 +80,18 @@ class SegmentIndex:
                     return self._codes[best], distance
         return self._codes[best], distance
 
+    def _flipped(self, width: int, radius: int) -> np.ndarray:
+        """All segment values with ``radius`` bits set."""
+        if (width, radius) not in self._flips:
+            self._flips[width, radius] = np.array(
+                [sum(1 << b for b in bits) for bits in combinations(range(width), radius)], dtype=np.int64)
+        return self._flips[width, radius]
+
 
 def _segment(codes, low: int, high: int):
     return ((codes >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)).astype(np.int64)
 
 
-@cache
-def _flips(width: int, radius: int) -> np.ndarray:
-    """All segment values with ``radius`` bits set."""
-    return np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], dtype=np.int64)
-
-
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each row of ``queries``.
 

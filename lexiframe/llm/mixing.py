@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiframe.llm.common import Workspace
+from lexiframe.llm.common import Workspace, free_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 _STEPS = 1000  # key buckets per unit of ln(key)
@@ -47,7 +47,7 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: float = 1.5,
-                most: float = 2.0, seed: int = 0) -> DataFrame:
+                most: float = 2.0, seed: int = 0, quality: Column | None = None) -> DataFrame:
     """Add to every row of ``docs`` how often a mix of its sources takes it.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  Sources in code-point
@@ -58,16 +58,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: fl
     ``copies``.  Every source ends within half a document of its target, mostly
     much closer, as the last place goes to the document that fits it best.
 
+    ``quality`` is the weight of a document within its source, above 0; without
+    it, texts made of letters count more than others.
+
     A rerun takes the same documents.  Rows that repeat both id and text have
     the same key and are taken or left together.  The plan holds one row per
-    source on the way; documents never leave the executors.
+    source on the way, in the driver and in every executor; documents are never
+    shuffled by source.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "mixing")
     text = docs["text"]
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs["doc_id"], text), 12) + F.lit(0.5)) / F.lit(float(1 << 52))
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    drawn = docs.withColumn("mix", F.struct(size.alias("size"), (-F.log(u) / quality_weight(text)).alias("key")))
+    drawn = docs.withColumn("mix", F.struct(size.alias("size"), (-F.log(u) / (quality_weight(text) if quality is None else quality)).alias("key")))
     rows = work.save(drawn.select("source", "mix.size", "mix.key"))
 
     sizes = sorted(((r["source"], r["size"]) for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()),
@@ -79,11 +83,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: fl
         T.StructType.fromDDL("source string, source_size long, target double, epochs int, rest double"))
 
     cuts = _cuts(rows, plan, work)
-    p = plan.join(cuts, plan["source"].eqNullSafe(cuts["source"]), "left").drop(cuts["source"]).select(F.struct("*").alias("_plan"))
-    chosen = F.coalesce((F.col("mix.key") <= F.col("_plan.last")) | (F.col("mix.key") == F.col("_plan.extra")), F.lit(False))
-    return drawn.join(p, drawn["source"].eqNullSafe(F.col("_plan.source")), "left").withColumn("mix", F.struct(
-        F.col("mix.size").alias("size"), F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").alias("target"),
-        (F.col("_plan.epochs") + chosen.cast("int")).alias("copies"))).drop("_plan")
+    own = free_name(drawn, "plan")
+    p = plan.join(cuts, plan["source"].eqNullSafe(cuts["source"]), "left").drop(cuts["source"]).select(F.struct("*").alias(own))
+    chosen = F.coalesce((F.col("mix.key") <= F.col(f"{own}.last")) | (F.col("mix.key") == F.col(f"{own}.extra")), F.lit(False))
+    return drawn.join(F.broadcast(p), drawn["source"].eqNullSafe(F.col(f"{own}.source")), "left").withColumn("mix", F.struct(
+        F.col("mix.size").alias("size"), F.col(f"{own}.source_size").alias("source_size"), F.col(f"{own}.target").alias("target"),
+        (F.col(f"{own}.epochs") + chosen.cast("int")).alias("copies"))).drop(own)
 
 
 def _cuts(rows: DataFrame, plan: DataFrame, work: Workspace) -> DataFrame:
@@ -92,14 +97,14 @@ def _cuts(rows: DataFrame, plan: DataFrame, work: Workspace) -> DataFrame:
     Key buckets are summed first, so only the documents of the bucket in which
     a source's budget ends are ever sorted.
     """
-    need = plan.select(F.col("source").alias("s"), "rest")
+    need = F.broadcast(plan.select(F.col("source").alias("s"), "rest"))
     keyed = rows.withColumn("bucket", F.floor(F.log("key") * _STEPS))
     upto = Window.partitionBy("source").orderBy("bucket")
     sums = (keyed.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
             .withColumn("before", F.sum("words").over(upto) - F.col("words")))
     ends = (sums.join(need, F.col("source").eqNullSafe(F.col("s")))
             .where("before <= rest").groupBy("s", "rest").agg(F.max(F.struct("bucket", "before")).alias("end")))
-    inside = (keyed.join(ends, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("end.bucket")))
+    inside = (keyed.join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("end.bucket")))
               .withColumn("upto", F.col("end.before") + F.sum("size").over(Window.partitionBy("source").orderBy("key"))))
     # Without a document of the last bucket, the sample ends with the bucket before it.
     last = work.save(inside.groupBy("s", "rest").agg(
@@ -107,7 +112,7 @@ def _cuts(rows: DataFrame, plan: DataFrame, work: Workspace) -> DataFrame:
                    F.max(F.exp(F.col("end.bucket") / _STEPS)) * (1 - 1e-12)).alias("last"),
         F.greatest(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))), F.max("end.before")).alias("words")))
     gap = F.col("rest") - F.col("words")
-    extra = (rows.join(last, F.col("source").eqNullSafe(F.col("s")) & (F.col("key") > F.col("last")))
+    extra = (rows.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("s")) & (F.col("key") > F.col("last")))
              .where(F.abs(F.col("size") - gap) < gap)
              .groupBy(F.col("s").alias("s2")).agg(F.min(F.struct(F.abs(F.col("size") - gap), F.col("key"))).alias("best")))
     return last.join(extra, F.col("s").eqNullSafe(F.col("s2")), "left").select(

@@ -28,7 +28,8 @@ SITE_RULES = (
 )
 GOOD = 0.3  # least score of a document that counts as good
 # Personal data that is masked before texts are published, and what takes its place.
-MASKS = {r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "<email>", r"\+?\d[\d ()-]{7,}\d": "<number>"}
+# The part before '@' has at most 64 characters, which also bounds the search in long runs.
+MASKS = {r"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+": "<email>", r"\+?\d[\d ()-]{7,}\d": "<number>"}
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

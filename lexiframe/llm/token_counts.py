@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,21 +38,27 @@ def segments(text: str) -> list[str]:
 class TokenTree:
     """Segments of one text with the sums of their characters and tokens.
 
-    ``encoded`` counts the characters that have been encoded so far.
+    ``encoded`` counts the characters that have been encoded so far.  With the
+    ``kept`` segments of an earlier tree of this text, nothing is encoded at first.
     """
 
-    def __init__(self, text: str, count: Callable[[str], int]):
+    def __init__(self, text: str, count: Callable[[str], int], kept: list[tuple[int, int]] | None = None):
         self._count, self.encoded = count, 0
-        self._build(segments(text))
+        if kept and sum(n for n, _ in kept) == len(text):
+            ends = list(accumulate(n for n, _ in kept))
+            self._build([text[end - n:end] for end, (n, _) in zip(ends, kept)], kept)
+        else:
+            self._build(segments(text))
 
     def _leaf(self, text: str) -> tuple[int, int]:
         self.encoded += len(text)
         return len(text), self._count(text) if text else 0
 
-    def _build(self, texts: list[str]) -> None:
+    def _build(self, texts: list[str], leaves: list[tuple[int, int]] | None = None) -> None:
         size = 1 << max(len(texts) - 1, 0).bit_length()
         self._texts = texts + [""] * (size - len(texts))
-        self._sums = [(0, 0)] * size + [self._leaf(t) for t in self._texts]
+        leaves = leaves or [self._leaf(t) for t in texts]
+        self._sums = [(0, 0)] * size + leaves + [(0, 0)] * (size - len(leaves))
         for i in range(size - 1, 0, -1):
             self._add_up(i)
 
@@ -67,6 +74,11 @@ class TokenTree:
     def text(self) -> str:
         return "".join(self._texts)
 
+    @property
+    def segments(self) -> list[tuple[int, int]]:
+        """Characters and tokens of each segment, to build the tree again."""
+        return [leaf for leaf in self._sums[len(self._texts):] if leaf[0]]
+
     def _find(self, at: int) -> tuple[int, int]:
         """The segment that holds character ``at`` (the last one with text at the end), and its start."""
         i, start, at = 1, 0, min(at, self._sums[1][0] - 1)
@@ -127,22 +139,33 @@ def count_edited(docs: DataFrame, ranks: bytes) -> DataFrame:
     ``n_tokens``, ``n_tokens_edited``, ``n_chars_encoded`` (characters encoded
     for the edits alone) and ``edited`` (the new text), replacing columns of
     these names.  NULL texts count as empty, NULL edits as none.
+
+    ``segments`` keeps the tree of the new text, as characters and tokens of each
+    segment.  Store it, and pass ``edited`` as ``text`` together with it the next
+    time: then only what the next edits touch is encoded.  Segments that don't
+    add up to the text are ignored.
     """
-    added = {"n_tokens": T.LongType(), "n_tokens_edited": T.LongType(), "n_chars_encoded": T.LongType(), "edited": T.StringType()}
+    added = {"n_tokens": T.LongType(), "n_tokens_edited": T.LongType(), "n_chars_encoded": T.LongType(), "edited": T.StringType(),
+             "segments": T.ArrayType(T.StructType.fromDDL("chars int, tokens int"))}
+    kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.struct([("chars", pa.int32()), ("tokens", pa.int32())]))]
+    has_trees = docs.schema["segments"].dataType == added["segments"] if "segments" in docs.columns else False
+    kept = [c for c in docs.columns if c not in added]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks)
         length = lambda text: len(bpe.encode_ordinary(text))
         for b in small(batches):
             rows = []
-            for text, edits in zip(b["text"], b["edits"]):
-                tree = TokenTree(text.as_py() or "", length)
+            trees = b["segments"].to_pylist() if has_trees else [None] * b.num_rows
+            for text, edits, segments in zip(b["text"], b["edits"], trees):
+                tree = TokenTree(text.as_py() or "", length, [(s["chars"], s["tokens"]) for s in segments or []])
                 before, encoded = tree.tokens, tree.encoded
                 for e in reversed(edits.as_py() or []):  # from the end, so that positions stay true
                     tree.replace(e["start"], e["end"], e["new"])
-                rows.append((before, tree.tokens, tree.encoded - encoded, tree.text))
-            columns = [pa.array([r[i] for r in rows], pa.string() if i == 3 else pa.int64()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays([*b.columns, *columns], [*b.schema.names, *added])
+                rows.append((before, tree.tokens, tree.encoded - encoded, tree.text,
+                             [{"chars": c, "tokens": t} for c, t in tree.segments]))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([*(b[c] for c in kept), *columns], [*kept, *added])
 
-    docs = docs.drop(*added)
-    return docs.mapInArrow(count, T.StructType([*docs.schema, *(T.StructField(n, t) for n, t in added.items())]))
+    schema = T.StructType([*docs.select(kept).schema, *(T.StructField(n, t) for n, t in added.items())])
+    return docs.mapInArrow(count, schema)

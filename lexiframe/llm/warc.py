@@ -8,6 +8,7 @@ records that start inside the range, the last one beyond its end if need be.
 
 from __future__ import annotations
 
+import math
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiframe.llm.common import Workspace
+from lexiframe.operators.joins import broadcast_if_small
 
 MAGIC = b"\x1f\x8b\x08"
+RANGES_PER_TASK = 4
+MAX_BROADCAST = 1_000_000  # contents that more than one page has
 _READ = 1 << 18
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -42,12 +46,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100) -> DataF
     work = Workspace(pages.sparkSession, "archives")
     body = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), "url", body.alias("body")).withColumn("digest", F.sha2("body", 256))
-    first = (rows.where(F.octet_length("body") >= min_bytes).groupBy("digest")
-             .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    typed = rows.join(first, "digest", "left").select(
+    first = work.save(rows.where(F.octet_length("body") >= min_bytes).groupBy("digest")
+                      .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    typed = rows.join(broadcast_if_small(first, MAX_BROADCAST), "digest", "left").select(
         "page_id", "url", "body", "digest",
         F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("refers_to"))
-    return work.save(typed.mapInArrow(_writer(folder), "path string, bytes long"))
+    archives = work.save(typed.mapInArrow(_writer(folder), "path string, bytes long"))
+    work.drop(first)
+    return archives
 
 
 def read_archives(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
@@ -59,7 +65,9 @@ def read_archives(archives: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     """
     ranges = archives.where("bytes > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(_reader(split_bytes), _RECORD)
+    # These rows are tiny, but each stands for megabytes: without a number they would end up in one task.
+    tasks = math.ceil(ranges.count() / RANGES_PER_TASK)
+    return ranges.repartition(max(1, tasks)).mapInArrow(_reader(split_bytes), _RECORD)
 
 
 def _record(page_id, url, body: bytes, digest: str, refers_to) -> bytes:
