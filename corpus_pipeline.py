@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiframe.llm import byte_bpe, mixing, near_duplicates, quality_classifier, queries, secret_scan
-from lexiframe.llm.common import Workspace, documents
+from lexiframe.llm.common import Workspace, documents, free_name
 from lexiframe.sources.tables import read_table
 
 
@@ -24,10 +24,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_hash"])
+    own_id, own_hash = free_name(docs, "id"), free_name(docs, "hash")
+    kept = groups.where("kept").select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash)).distinct()
+    same = docs["doc_id"].eqNullSafe(kept[own_id]) & (F.xxhash64(docs["text"]) == kept[own_hash])
     # Rows that repeat both id and text are one document.
-    return docs.join(kept, same).dropDuplicates(["_id", "_hash"]).select(docs.columns)
+    return docs.join(kept, same).dropDuplicates([own_id, own_hash]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source has its share of words."""
     mixed = mixing.mix_sources(docs).where("mix.copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(docs.columns)
+    return mixed.withColumn(free_name(mixed, "copy"), F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
