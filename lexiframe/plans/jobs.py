@@ -17,7 +17,7 @@ from lexiframe.functions import wikitext as W
 from lexiframe.operators import cedict as C
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import clean_entries
-from lexiframe.session import materialize
+from lexiframe.session import materialize, scratch_path
 from lexiframe.sources import sinks
 from lexiframe.sources import xml_dump as X
 
@@ -46,7 +46,10 @@ def write_heading_report(counts: DataFrame, root: str, source: str, version: str
     ``counts`` holds ``level, heading, count`` for all levels; it is
     checkpointed once so the four level files come from one scan.
     """
-    counts = materialize(counts)
+    return _write_heading_levels(materialize(counts), root, source, version)
+
+
+def _write_heading_levels(counts: DataFrame, root: str, source: str, version: str) -> list:
     base = stage_path(root, source, version, "analysis") + "/headings"
     written = []
     for level, name in LEVEL_NAMES.items():
@@ -73,27 +76,45 @@ def wiki_clean(spark: SparkSession, root: str, source: str, version: str) -> boo
     """Clean a Simple English dictionary dump into entries under ``clean/``.
 
     Page elements that are cut off or not well-formed are set aside under
-    ``quarantine/``, with their place and the reason.
+    ``quarantine/``, with their place and the reason.  Both come from one parse.
     """
-    elements = X.page_elements_from_files(spark, stage_path(root, source, version, "raw"))
-    bad = X.parse_page_elements(elements).where(F.col("problem").isNotNull()).select(
-        "file_name", "position", F.col("problem").alias("reason"))
+    if not _pending(spark, [("clean",), ("quarantine",)], lambda stage: stage_path(root, source, version, stage)):
+        return False
+    parsed = materialize(X.parse_page_elements(X.page_elements_from_files(spark, stage_path(root, source, version, "raw"))))
+    is_bad = F.col("problem").isNotNull()
+    bad = parsed.where(is_bad).select("file_name", "position", F.col("problem").alias("reason"))
     sinks.write_once(bad, stage_path(root, source, version, "quarantine"), "parquet")
-    return write_entries(wiki_clean_entries(spark, root, source, version), root, source, version)
+    pages = wiki.content_pages(parsed.where(~is_bad)).select(F.col("title").alias("token"), "text")
+    return write_entries(clean_entries(pages), root, source, version)
 
 
 def cedict_clean_entries(spark: SparkSession, root: str, source: str, version: str) -> DataFrame:
     """Entries of a dictionary release's raw text files (no shuffle).
 
-    Lines end at LF (a CR before it is removed).  Like any Spark text read,
-    a byte-order mark at the start of a file is dropped, so a header line
-    behind it counts as a comment.
+    Lines end at LF (a CR before it is removed).  A ``#`` behind a byte-order
+    mark makes no comment.  Spark drops the mark, and with it the line, so
+    these lines are added again: at most one for each file.
     """
-    raw = spark.read.option("lineSep", "\n").text(stage_path(root, source, version, "raw"))
+    folder = stage_path(root, source, version, "raw")
+    marked = spark.createDataFrame([(line,) for line in _marked_headers(spark, folder)], "value string")
+    raw = spark.read.option("lineSep", "\n").text(folder).unionByName(marked)
     lines = raw.select(C.strip_line_end("value").alias("line"))
     return C.clean_lines(lines)
 
 
+def _marked_headers(spark: SparkSession, folder: str) -> list:
+    """First lines that start with a byte-order mark and ``#``, of all files in ``folder``."""
+    fs, path = sinks._fs(spark, folder)
+    java = spark.sparkContext._jvm.java.io
+    found = []
+    for status in fs.listStatus(path):
+        if status.isFile() and status.getPath().getName()[0] not in "._":
+            reader = java.BufferedReader(java.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
+            found.append(reader.readLine())
+            reader.close()
+    return [line for line in found if line and line.startswith("\ufeff#")]
+
+
 def cedict_clean(spark: SparkSession, root: str, source: str, version: str) -> bool:
     """Clean a dictionary text release into entries under ``clean/``."""
     return write_entries(cedict_clean_entries(spark, root, source, version), root, source, version)
@@ -118,13 +139,21 @@ def wiki_template_report(spark: SparkSession, root: str, source: str, version: s
     return write_template_report(counts, root, source, version)
 
 
+def stored_by(df: DataFrame, keys: list) -> DataFrame:
+    """``df`` stored in one folder per value of ``keys``, so that a filter on them reads one folder."""
+    path = scratch_path(df.sparkSession, "versions")
+    df.write.partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def write_per_version(df: DataFrame, keys: list, writer) -> list:
     """Write ``df`` once per distinct value of ``keys`` with ``writer(part, *values)``.
 
-    ``df`` is checkpointed first so every output comes from one scan.  The
-    key values are few (one per dump version), so listing them is cheap.
+    ``df`` is stored by ``keys`` first, so every output comes from one scan and
+    reads its own rows only.  The key values are few (one per dump version), so
+    listing them is cheap.
     """
-    df = materialize(df)
+    df = stored_by(df, keys)
     values = [tuple(r) for r in df.select(*keys).distinct().orderBy(*keys).collect()]
     done = []
     for v in values:
@@ -177,11 +206,11 @@ def heading_report_backfill(spark: SparkSession, tables_dir: str, root: str) ->
         F.concat_ws("-", "edition", "version").isin([f"{e}-{v}" for e, v in pairs]))
     counts = wiki.heading_counts(wiki.page_headings(pages, ["edition", "version"]),
                                  ["edition", "version", "level"])
-    counts = materialize(counts)
+    counts = stored_by(counts, ["edition", "version", "level"])
     done = []
     for e, v in pairs:
         part = counts.where((F.col("edition") == e) & (F.col("version") == v))
-        write_heading_report(part.drop("edition", "version"), root, e, v)
+        _write_heading_levels(part.drop("edition", "version"), root, e, v)
         done.append((e, v))
     return done
 

@@ -92,14 +92,9 @@ def test_cedict_clean_job(spark, scratch):
     assert jobs.cedict_clean(spark, scratch, "cedict", r)
     want = cedict_clean_job(spark, data_dir("sf0.01"), r)
     got = spark.read.schema(want.schema).json(jobs.stage_path(scratch, "cedict", r, "clean"))
-    # Reading a file drops its leading byte-order mark, so the BOM-prefixed
-    # header line becomes a comment; the line table keeps it as an empty entry.
-    boms = sum(1 for x in rows if x.line.startswith("\ufeff#"))
-    assert boms == 1
-    empty = norm(("", "", "", "", [""]))
-    expected = sorted(map(norm, want.collect()))
-    expected.remove(empty)
-    assert sorted(map(norm, got.collect())) == expected
+    # A byte-order mark before the header's '#' makes the line no comment.
+    assert sum(1 for x in rows if x.line.startswith("\ufeff#")) == 1
+    assert sorted(map(norm, got.collect())) == sorted(map(norm, want.collect()))
 
 
 def test_backfill_skips_complete_versions(spark, scratch):
