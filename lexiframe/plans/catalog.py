@@ -82,6 +82,7 @@ QUERIES = {
     "wiki_editions_clean_job": dumps.wiki_editions_clean_job,
     "wiki_template_tree": wiki_reports.wiki_template_tree,
     "headword_spelling_neighbours": dumps.headword_spelling_neighbours,
+    "zhwiki_text_words": cedict.zhwiki_text_words,
     "heading_counts_stream": streams.heading_counts_stream,
     "template_counts_stream": streams.template_counts_stream,
     "wiki_clean_stream": streams.wiki_clean_stream,

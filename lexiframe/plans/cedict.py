@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiframe.operators import cedict as C
+from lexiframe.operators.segmentation import text_words
 from lexiframe.plans.common import LATEST_RELEASE, LATEST_VERSION, PREVIOUS_RELEASE
 from lexiframe.session import scratch_path
 from lexiframe.sources import sinks
@@ -205,3 +206,13 @@ def cedict_entries_upsert(spark: SparkSession, tables_dir: str,
         F.max_by("glosses", "release").alias("glosses"))
     return (runs.where(F.col("last_release") == release)
             .select(*k, C.split_glosses("glosses").alias("subdefinitions"), "first_release"))
+
+
+def zhwiki_text_words(spark: SparkSession, tables_dir: str, release: str = LATEST_RELEASE) -> DataFrame:
+    """Chinese wiki texts cut into words of both dictionary tables, with the readings of each word."""
+    common = C.release_lines(read_table(spark, tables_dir, "common_cedict_lines").where(
+        F.col("file_name").startswith(f"cedict_ts-{release}.")))
+    lines = C.parse_fields(C.drop_comments(release_lines(spark, tables_dir, release).unionByName(common))).where("matched")
+    words = (lines.select(F.explode(F.array("traditional", "simplified")).alias("word"), "pinyin")
+             .groupBy("word").agg(F.array_sort(F.collect_set("pinyin")).alias("readings")))
+    return text_words(read_table(spark, tables_dir, "zhwiki_texts").select("text_id", "text"), words)
