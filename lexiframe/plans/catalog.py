@@ -83,6 +83,7 @@ QUERIES = {
     "wiki_template_tree": wiki_reports.wiki_template_tree,
     "headword_spelling_neighbours": dumps.headword_spelling_neighbours,
     "zhwiki_text_words": cedict.zhwiki_text_words,
+    "page_link_rank": dumps.page_link_rank,
     "heading_counts_stream": streams.heading_counts_stream,
     "template_counts_stream": streams.template_counts_stream,
     "wiki_clean_stream": streams.wiki_clean_stream,

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import clean_entries
 from lexiframe.operators.joins import broadcast_if_small
+from lexiframe.operators.link_rank import link_ranks
 from lexiframe.operators.redirects import follow_redirects
 from lexiframe.operators.revisions import MANIFEST_MAX_ROWS
 from lexiframe.plans.common import LATEST_VERSION
-from lexiframe.operators.sections import SECTION_ENTRY, word_relations
+from lexiframe.operators.sections import SECTION_ENTRY, linked_words, word_relations
 from lexiframe.operators.spelling import spelling_neighbours
 from lexiframe.session import materialize, scratch_path
 from lexiframe.sources import xml_dump as X
@@ -223,6 +224,18 @@ def simplewiktionary_redirect_targets(spark: SparkSession, tables_dir: str,
         "title", "target", "hops", F.coalesce("n", F.lit(0)).cast("long").alias("entries"), status.alias("status"))
 
 
+def word_targets(named: DataFrame, titles: DataFrame) -> DataFrame:
+    """``word`` and the title it leads to, for each distinct word of ``named``.
+
+    Words that are redirects lead where these end, or to NULL if they never
+    end.  Each word is resolved once, however many pages name it.
+    """
+    ways = follow_redirects(titles.where(F.col("redirect_title").isNotNull())).select(
+        F.col("title").alias("word"), F.col("target").alias("end"), F.lit(True).alias("redirects"))
+    return (named.select("word").distinct().join(ways, "word", "left")
+            .select("word", F.when(F.col("redirects"), F.col("end")).otherwise(F.col("word")).alias("target")))
+
+
 def wiki_word_relations_job(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
     """The thesaurus: which word names which others as synonyms, antonyms and the like.
 
@@ -232,11 +245,7 @@ def wiki_word_relations_job(spark: SparkSession, tables_dir: str, version: str =
     titles = dictionary_titles(spark, tables_dir, version)
     pages = wiki.content_pages(titles.where(F.col("redirect_title").isNull())).select(F.col("title").alias("token"), "text")
     named = materialize(word_relations(pages))
-    ways = follow_redirects(titles.where(F.col("redirect_title").isNotNull())).select(
-        F.col("title").alias("word"), F.col("target").alias("end"), F.lit(True).alias("redirects"))
-    # Each word is resolved once, however many pages name it.
-    ends = (named.select("word").distinct().join(ways, "word", "left")
-            .select("word", F.when(F.col("redirects"), F.col("end")).otherwise(F.col("word")).alias("target")))
+    ends = word_targets(named, titles)
     reached = pages.join(ends.select(F.col("target").alias("token")).distinct(), "token", "left_semi")
     entries = clean_entries(reached).select(F.col("token").alias("target")).distinct()
     return named.join(ends.join(entries, "target"), "word", "left").select("token", "relation", "word", "target")
@@ -267,3 +276,13 @@ def wiki_editions_clean_job(spark: SparkSession, tables_dir: str, version: str =
 def headword_spelling_neighbours(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
     """All pairs of headwords that are at most two edits apart, to answer misspelt lookups."""
     return spelling_neighbours(wiki.content_pages(dictionary_titles(spark, tables_dir, version)).select("title"))
+
+
+def page_link_rank(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION) -> DataFrame:
+    """Headwords ranked by the links of other pages that lead to them, also through redirects."""
+    titles = dictionary_titles(spark, tables_dir, version)
+    pages = wiki.content_pages(titles.where(F.col("redirect_title").isNull())).select(F.col("title").alias("token"), "text")
+    named = materialize(pages.select(F.col("token").alias("source"), F.explode(linked_words("text")).alias("word")).distinct())
+    links = (named.join(word_targets(named, titles), "word").where("source <> target").select("source", "target").distinct()
+             .join(pages.select(F.col("token").alias("target")), "target", "left_semi"))
+    return link_ranks(pages.select("token"), materialize(links))

@@ -95,6 +95,30 @@ def test_word_relations(spark, titles):
     assert len(got) == len(set(got)) and set(got) == want and any(r[3] for r in want)
 
 
+def test_page_link_rank(spark, titles):
+    tables_dir, pages = titles
+    tokens = {t for t, p in pages.items() if p["redirect"] is None and is_content(t)}
+    links = {t: set() for t in tokens}
+    for t in tokens:
+        for inside in re.findall(r"\[\[([^\[\]\n]*)\]\]", pages[t]["text"]):
+            word = re.split(r"[|#]", inside)[0].strip(" ")
+            end = leads_to(word, pages) if word and is_content(word) else None
+            if end in tokens and end != t:
+                links[t].add(end)
+    rank = dict.fromkeys(tokens, 1 / len(tokens))
+    for _ in range(200):
+        idle = sum(rank[t] for t in tokens if not links[t])
+        new = dict.fromkeys(tokens, (0.15 + 0.85 * idle) / len(tokens))
+        for s, ends in links.items():
+            for t in ends:
+                new[t] += 0.85 * rank[s] / len(ends)
+        rank = new
+    got = {r.token: r for r in dumps.page_link_rank(spark, tables_dir).collect()}
+    assert got.keys() == tokens and any(links.values())
+    assert all(got[t]["rank"] == pytest.approx(rank[t], rel=1e-3) for t in tokens)
+    assert {t: r.links_in for t, r in got.items()} == {t: sum(t in ends for ends in links.values()) for t in tokens}
+
+
 def test_headword_spelling_neighbours(spark, titles):
     tables_dir, pages = titles
     words = sorted(t for t in pages if is_content(t))
