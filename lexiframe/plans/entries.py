@@ -17,7 +17,8 @@ from lexiframe.operators import revisions as R
 from lexiframe.operators import wiki
 from lexiframe.operators.entries import ENTRY_COLUMNS, clean_entries
 from lexiframe.operators.reading import graded_examples
-from lexiframe.plans.common import LATEST_VERSION, PREVIOUS_VERSION, content_snapshot, revisions
+from lexiframe.operators.sense_search import best_senses
+from lexiframe.plans.common import LATEST_RELEASE, LATEST_VERSION, PREVIOUS_VERSION, content_snapshot, revisions
 from lexiframe.session import scratch_path
 from lexiframe.vocab import PART_OF_SPEECH_TAGS, SECTION_ALIASES, SECTION_GROUPS
 
@@ -291,3 +292,14 @@ def graded_examples_job(spark: SparkSession, tables_dir: str, version: str = LAT
     root = scratch_path(spark, "graded")
     readable = spark.read.schema(READABLE).json(jobs.readable_entries(spark, tables_dir, root, version))
     return graded_examples(readable, spark.read.parquet(jobs.word_frequencies(readable, root, version)))
+
+
+def sense_ranked_search(spark: SparkSession, tables_dir: str, version: str = LATEST_VERSION,
+                        release: str = LATEST_RELEASE) -> DataFrame:
+    """For every meaning in the Chinese dictionary, the ten senses of the English entries that fit it best."""
+    from lexiframe.plans.cedict import cedict_learner_entries_job
+    meanings = cedict_learner_entries_job(spark, tables_dir, release).select(F.explode("meanings").alias("query"))
+    readable = wiki_readable_entries_job(spark, tables_dir, version)
+    senses = readable.select("page_id", "heading", F.posexplode("senses").alias("pos", "sense")).select(
+        "page_id", "heading", (F.col("pos") + 1).cast("int").alias("ordinal"), "sense")
+    return best_senses(meanings, senses)
