@@ -32,6 +32,12 @@ def matched_entries(spark: SparkSession, tables_dir: str, release: str | None =
     return parsed.where(F.col("matched"))
 
 
+def newest_release(spark: SparkSession, tables_dir: str) -> str | None:
+    """The newest release that the manifest marks done and that has lines."""
+    done = read_table(spark, tables_dir, "dump_manifest").where("source = 'cedict' and status = 'done'").select(F.col("version").alias("release"))
+    return release_lines(spark, tables_dir).join(done, "release", "left_semi").agg(F.max("release")).first()[0]
+
+
 def cedict_clean_job(spark: SparkSession, tables_dir: str, release: str = LATEST_RELEASE) -> DataFrame:
     """Cleaned entries of one release: one per non-comment line."""
     return C.clean_lines(release_lines(spark, tables_dir, release))

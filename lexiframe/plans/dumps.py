@@ -172,6 +172,26 @@ def newest_usable_version(spark: SparkSession, tables_dir: str, edition: str) ->
     return per_version.where("ok").agg(F.max("version").alias("version"))
 
 
+def newest_usable_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``edition`` and its newest ``version`` whose dump files are all usable, for editions that have one."""
+    return (dump_file_inventory(spark, tables_dir).groupBy("edition", "version").agg(F.bool_and("usable").alias("ok"))
+            .where("ok").groupBy("edition").agg(F.max("version").alias("version")))
+
+
+def chosen_pages(spark: SparkSession, tables_dir: str, versions: dict) -> DataFrame:
+    """Readable pages with a content title of one dump version for each edition in ``versions``."""
+    chosen = reduce(or_, (F.col("file_name").startswith(f"{e}-{v}-") for e, v in versions.items()))
+    elements = X.page_elements_from_lines(dump_lines(spark, tables_dir).where(chosen))
+    return wiki.content_pages(readable(X.parse_page_elements(elements)))
+
+
+def dictionary_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was published: entries and reports of every source's newest complete version, with their row counts."""
+    from lexiframe.plans import jobs
+    rows = jobs.dictionary_publish(spark, tables_dir, scratch_path(spark, "published"))
+    return spark.createDataFrame(rows, "source string, version string, output string, records long")
+
+
 def dawiki_template_sections(spark: SparkSession, tables_dir: str,
                              version: str | None = None) -> DataFrame:
     """Entries of Danish dump pages, whose sections are marked by templates.

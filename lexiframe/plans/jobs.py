@@ -20,6 +20,7 @@ from lexiframe.operators.entries import clean_entries
 from lexiframe.session import materialize, scratch_path
 from lexiframe.sources import sinks
 from lexiframe.sources import xml_dump as X
+from lexiframe.sources.published import publish
 
 LEVEL_NAMES = {1: "level_one", 2: "level_two", 3: "level_three", 4: "level_four"}
 
@@ -469,3 +470,33 @@ def dump_ingest_files(spark: SparkSession, path: str, out: str) -> dict:
                                   partition_by=["edition", "version"]),
         "quarantine": sinks.write_once(bad, f"{base}/quarantine", "parquet"),
     }
+
+
+def dictionary_publish(spark: SparkSession, tables_dir: str, root: str) -> list:
+    """Publish entries and reports of every source's newest complete version.
+
+    The outputs of a version appear together under ``{root}/{source}/{version}/``
+    (:mod:`lexiframe.sources.published`); versions published before are left as
+    they are.  All dumps are parsed once.  Returns (source, version, output, records).
+    """
+    from lexiframe.plans.cedict import cedict_clean_job, newest_release
+    from lexiframe.plans.dumps import chosen_pages, newest_usable_versions
+    from lexiframe.sources.published import published
+    versions = {r["edition"]: r["version"] for r in newest_usable_versions(spark, tables_dir).collect()}
+    todo = {e: v for e, v in versions.items() if published(spark, f"{root.rstrip('/')}/{e}/{v}") is None}
+    if todo:
+        pages = materialize(chosen_pages(spark, tables_dir, todo))
+        headings = materialize(wiki.heading_counts(wiki.page_headings(pages, ["edition"]), ["edition", "level"]))
+        templates = materialize(wiki.template_counts(wiki.template_instances(pages, ["edition"]), ["edition"]))
+    for e, v in todo.items():
+        own = F.col("edition") == e
+        outputs = {"headings": headings.where(own).drop("edition"), "templates": templates.where(own).drop("edition")}
+        if e == "simplewiktionary":
+            outputs["clean"] = clean_entries(pages.where(own).select(F.col("title").alias("token"), "text"))
+        publish(spark, f"{root.rstrip('/')}/{e}/{v}", outputs)
+    release = newest_release(spark, tables_dir)
+    if release is not None:
+        publish(spark, f"{root.rstrip('/')}/cedict/{release}", {"clean": cedict_clean_job(spark, tables_dir, release)})
+        versions["cedict"] = release
+    return [(source, version, name, output["records"]) for source, version in sorted(versions.items())
+            for name, output in sorted(published(spark, f"{root.rstrip('/')}/{source}/{version}").items())]
