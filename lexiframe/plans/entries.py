@@ -224,6 +224,19 @@ def wiki_entries_upsert(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS
     return jobs.read_wiki_entries(spark, table, wiki_clean_snapshot(spark, tables_dir, v2).schema)
 
 
+def wiki_entries_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of the cleaned entries since the first dump, with the versions that hold it.
+
+    Builds the stored history version by version, as a new dump would extend it.
+    """
+    from lexiframe.plans import jobs
+    table = scratch_path(spark, "wiki-history")
+    versions = revisions(spark, tables_dir).where(F.col("edition") == EDITION).select("dump_version").distinct()
+    for version in sorted(r[0] for r in versions.collect()):
+        jobs.wiki_history_add(spark, tables_dir, table, version)
+    return jobs.read_wiki_history(spark, table, wiki_clean_snapshot(spark, tables_dir).schema)
+
+
 def definitions_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One lookup table of definitions from the wiki entries and the dictionary release."""
     from lexiframe.plans.cedict import matched_entries

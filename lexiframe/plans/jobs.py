@@ -437,6 +437,44 @@ def read_wiki_entries(spark: SparkSession, table: str, schema) -> DataFrame:
             .where(F.col("heading").isNotNull()).select(*schema.fieldNames()))
 
 
+def wiki_history_add(spark: SparkSession, tables_dir: str, table: str, version: str) -> bool:
+    """Add ``version``, which must be the newest, to the stored history of the cleaned entries.
+
+    Only pages whose current revision changed since the version before are
+    cleaned, and only entries that differ are stored.  The version appears whole
+    or not at all.  Returns False if the history already has it.
+    """
+    from lexiframe.operators.history import row_changes
+    from lexiframe.plans import entries as E
+    from lexiframe.streaming import store
+    done = store.complete_versions(spark, table)
+    if int(version) in done:
+        return False
+    if done and int(version) < done[-1]:
+        raise ValueError(f"the history already reaches {done[-1]}; {version} can't be added before it")
+    before = str(done[-1]) if done else None
+    if before is None:
+        new = E.wiki_clean_snapshot(spark, tables_dir, version)
+        old = new.limit(0)
+    else:
+        pages = E.changed_pages(spark, tables_dir, before, version)
+        new = E.entries_of_pages(pages.where(W.content_title("title")))
+        current = read_wiki_history(spark, table, new.schema).where(F.col("last_version") == before)
+        old = current.drop("first_version", "last_version").join(pages.select("page_id"), "page_id", "left_semi")
+    changes = row_changes(old, new, ["page_id", "heading"])
+    return store.commit(changes.select("*", F.lit(version).alias("version"), F.lit(before).cast("string").alias("before")), table, int(version))
+
+
+def read_wiki_history(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The stored history: one row per entry and stretch of versions; ``schema`` is that of the entries."""
+    from lexiframe.operators.history import stretches
+    from lexiframe.streaming import store
+    from pyspark.sql.types import StructType
+    full = StructType(list(schema.fields)).add("gone", "boolean").add("version", "string").add("before", "string")
+    done = store.complete_versions(spark, table)
+    return stretches(store.read_all(spark, table, full), ["page_id", "heading"], str(done[-1]) if done else "")
+
+
 def wiki_clean_snapshot_job(spark: SparkSession, tables_dir: str, root: str,
                             version: str) -> bool:
     """Write the keyed entries of the current simplewiktionary pages of ``version``
