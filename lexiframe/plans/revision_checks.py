@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexiframe.operators import revisions as R
 from lexiframe.operators.joins import broadcast_if_small
+from lexiframe.operators.reverts import undone_revisions
 from lexiframe.plans.common import revisions
 from lexiframe.sources.tables import read_table
 
@@ -20,6 +21,18 @@ def revision_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dedup_revisions(revisions(spark, tables_dir))
 
 
+def reverted_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revisions that a later edit undid by bringing back an earlier text of the page.
+
+    Texts are compared by their SHA-256, so they are read once and never shuffled.
+    """
+    text = F.when(F.col("text") != "", F.sha2(F.col("text"), 256))
+    delivered = revisions(spark, tables_dir).select(
+        "edition", "rev_id", F.struct("dump_version", "page_id", "rev_ts", text.alias("text_hash")).alias("r"))
+    first = delivered.groupBy("edition", "rev_id").agg(F.min("r").alias("r"))
+    return undone_revisions(first.select("edition", "rev_id", "r.page_id", "r.rev_ts", "r.text_hash"))
+
+
 def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions delivered later than the first dump published after they were made."""
     return R.late_revisions(revisions(spark, tables_dir), _manifest(spark, tables_dir))
