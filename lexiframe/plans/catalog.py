@@ -84,6 +84,10 @@ QUERIES = {
     "headword_spelling_neighbours": dumps.headword_spelling_neighbours,
     "zhwiki_text_words": cedict.zhwiki_text_words,
     "page_link_rank": dumps.page_link_rank,
+    "sense_ranked_search": entries.sense_ranked_search,
+    "dictionary_publish_job": dumps.dictionary_publish_job,
+    "wiki_entries_history": entries.wiki_entries_history,
+    "reverted_revisions": revision_checks.reverted_revisions,
     "heading_counts_stream": streams.heading_counts_stream,
     "template_counts_stream": streams.template_counts_stream,
     "wiki_clean_stream": streams.wiki_clean_stream,

@@ -13,7 +13,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
                 "PythonUDF", "FlatMapCoGroupsInPandas")
 STREAMS = {n for n in QUERIES if n.endswith("_stream")}
 WRITERS = {"entries_json_sink", "report_csv_sink"}
-PARSERS = {"wiki_template_tree", "zhwiki_text_words"}  # a stack and a shortest path, which functions of Spark lack
+# These need stacks or a shortest path, which functions of Spark lack.
+PARSERS = {"wiki_template_tree", "zhwiki_text_words", "reverted_revisions"}
 
 
 def plan(df):
