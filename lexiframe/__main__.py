@@ -3,6 +3,7 @@
     python -m lexiframe job wiki_clean --root R --source simplewiktionary --version V
     python -m lexiframe backfill wiki_clean --tables DIR --root R
     python -m lexiframe stream heading_counts --folder ARRIVING --out OUT
+    python -m lexiframe publish --tables DIR --root R
     python -m lexiframe query heading_counts_by_edition --tables DIR --out PATH
 """
 
@@ -57,6 +58,9 @@ def main(argv=None):
     s.add_argument("--folder", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--files-per-batch", type=int, default=1)
+    u = sub.add_parser("publish")
+    u.add_argument("--tables", required=True)
+    u.add_argument("--root", required=True)
     q = sub.add_parser("query")
     q.add_argument("name", choices=sorted(QUERIES))
     q.add_argument("--tables", required=True)
@@ -71,6 +75,8 @@ def main(argv=None):
     elif a.cmd == "stream":
         result = STREAMS[a.name](spark, a.folder, out=a.out, files_per_batch=a.files_per_batch)
         print(result.count())
+    elif a.cmd == "publish":
+        print(jobs.dictionary_publish(spark, a.tables, a.root))
     else:
         print(sinks.write_once(QUERIES[a.name](spark, a.tables), a.out, a.format))
 
