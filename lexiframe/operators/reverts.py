@@ -11,6 +11,7 @@ rows; of the third, only the first span counts.
 from __future__ import annotations
 
 import sys
+from itertools import groupby
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -57,17 +58,17 @@ def first_spans(links: list, later: list) -> list:
 def _block(rows: pd.DataFrame) -> pd.DataFrame:
     """The undone revisions of one block; each row has its links to the same text before and after it."""
     out = []
-    for (edition, page), own in rows.groupby(["edition", "page_id"], sort=False):
-        own = own.sort_values(["at", "rev_id"])
-        ids, block = own["rev_id"].tolist(), own["block"].iloc[0]
+    in_order = rows.sort_values(["edition", "page_id", "at", "rev_id"]).itertuples(index=False)
+    for (edition, page), own in groupby(in_order, key=lambda r: (r.edition, r.page_id)):
+        own = list(own)
+        ids, block, whole = [r.rev_id for r in own], own[0].block, own[0].whole
         place = {rev: k for k, rev in enumerate(ids)}
         links, later = [None] * len(ids), []
-        for k, (rev, earlier, next_) in enumerate(zip(ids, own["earlier"], own["next"])):
+        for k, (rev, earlier, next_) in enumerate((r.rev_id, r.earlier, r.next) for r in own):
             if earlier is not None:
                 links[k] = (place[earlier["rev_id"]] if earlier["block"] == block else -1, (rev, earlier["rev_id"]))
             if next_ is not None and next_["block"] != block:
                 later.append((next_["at"], next_["rev_id"], k, rev))
-        whole = own["whole"].iloc[0]
         if whole is not None:
             later.append((whole["at"], whole["rev_id"], -1, whole["restored"]))
         later = [(start, (rev, restored)) for _, rev, start, restored in sorted(later)]
