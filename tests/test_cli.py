@@ -23,3 +23,8 @@ def test_backfill_and_stream_commands(spark, scratch, capsys, tmp_path):
     shutil.copy(os.path.join(data_dir("sf0.001"), "cedict_lines.parquet"), folder)
     main(["stream", "cedict_clean", "--folder", str(folder), "--out", os.path.join(scratch, "s")])
     assert int(capsys.readouterr().out.strip()) > 0
+
+
+def test_publish_command(spark, scratch, capsys):
+    main(["publish", "--tables", data_dir("sf0.001"), "--root", scratch])
+    assert "('cedict', '20260502', 'clean'" in capsys.readouterr().out
