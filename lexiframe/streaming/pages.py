@@ -1,31 +1,26 @@
 """Current revision per page over a revision stream, as Spark streaming state.
 
-Rows are keyed by page and handed to a pandas function per micro-batch
-(``applyInPandasWithState``).  The state of a page is its current revision's
-order key and, for counting jobs, the items (headings or template names) that
-revision contributes.  A row replaces the current revision only when its
+A streaming aggregation keeps each page's current revision with the columns
+that a job needs.  A row replaces the current revision only when its
 ``(rev_ts, rev_id)`` is greater, or when it is an earlier dump's delivery of
 the same revision; so repeated and late older rows change nothing, and the
 result does not depend on how rows are cut into batches or in which order
 the batches come.
 
-Everything that parses text runs in Spark before the state step; only order
-keys and item lists cross into Python.  Each Arrow batch is first reduced to
-one row per page before the shuffle (a map-side combine), and a page's rows
-are consumed batch by batch from the Arrow iterator, never gathered.
+Each Arrow batch is first reduced to one row per page, so a page with a long
+edit history sends few rows to the shuffle.  From there on no page costs a call
+into Python.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-ORDER_STATE = "ts string, rev_id long, first string"
-ITEMS_STATE = "ts string, rev_id long, first string, items string"
+
+def arrival() -> "F.Column":
+    """When the micro-batch of a row began: the same for all its rows, later for every later batch."""
+    return F.unix_micros(F.current_timestamp())
 
 
 def order_columns(df: DataFrame) -> DataFrame:
@@ -40,41 +35,6 @@ def order_columns(df: DataFrame) -> DataFrame:
               .withColumn("first", F.translate("dump_version", "0123456789", "9876543210")))
 
 
-def _best(pdfs, cols):
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["ts", "rev_id", "first"], ascending=False, kind="stable").iloc[0]
-        cand = top[cols]
-        if best is None or (cand["ts"], cand["rev_id"], cand["first"]) > (
-                best["ts"], best["rev_id"], best["first"]):
-            best = cand
-    return best
-
-
-def _replaces(best, state) -> bool:
-    if best is None:
-        return False
-    if not state.exists:
-        return True
-    ts, rev_id, first = state.get[0], state.get[1], state.get[2]
-    return (best["ts"], int(best["rev_id"]), best["first"]) > (ts, rev_id, first)
-
-
-def item_deltas(key, pdfs, state):
-    """Emit -1 for each item of the replaced revision and +1 for each of the new one."""
-    best = _best(pdfs, ["ts", "rev_id", "first", "items"])
-    if not _replaces(best, state):
-        return
-    old = json.loads(state.get[3]) if state.exists else []
-    new = [str(x) for x in best["items"]] if best["items"] is not None else []
-    state.update((best["ts"], int(best["rev_id"]), best["first"], json.dumps(new)))
-    rows = [(key[0], it, -1) for it in old] + [(key[0], it, 1) for it in new]
-    if rows:
-        yield pd.DataFrame(rows, columns=["edition", "item", "delta"])
-
-
 def best_per_page(batches):
     """Keep, in each Arrow batch, only the best row of every page.
 
@@ -90,35 +50,15 @@ def best_per_page(batches):
         yield pdf.drop_duplicates(["edition", "page_id"], keep="first")
 
 
-def track_items(rows: DataFrame) -> DataFrame:
-    """Item count deltas from rows with ``edition, page_id, ts, rev_id, first, items``."""
-    small = rows.select("edition", "page_id", "ts", "rev_id", "first", "items")
-    return (small.mapInPandas(best_per_page, small.schema)
-            .groupBy("edition", "page_id")
-            .applyInPandasWithState(item_deltas, "edition string, item string, delta long",
-                                    ITEMS_STATE, "append", GroupStateTimeout.NoTimeout))
-
-
-def current_changes(key, pdfs, state):
-    """Emit a page's new current revision (with its title and text) when it changes."""
-    best = _best(pdfs, ["ts", "rev_id", "first", "title", "text", "content"])
-    if not _replaces(best, state):
-        return
-    state.update((best["ts"], int(best["rev_id"]), best["first"]))
-    yield pd.DataFrame([{"edition": key[0], "page_id": key[1], "ts": best["ts"],
-                         "rev_id": int(best["rev_id"]), "first": best["first"],
-                         "title": best["title"], "text": best["text"],
-                         "content": bool(best["content"])}])
+def track_current(rows: DataFrame, *fields: str) -> DataFrame:
+    """``edition``, ``page_id`` and ``fields`` of every page whose current revision a micro-batch changes.
 
-
-CHANGE_SCHEMA = ("edition string, page_id long, ts string, rev_id long, first string, "
-                 "title string, text string, content boolean")
-
-
-def track_current(rows: DataFrame) -> DataFrame:
-    """New current revisions of pages, from rows with ``CHANGE_SCHEMA`` columns."""
-    small = rows.select("edition", "page_id", "ts", "rev_id", "first", "title", "text", "content")
-    return (small.mapInPandas(best_per_page, small.schema)
-            .groupBy("edition", "page_id")
-            .applyInPandasWithState(current_changes, CHANGE_SCHEMA, ORDER_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    ``rows`` have the columns of ``order_columns``.  To be written in update mode.
+    """
+    small = rows.select("edition", "page_id", "ts", "rev_id", "first", *fields)
+    # Of equal deliveries the one that came first stays, so that a repeat is no change.
+    current = F.max(F.struct("ts", "rev_id", "first", (-F.col("arrived")).alias("since"), *fields))
+    return (small.mapInPandas(best_per_page, small.schema).withColumn("arrived", arrival())
+            .groupBy("edition", "page_id").agg(current.alias("current"), F.max("arrived").alias("latest"))
+            .where(F.col("current.since") == -F.col("latest"))
+            .select("edition", "page_id", *[F.col("current")[f].alias(f) for f in fields]))

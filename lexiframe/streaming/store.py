@@ -43,9 +43,9 @@ def read_latest(spark: SparkSession, base: str, schema, before: int | None = Non
     return spark.read.schema(schema).parquet(version_path(base, ids[-1]))
 
 
-def read_all(spark: SparkSession, base: str, schema) -> DataFrame:
-    """Union of every complete version (for append-only event logs)."""
-    ids = complete_versions(spark, base)
+def read_all(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+    """Union of every complete version, below ``before`` if given (for append-only event logs)."""
+    ids = [i for i in complete_versions(spark, base) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[version_path(base, i) for i in ids])

@@ -173,3 +173,27 @@ def test_order_key_ignores_the_session_time_zone(spark):
             "2025-03-09 02:30:00.000000", "2025-03-09 03:10:00.250000"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("job", [S.revision_dedup_stream])
+def test_no_key_costs_a_call_into_python(spark, arriving, scratch, monkeypatch, capsys, job):
+    ran, run = [], S._run
+    monkeypatch.setattr(S, "_run", lambda *a: ran.append(run(*a)))
+    job(spark, arriving, out=scratch)
+    ran[0].explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "FlatMapGroups" not in plan
+
+
+def test_later_deliveries_are_only_counted(spark, tmp_path, scratch):
+    src = str(tmp_path / "ordered")
+    os.mkdir(src)
+    revisions = pq.read_table(os.path.join(data_dir("odd"), "page_revisions.parquet"))
+    pq.write_table(revisions.sort_by("dump_version"), os.path.join(src, "page_revisions.parquet"))
+    paths = split_table(src, "page_revisions", str(tmp_path), 3)
+    os.rename(paths[2], paths[2] + ".later")
+    S.revision_dedup_stream(spark, str(tmp_path), out=scratch, files_per_batch=1)
+    os.rename(paths[2] + ".later", paths[2])
+    got = S.revision_dedup_stream(spark, str(tmp_path), out=scratch, files_per_batch=1)
+    want = QUERIES["revision_dedup"](spark, src)
+    assert rows(got) == rows(want)
