@@ -175,7 +175,7 @@ def test_order_key_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-@pytest.mark.parametrize("job", [S.revision_dedup_stream, S.heading_counts_stream, S.template_counts_stream])
+@pytest.mark.parametrize("job", [S.revision_dedup_stream, S.heading_counts_stream, S.template_counts_stream, S.wiki_clean_stream])
 def test_no_key_costs_a_call_into_python(spark, arriving, scratch, monkeypatch, capsys, job):
     ran, run = [], S._run
     monkeypatch.setattr(S, "_run", lambda *a: ran.append(run(*a)))
