@@ -7,8 +7,8 @@ the correlation of neighbouring characters.
 
 How often ordinary writing passes these tests depends on its length, and is
 measured instead of assumed, on decoys: strings of the texts without blanks and
-long tokens.  All texts give decoys of all lengths, also of lengths that few
-tokens have.  For each class of lengths, the tokens reported are those above the
+long tokens.  Each text is cut into decoys from end to end, once for every length,
+also for lengths that few tokens have.  For each class of lengths, the tokens reported are those above the
 lowest score at which ordinary writing explains at most ``max_false`` of them.
 """
 
@@ -39,11 +39,12 @@ _ALPHABETS = ("0123456789", "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJK
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
-_CODES = [{c: i for i, c in enumerate(a)} for a in _ALPHABETS]
+_CODES = [np.array([max(a.find(chr(c)), 0) for c in range(256)]) for a in _ALPHABETS]
+_FITS = np.array([sum((chr(c) in a) << i for i, a in enumerate(_ALPHABETS)) for c in range(256)])  # a bit for each alphabet with the character
 _WORST = -40.0  # scores are log10 of a p-value, cut here
 _STEP = 0.1  # width of a score bin
 _DECOYS = {8: 16, 9: 23, 10: 32, 11: 46, 12: 64}  # least length of each class; the last has all longer tokens too
-_DECOY_EVERY = 2048  # characters
+_AT_ONCE = 1 << 18  # characters of decoys
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -63,30 +64,47 @@ def randomness(token: str) -> float:
     About -2 to 0 for random strings, far below for words and numbers in order.
     """
     token = token.rstrip("=")
-    code = next((c for c in _CODES if all(x in c for x in token)), None)
-    if code is None or len(token) < 2:
+    if len(token) < 2 or not token.isascii():
         return _WORST
-    size, n = len(code), len(token)
-    x = np.array([code[c] for c in token])
+    return float(_randomness(np.frombuffer(token.encode(), np.uint8)[None])[0])
+
+
+def _randomness(tokens: np.ndarray) -> np.ndarray:
+    """``randomness`` of tokens of one length, a row of ASCII codes each."""
+    fits = np.bitwise_and.reduce(_FITS[tokens], axis=1)
+    first = fits & -fits  # of the alphabets that have all characters
+    out = np.full(len(tokens), _WORST)
+    for bit in np.unique(first[first > 0]):
+        at, i = np.flatnonzero(first == bit), int(bit).bit_length() - 1
+        out[at] = _score(_CODES[i][tokens[at]], len(_ALPHABETS[i]))
+    return out
+
+
+def _erfc(x: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(math.erfc, 1, 1)(x).astype(float)
+
+
+def _score(x: np.ndarray, size: int) -> np.ndarray:
+    rows, n = x.shape
     groups = min(8, size)  # of neighbouring characters, so that each is expected often enough
-    counts = np.bincount(x * groups // size, minlength=groups)
+    counts = np.bincount((x * groups // size + groups * np.arange(rows)[:, None]).ravel(), minlength=rows * groups).reshape(rows, groups)
     expected = np.bincount(np.arange(size) * groups // size, minlength=groups) / size * n
-    uniform = _chi_tail(float(((counts - expected) ** 2 / expected).sum()), groups - 1)
+    uniform = _chi_tail(((counts - expected) ** 2 / expected).sum(axis=1), groups - 1)
     high = x * 2 >= size
-    runs = 1 + int((high[1:] != high[:-1]).sum())
-    many = math.erfc(abs(runs - 1 - (n - 1) / 2) / math.sqrt((n - 1) / 4) / math.sqrt(2))
+    changes = (high[:, 1:] != high[:, :-1]).sum(axis=1)
+    many = _erfc(np.abs(changes - (n - 1) / 2) / math.sqrt((n - 1) / 4) / math.sqrt(2))
     centred = x - (size - 1) / 2
-    r = float((centred[1:] * centred[:-1]).mean()) / ((size * size - 1) / 12)
-    serial = math.erfc(abs(r) * math.sqrt(n - 1) / math.sqrt(2))
+    r = (centred[:, 1:] * centred[:, :-1]).mean(axis=1) / ((size * size - 1) / 12)
+    serial = _erfc(np.abs(r) * math.sqrt(n - 1) / math.sqrt(2))
     # Fisher's method: -2 times the sum of logs is chi-squared with six degrees of freedom.
-    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, many, serial))
-    return max(_WORST, (-half + math.log(1 + half + half * half / 2)) / math.log(10))
+    half = -sum(np.log(np.maximum(p, 1e-300)) for p in (uniform, many, serial))
+    return np.maximum(_WORST, (-half + np.log(1 + half + half * half / 2)) / math.log(10))
 
 
-def _chi_tail(x: float, df: int) -> float:
+def _chi_tail(x: np.ndarray, df: int) -> np.ndarray:
     """Upper tail of the chi-squared distribution (Wilson and Hilferty's normal form)."""
     z = ((x / df) ** (1 / 3) - (1 - 2 / (9 * df))) / math.sqrt(2 / (9 * df))
-    return math.erfc(z / math.sqrt(2)) / 2
+    return _erfc(z / math.sqrt(2)) / 2
 
 
 def scan_secrets(docs: DataFrame, max_false: float = 0.05) -> DataFrame:
@@ -105,10 +123,10 @@ def scan_secrets(docs: DataFrame, max_false: float = 0.05) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "secrets")
     docs = docs.drop("secrets")
-    spans = T.ArrayType(T.StructType.fromDDL("start int, end int, kind string, length int, score int"))
+    spans = T.ArrayType(T.StructType.fromDDL("start int, end int, kind string, length int, score int, n long"))
     rows = work.save(docs.mapInArrow(_scan, with_field(docs, "secrets", spans)))
     scored = rows.select(F.explode(F.filter("secrets", lambda s: s["score"].isNotNull())).alias("t")).select("t.*")
-    sums = scored.groupBy("length", "score").agg(F.count_if(F.col("kind") == "random"), F.count_if(F.col("kind") == "decoy")).collect()
+    sums = scored.groupBy("length", "score").agg(F.count_if(F.col("kind") == "random"), F.coalesce(F.sum("n"), F.lit(0))).collect()
     least = F.create_map(*[F.lit(x) for pair in thresholds(sums, max_false).items() for x in pair]) if sums else None
     keep = lambda s: s["score"].isNull() | ((s["kind"] == "random") & (s["score"] >= least[s["length"]]) if sums else F.lit(False))
     return rows.withColumn("secrets", F.transform(F.filter("secrets", keep), lambda s: F.struct(
@@ -157,23 +175,39 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     return found.mapInArrow(replace, found.drop("secrets").schema)
 
 
+_FIELDS = ("start", "end", "kind", "length", "score", "n")
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([(n, pa.string() if n == "kind" else pa.int32()) for n in ("start", "end", "kind", "length", "score")]))
+    kinds = {"kind": pa.string(), "n": pa.int64()}
+    kind = pa.list_(pa.struct([(n, kinds.get(n, pa.int32())) for n in _FIELDS]))
     for b in small(batches):
-        found = [[dict(zip(("start", "end", "kind", "length", "score"), s)) for s in _scan_text(t.as_py() or "")] for t in b["text"]]
+        texts = [t.as_py() or "" for t in b["text"]]
+        found = [_scan_text(t) for t in texts]
+        if found:  # only the sums over all texts count, so one row takes the decoys of the batch
+            found[0] += [(None, None, "decoy", *d) for d in decoys(texts)]
+        found = [[dict(zip(_FIELDS, s)) for s in spans] for spans in found]
         yield pa.RecordBatch.from_arrays([*b.columns, pa.array(found, kind)], [*b.schema.names, "secrets"])
 
 
 def _scan_text(text: str) -> list[tuple]:
     known = known_spans(text)
-    out = [(s, e, k, None, None) for s, e, k in known]
+    out = [(s, e, k, None, None, None) for s, e, k in known]
     for s, e in _tokens(text):
         if not any(a < e and s < b for a, b, _ in known):
-            out.append((s, e, "random", min(int(math.log2(e - s) * 2), max(_DECOYS)), _bin(randomness(text[s:e]))))
-    out.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-    plain = _BLANKS.sub("", _TOKEN.sub(" ", text))
-    return out + [(None, None, "decoy", c, _bin(randomness(plain[s:s + n])))
-                  for s in range(0, len(plain), _DECOY_EVERY) for c, n in _DECOYS.items() if s + n <= len(plain)]
+            out.append((s, e, "random", min(int(math.log2(e - s) * 2), max(_DECOYS)), _bin(randomness(text[s:e])), None))
+    return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
+
+
+def decoys(texts: list[str]) -> Iterator[tuple[int, int, int]]:
+    """``(class, bin, number)`` of the decoys that the ordinary writing of ``texts`` gives."""
+    plain = [_BLANKS.sub("", _TOKEN.sub(" ", t)).encode() for t in texts]
+    for length, n in _DECOYS.items():
+        cut = np.frombuffer(b"".join(p[:len(p) // n * n] for p in plain), np.uint8).reshape(-1, n)
+        step = _AT_ONCE // n
+        bins = [np.floor(_randomness(cut[i:i + step]) / _STEP).astype(int) for i in range(0, len(cut), step)]
+        if bins:
+            yield from ((length, int(b), int(c)) for b, c in zip(*np.unique(np.concatenate(bins), return_counts=True)))
 
 
 def _tokens(text: str) -> Iterator[tuple[int, int]]:
