@@ -197,3 +197,12 @@ def test_later_deliveries_are_only_counted(spark, tmp_path, scratch):
     got = S.revision_dedup_stream(spark, str(tmp_path), out=scratch, files_per_batch=1)
     want = QUERIES["revision_dedup"](spark, src)
     assert rows(got) == rows(want)
+
+
+def test_entries_stream_updates_its_state_once(spark, arriving, scratch, monkeypatch):
+    ran, run = [], S._run
+    monkeypatch.setattr(S, "_run", lambda *a: ran.append(run(*a)))
+    S.wiki_clean_stream(spark, arriving, out=scratch)
+    pages = pq.read_table(os.path.join(data_dir("sf0.01"), "page_revisions.parquet"), filters=[("edition", "=", "simplewiktionary")])
+    state = [p["stateOperators"][0]["numRowsUpdated"] for p in ran[0].recentProgress if p["numInputRows"]]
+    assert state == [len(set(pages["page_id"].to_pylist()))]
