@@ -44,7 +44,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and reject repetitive ones and those that are mostly their host's boilerplate."""
-    return line_quality.judge_documents(documents(spark, tables_dir))
+    return line_quality.judge_documents(documents(spark, tables_dir)).drop("text")
 
 
 def masked_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
