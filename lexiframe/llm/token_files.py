@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -37,11 +36,14 @@ _CHECKSUMS = 1 << 7  # flag in the footer: entries have checksums
 _FILES = "part int, place int, path string, n_docs long, n_tokens long"
 _FRAMES = "path string, doc_id long, start long, n_tokens long, at long, packed long, checksum long"
 _READ = 8 << 20
-_CACHE = 1 << 19  # words
+_CACHE = 1 << 19  # words, and as many pre-tokens
 # A blank between two visible characters starts a pre-token, whatever stands around it.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_PRETOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_LATIN_END = "\u0250"  # below it, all Unicode versions agree on letters, digits and blanks
+# The letters and digits below U+0250, where all Unicode versions agree on them.
+_LETTERS, _DIGITS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+_LATIN_WORD = re.compile(f"[{_LETTERS}]+")
+_LATIN_TEXT = re.compile("[\n -~\u00a1-\u00ac\u00ae-\u024f]*")  # without control characters
+_PRETOKEN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^\s{_LETTERS}{_DIGITS}]+|\s+(?!\S)|\s+")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_bytes: int = 128 << 20) -> DataFrame:
@@ -104,8 +106,9 @@ def word_encoder(tokenizer: str) -> Callable[[str], bytes]:
     known = _Words(whole)
 
     def encode(text: str) -> bytes:
-        if len(known) > _CACHE:
-            known.clear()
+        for cache in (known, known.pieces):
+            if len(cache) > _CACHE:
+                cache.clear()
         first, *words = text.split(" ")
         try:
             return b"".join([known.encode(first), *map(known.__getitem__, words)])
@@ -118,15 +121,36 @@ class _Inseparable(Exception):
     """The blank before a word may not start a pre-token."""
 
 
+class _Pieces(dict):
+    """The ids of pre-tokens; encodes each when it is first asked for.
+
+    They come from the model itself, which is several times faster than the whole tokenizer.
+    """
+
+    def __init__(self, model):
+        self._model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+    def encode(self, piece: str) -> bytes:
+        return _pack([t.id for t in self._model.tokenize(_as_symbols(piece))])
+
+
 class _Words(dict):
-    """The ids of words with a blank before them; encodes each when it is first asked for."""
+    """The ids of words with a blank before them; encodes each when it is first asked for.
+
+    Words with a mark or line end in them are put together from their pre-tokens,
+    so a new word costs no more than what is new in it.
+    """
 
     def __init__(self, tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._tokenizer, self.pieces = tokenizer, _Pieces(tokenizer.model)
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) < _LATIN_END:
-            ids = self._pretoken(" " + word)
+        if _LATIN_WORD.fullmatch(word):
+            ids = self.pieces.encode(" " + word)
         elif not word or word[0].isspace() or word[-1].isspace():
             raise _Inseparable
         else:
@@ -135,14 +159,10 @@ class _Words(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if text.replace("\n", "").isprintable() and max(text, default="") < _LATIN_END:
-            return b"".join([self[p[1:]] if p[0] == " " and p[1:].isalpha() else self._pretoken(p) for p in _PRETOKEN.findall(text)])
+        if _LATIN_TEXT.fullmatch(text):
+            return b"".join([self[p[1:]] if p[0] == " " and p[1:].isalpha() else self.pieces[p] for p in _PRETOKEN.findall(text)])
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _pretoken(self, piece: str) -> bytes:
-        """Ids from the model itself, which is several times faster than the whole tokenizer."""
-        return _pack([t.id for t in self._model.tokenize(_as_symbols(piece))])
-
 
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

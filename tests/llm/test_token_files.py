@@ -34,6 +34,25 @@ def test_words_encode_like_whole_texts(tokenizer, monkeypatch):
         assert np.frombuffer(encode(text), "<u4").tolist() == whole(text), repr(text)
 
 
+def test_known_pieces_of_new_words_are_not_encoded_again(tokenizer, monkeypatch):
+    asked, symbols = [], token_files._as_symbols
+    monkeypatch.setattr(token_files, "_as_symbols", lambda piece: asked.append(piece) or symbols(piece))
+    encode, whole = token_files.word_encoder(tokenizer), whole_texts(tokenizer)
+    for text in ("one two, three.\nFour", "six two. one, three,\nFour 12, 12."):
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole(text)
+    assert len(asked) == len(set(asked)) == 10
+
+
+def test_kept_pieces_are_bounded_in_texts_without_blanks(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "_CACHE", 500)
+    kept, missing = [], token_files._Pieces.__missing__
+    monkeypatch.setattr(token_files._Pieces, "__missing__", lambda self, piece: kept.append(len(self)) or missing(self, piece))
+    encode = token_files.word_encoder(tokenizer)
+    for i in range(2000):
+        encode(f"{i}\n{i}x")
+    assert 400 < max(kept) < 510
+
+
 @pytest.mark.parametrize("file_bytes", [1, 2000, 1 << 27])
 def test_round_trip(spark, scratch, tokenizer, file_bytes):
     texts = ODD_TEXTS + [f"text number {i} " * (i % 40) for i in range(150)]
