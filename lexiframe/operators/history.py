wiki_entries_history: store earlier versions from one read of the feed

Symptom: Building the history read the revision table twice for every dump version and compared whole snapshots each time.
Evidence: On 0.06 GB with six versions, 4,380,230 rows were read, 963 MB shuffled, and 1,315 CPU seconds a GB used.
Fix: All versions but the newest are now found in one pass, with a window over each page's current revisions; the newest is added to the stored table as before, and its changed pages are computed once instead of twice.
Effect: at 1 GB of input CPU 1421 -> 854 s, shuffle 9.44 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 1.77 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 239 -> 273 MB; at 6 GB of input CPU 5403 -> 3695 s, shuffle 57.21 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 49.08 -> 10.64 GB, longest task 72 -> 111 s, peak JVM execution memory of a task 315 -> 621 MB; with hot keys, at 1 GB of input CPU 1106 -> 851 s, shuffle 9.44 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 1.77 GB, longest task 32 -> 48 s, peak JVM execution memory of a task 239 -> 273 MB.

@@ -19,6 +19,23 @@ def row_changes(old: DataFrame, new: DataFrame, keys: list) -> DataFrame:
             .select(*keys, F.col("new").isNull().alias("gone"), *[F.col("new")[c].alias(c) for c in values]))
 
 
+def successive_changes(rows: DataFrame, keys: list) -> DataFrame:
+    """What :func:`row_changes` finds from version to version, for many versions at once.
+
+    Each of ``rows`` holds from ``version`` on, up to the version ``until``, which has
+    a new row for the key or none; NULL means that it still holds.  The result
+    has the ``version`` of each change.
+    """
+    values = [c for c in rows.columns if c not in (*keys, "version", "until")]
+    in_order = Window.partitionBy(*keys).orderBy("version")
+    row = F.struct(*values)
+    same = F.lag("until").over(in_order).eqNullSafe(F.col("version")) & F.lag(row).over(in_order).eqNullSafe(row)
+    left = F.col("until").isNotNull() & ~F.lead("version").over(in_order).eqNullSafe(F.col("until"))
+    changes = rows.withColumn("gone", F.array_compact(F.array(F.when(~same, False), F.when(left, True)))).withColumn("gone", F.explode("gone"))
+    return changes.select(*keys, "gone", F.when(F.col("gone"), F.col("until")).otherwise(F.col("version")).alias("version"),
+                          *[F.when(~F.col("gone"), F.col(c)).alias(c) for c in values])
+
+
 def stretches(changes: DataFrame, keys: list, latest: str) -> DataFrame:
     """One row per unbroken stretch of versions that hold equal values: ``first_version`` to ``last_version``.
 

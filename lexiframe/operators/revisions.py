@@ -70,6 +70,27 @@ def current_pages_pair(revisions: DataFrame, v1: str, v2: str, fields=REVISION_F
         _latest(F.col("dump_version") <= F.lit(v2), fields).alias("c2"))
 
 
+def current_page_changes(revisions: DataFrame, versions: list, fields=REVISION_FIELDS) -> DataFrame:
+    """Every revision that became a page's current one in one of the ascending ``versions``.
+
+    ``version`` is the first of them with this revision, and ``until`` the one
+    in which another revision replaced it (NULL if none did).  Revisions are first
+    reduced to one per page and version, so the windows over a page stay small.
+    """
+    fields = ("rev_id", "rev_ts", *[f for f in fields if f not in ("rev_id", "rev_ts")])
+    since = F.get(F.filter(F.array(*[F.lit(v) for v in versions]), lambda v: v >= F.col("dump_version")), 0)
+    latest = (revisions.where(F.col("dump_version") <= F.lit(versions[-1]))
+              .groupBy(*PAGE_KEY, since.alias("version")).agg(_latest(fields=fields).alias("c")))
+    in_order = Window.partitionBy(*PAGE_KEY).orderBy("version")
+    order = F.struct("c.rev_ts", "c.rev_id")
+    earlier = F.max(order).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    newer = F.col("earlier").isNull() | (
+        (order > F.col("earlier")) & ~F.col("c.rev_id").eqNullSafe(F.col("earlier.rev_id")))
+    return (latest.withColumn("earlier", earlier).where(newer)
+            .select(*PAGE_KEY, "version", F.lead("version").over(in_order).alias("until"),
+                    *[F.col("c")[f].alias(f) for f in fields]))
+
+
 def content_current_pages(revisions: DataFrame, version: str, edition: str | None = None,
                           fields=REVISION_FIELDS) -> DataFrame:
     """Current pages of ``version`` with a content title (optionally one edition).

@@ -25,9 +25,9 @@ from lexiframe.vocab import PART_OF_SPEECH_TAGS, SECTION_ALIASES, SECTION_GROUPS
 EDITION = "simplewiktionary"
 
 
-def entries_of_pages(pages: DataFrame) -> DataFrame:
-    """Keyed entries of pages with ``page_id``, ``title`` and ``text``."""
-    return clean_entries(pages.withColumnRenamed("title", "token"), keys=["page_id"],
+def entries_of_pages(pages: DataFrame, keys: tuple = ("page_id",)) -> DataFrame:
+    """Keyed entries of pages with ``keys``, ``title`` and ``text``."""
+    return clean_entries(pages.withColumnRenamed("title", "token"), keys=keys,
                          with_heading=True)
 
 
@@ -227,13 +227,17 @@ def wiki_entries_upsert(spark: SparkSession, tables_dir: str, v1: str = PREVIOUS
 def wiki_entries_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state of the cleaned entries since the first dump, with the versions that hold it.
 
-    Builds the stored history version by version, as a new dump would extend it.
+    Stores the history of all versions but the newest in one pass over the
+    revisions, then extends it by the newest, as a new dump would.
     """
     from lexiframe.plans import jobs
     table = scratch_path(spark, "wiki-history")
     versions = revisions(spark, tables_dir).where(F.col("edition") == EDITION).select("dump_version").distinct()
-    for version in sorted(r[0] for r in versions.collect()):
-        jobs.wiki_history_add(spark, tables_dir, table, version)
+    *earlier, newest = sorted(r[0] for r in versions.collect()) or [None]
+    if earlier:
+        jobs.wiki_history_start(spark, tables_dir, table, earlier)
+    if newest is not None:
+        jobs.wiki_history_add(spark, tables_dir, table, newest)
     return jobs.read_wiki_history(spark, table, wiki_clean_snapshot(spark, tables_dir).schema)
 
 

@@ -437,6 +437,28 @@ def read_wiki_entries(spark: SparkSession, table: str, schema) -> DataFrame:
             .where(F.col("heading").isNotNull()).select(*schema.fieldNames()))
 
 
+def wiki_history_start(spark: SparkSession, tables_dir: str, table: str, versions: list) -> bool:
+    """Store the history of the cleaned entries over ``versions`` (ascending) as a new table.
+
+    Every revision is read once and every text that was current is cleaned once,
+    whatever the number of versions.  They appear together or not at all; add later
+    ones with :func:`wiki_history_add`.  Returns False if the table has a history.
+    """
+    from lexiframe.operators.history import successive_changes
+    from lexiframe.operators.revisions import PAGE_KEY, current_page_changes
+    from lexiframe.plans import entries as E
+    from lexiframe.plans.common import revisions
+    from lexiframe.streaming import store
+    if store.complete_versions(spark, table):
+        return False
+    revs = revisions(spark, tables_dir).where(F.col("edition") == E.EDITION)
+    pages = current_page_changes(revs, versions, ("title", "text")).where(W.content_title("title"))
+    # With the edition among the keys, the entries are compared where their pages were cleaned, without a shuffle.
+    changes = successive_changes(E.entries_of_pages(pages, (*PAGE_KEY, "version", "until")), [*PAGE_KEY, "heading"])
+    before = F.create_map(*[F.lit(v) for pair in zip(versions, [None, *versions]) for v in pair])
+    return store.commit(changes.drop("edition").withColumn("before", before[F.col("version")].cast("string")), table, int(versions[-1]))
+
+
 def wiki_history_add(spark: SparkSession, tables_dir: str, table: str, version: str) -> bool:
     """Add ``version``, which must be the newest, to the stored history of the cleaned entries.
 
@@ -457,7 +479,7 @@ def wiki_history_add(spark: SparkSession, tables_dir: str, table: str, version:
         new = E.wiki_clean_snapshot(spark, tables_dir, version)
         old = new.limit(0)
     else:
-        pages = E.changed_pages(spark, tables_dir, before, version)
+        pages = materialize(E.changed_pages(spark, tables_dir, before, version))  # used twice
         new = E.entries_of_pages(pages.where(W.content_title("title")))
         current = read_wiki_history(spark, table, new.schema).where(F.col("last_version") == before)
         old = current.drop("first_version", "last_version").join(pages.select("page_id"), "page_id", "left_semi")

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lexiframe.operators.history import row_changes, stretches
+from lexiframe.operators.history import row_changes, stretches, successive_changes
 from lexiframe.plans import entries, jobs
+from lexiframe.streaming import store
 from tests.conftest import data_dir
 
 
@@ -49,3 +50,34 @@ def test_versions_are_added_once_and_in_order(spark, scratch):
     assert not jobs.wiki_history_add(spark, tables, scratch, "20260301")
     with pytest.raises(ValueError, match="before"):
         jobs.wiki_history_add(spark, tables, scratch, "20250301")
+
+
+def test_changes_of_many_versions_at_once(spark):
+    """A row stays, changes, leaves, comes back with its old values, and has only NULLs."""
+    rows = spark.createDataFrame(
+        [(1, "1", "3", "a"), (1, "3", None, "a"), (2, "1", "2", "b"), (2, "2", "3", "c"), (2, "4", None, "c"), (3, "1", "2", None), (3, "2", "4", None)],
+        "id int, version string, until string, v string")
+    got = {tuple(r) for r in successive_changes(rows, ["id"]).collect()}
+    assert got == {(1, False, "1", "a"), (2, False, "1", "b"), (2, False, "2", "c"), (2, True, "3", None), (2, False, "4", "c"),
+                   (3, False, "1", None), (3, True, "4", None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_history_of_many_versions_reads_the_revisions_once(spark, scratch, scale, monkeypatch):
+    """The same history as version by version, also where revisions come late, repeatedly or without text."""
+    plans, commit = [], store.commit
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return commit(df, *args)
+
+    monkeypatch.setattr(store, "commit", noted)
+    tables, versions = data_dir(scale), ["20250301", "20250601", "20251201", "20260301"]
+    schema = entries.wiki_clean_snapshot(spark, tables).schema
+    assert jobs.wiki_history_start(spark, tables, f"{scratch}/once", versions)
+    assert [p.count("Relation [") for p in plans] == [1]
+    assert not jobs.wiki_history_start(spark, tables, f"{scratch}/once", versions)
+    for version in versions:
+        jobs.wiki_history_add(spark, tables, f"{scratch}/each", version)
+    once, each = (sorted(map(str, jobs.read_wiki_history(spark, f"{scratch}/{t}", schema).collect())) for t in ("once", "each"))
+    assert once == each
