@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiframe.operators.joins import broadcast_if_small
+from lexiframe.session import materialize
 
 # The functions below travel with the query, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RUN = re.compile("[㐀-鿿\U00020000-\U0003ffff]+")
+CHARACTER = r"[\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]"  # the same characters for Spark
 BROADCAST_WORDS = 500_000
 _PIECES = pa.list_(pa.struct([("position", pa.int32()), ("word", pa.string())]))
 
 
-def substrings(text: str, longest: int) -> set[str]:
-    """All texts of up to ``longest`` characters in the runs of Chinese characters."""
-    return {run[i:j] for run in RUN.findall(text) for i in range(len(run)) for j in range(i + 1, min(i + longest, len(run)) + 1)}
+def substrings(text: str, lengths: list) -> "F.Column":
+    """All distinct texts of these ``lengths`` in the runs of Chinese characters of column ``text``."""
+    # A look-ahead uses up no characters, so the matches overlap.
+    found = [F.regexp_extract_all(text, F.lit(f"(?=({CHARACTER}{{{n}}}))"), F.lit(1)) for n in lengths]
+    return F.array_distinct(F.concat(*found))
 
 
 def best_cut(run: str, words: set[str], longest: int) -> list[str]:
@@ -55,25 +59,22 @@ def text_words(texts: DataFrame, words: DataFrame) -> DataFrame:
     ``texts`` has distinct ``text_id``, and ``text``; ``words`` has distinct
     ``word``, and ``readings``, which are [] for characters that are no words.
     Each text first gets the dictionary words that occur in it, by a join, so no
-    task needs the whole dictionary unless it is small enough to broadcast.
+    task needs the whole dictionary unless it is small enough to broadcast.  In that
+    case only the texts are shuffled, and what is found in a text stays in its task.
     """
-    words = words.where(F.col("word").rlike(r"^[\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]+\z"))  # others stand in no run
-    longest = words.agg(F.coalesce(F.max(F.length("word")), F.lit(1))).first()[0]
-    parts = F.arrow_udf(_substrings(longest), "array<string>")
-    cut = F.arrow_udf(_cutter(longest), "array<struct<position:int,word:string>>")
-    found = (texts.select("text_id", F.explode(parts("text")).alias("word"))
-             .join(broadcast_if_small(words, BROADCAST_WORDS), "word")
-             .groupBy("text_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "readings"))).alias("known")))
+    words = materialize(words.where(F.col("word").rlike(rf"^{CHARACTER}+\z")))  # others stand in no run
+    lengths = sorted(words.agg(F.collect_set(F.length("word"))).first()[0]) or [1]
+    cut = F.arrow_udf(_cutter(lengths[-1]), "array<struct<position:int,word:string>>")
+    words = broadcast_if_small(words, BROADCAST_WORDS)
+    texts = texts.repartition("text_id")
+    # Only built-in functions up to the grouping: Spark doesn't know how rows are partitioned after a Python function.
+    found = (texts.select("text_id", F.explode(substrings("text", lengths)).alias("word")).join(words, "word")
+             .groupBy("text_id").agg(F.collect_list("word").alias("known"))
+             .hint("merge"))  # grows with the texts, so it is never broadcast
     nothing = F.array().cast("array<string>")
     pieces = texts.where("text is not null").join(found, "text_id", "left").select(
-        "text_id", "known", F.inline(cut("text", F.coalesce(F.map_keys("known"), nothing))))
-    return pieces.select("text_id", "position", "word", F.coalesce(F.try_element_at("known", F.col("word")), nothing).alias("readings"))
-
-
-def _substrings(longest: int):
-    def parts(texts: pa.Array) -> pa.Array:
-        return pa.array([list(substrings(t.as_py() or "", longest)) for t in texts], pa.list_(pa.string()))
-    return parts
+        "text_id", F.inline(cut("text", F.coalesce("known", nothing))))
+    return pieces.join(words, "word", "left").select("text_id", "position", "word", F.coalesce("readings", nothing).alias("readings"))
 
 
 def _cutter(longest: int):

@@ -38,6 +38,21 @@ def test_positions_and_readings(spark, monkeypatch, limit):
     assert segmentation.text_words(texts, words.where("false")).count() == 8
 
 
+def test_substrings_overlap_within_runs(spark):
+    texts = spark.createDataFrame([("甲乙甲乙𠀀x丙\n丁",), ("",), (None,), ("abc",)], "text string")
+    got = [r[0] and sorted(r[0]) for r in texts.select(segmentation.substrings("text", [1, 2, 4])).collect()]
+    assert got == [sorted(["甲", "乙", "𠀀", "丙", "丁", "甲乙", "乙甲", "乙𠀀", "甲乙甲乙", "乙甲乙𠀀"]), [], None, []]
+
+
+def test_only_texts_are_shuffled_by_id(spark):
+    """The words found in a text, which are far more data, are grouped where they are found."""
+    texts = spark.createDataFrame([(1, "甲乙")], "text_id long, text string")
+    words = spark.createDataFrame([("甲乙", ["jia yi"])], "word string, readings array<string>")
+    plan = segmentation.text_words(texts, words)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(text_id" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in line for line in shuffles)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_texts_of_the_tables(spark, scale):
     readings = defaultdict(set)
