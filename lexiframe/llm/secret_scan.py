op6_secret_spans: measure ordinary writing with less work per character

Symptom: The scan for secrets spent most of its time in Python, scoring pieces of ordinary writing to set its thresholds.
Evidence: On 0.51 GB, 458 CPU seconds a GB, 427 of them in Python. In a profile of 5,120 documents, ordinary writing took 5.0 of 5.9 CPU seconds.
Fix: Other characters are dropped from the encoded text in one step instead of by a regular expression, and tokens are scored in blocks laid out by place, with looked-up values for what was computed anew for every character. Scores, and so all spans, are exactly the same.
Effect: at 0.6 GB of input CPU 660 -> 463 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4256 -> 3372 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 104 -> 74 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 280 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,13 +34,17 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _PADDING = r"(?:={1,6}(?![A-Za-z0-9+/_=-]))?"  # elsewhere, "=" stands between a name and its value
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}" + _PADDING)
 _PARTS = [re.compile(r"[A-Za-z0-9" + signs + "]{16,}" + _PADDING) for signs in ("+/", "_-")]
-_BLANKS = re.compile(r"[^A-Za-z0-9+/_-]+")
+_BLANKS = bytes(c for c in range(256) if not re.match(r"[A-Za-z0-9+/_-]", chr(c)))  # has all bytes of other than ASCII characters
 _ALPHABETS = ("0123456789", "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
               "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
+_GROUPS = 8  # of neighbouring characters, so that each is expected often enough; no alphabet has fewer characters
 _CODES = [np.array([max(a.find(chr(c)), 0) for c in range(256)]) for a in _ALPHABETS]
-_FITS = np.array([sum((chr(c) in a) << i for i, a in enumerate(_ALPHABETS)) for c in range(256)])  # a bit for each alphabet with the character
+_GROUP_OF = [codes * _GROUPS // len(a) for codes, a in zip(_CODES, _ALPHABETS)]
+_SHARES = [np.bincount(np.arange(len(a)) * _GROUPS // len(a)) / len(a) for a in _ALPHABETS]  # of the groups in random tokens
+_CENTRED = [codes - (len(a) - 1) / 2 for codes, a in zip(_CODES, _ALPHABETS)]
+_FITS = np.array([sum((chr(c) in a) << i for i, a in enumerate(_ALPHABETS)) for c in range(256)], np.uint8)  # a bit for each alphabet with the character
 _WORST = -40.0  # scores are log10 of a p-value, cut here
 _STEP = 0.1  # width of a score bin
 _DECOYS = {8: 16, 9: 23, 10: 32, 11: 46, 12: 64}  # least length of each class; the last has all longer tokens too
@@ -71,30 +75,31 @@ def randomness(token: str) -> float:
 
 def _randomness(tokens: np.ndarray) -> np.ndarray:
     """``randomness`` of tokens of one length, a row of ASCII codes each."""
-    fits = np.bitwise_and.reduce(_FITS[tokens], axis=1)
+    places = np.array(tokens.T, np.intp, order="C")  # few long rows are summed faster than many short ones
+    fits = np.bitwise_and.reduce(_FITS[places], axis=0)
     first = fits & -fits  # of the alphabets that have all characters
     out = np.full(len(tokens), _WORST)
     for bit in np.unique(first[first > 0]):
-        at, i = np.flatnonzero(first == bit), int(bit).bit_length() - 1
-        out[at] = _score(_CODES[i][tokens[at]], len(_ALPHABETS[i]))
+        at = np.flatnonzero(first == bit)
+        out[at] = _score(places[:, at], int(bit).bit_length() - 1)
     return out
 
 
 def _erfc(x: np.ndarray) -> np.ndarray:
-    return np.frompyfunc(math.erfc, 1, 1)(x).astype(float)
-
-
-def _score(x: np.ndarray, size: int) -> np.ndarray:
-    rows, n = x.shape
-    groups = min(8, size)  # of neighbouring characters, so that each is expected often enough
-    counts = np.bincount((x * groups // size + groups * np.arange(rows)[:, None]).ravel(), minlength=rows * groups).reshape(rows, groups)
-    expected = np.bincount(np.arange(size) * groups // size, minlength=groups) / size * n
-    uniform = _chi_tail(((counts - expected) ** 2 / expected).sum(axis=1), groups - 1)
-    high = x * 2 >= size
-    changes = (high[:, 1:] != high[:, :-1]).sum(axis=1)
-    many = _erfc(np.abs(changes - (n - 1) / 2) / math.sqrt((n - 1) / 4) / math.sqrt(2))
-    centred = x - (size - 1) / 2
-    r = (centred[:, 1:] * centred[:, :-1]).mean(axis=1) / ((size * size - 1) / 12)
+    return np.fromiter(map(math.erfc, x), float, len(x))
+
+
+def _score(places: np.ndarray, alphabet: int) -> np.ndarray:
+    """``randomness`` of tokens in one alphabet; a row has the characters at one place of every token."""
+    (n, tokens), size = places.shape, len(_ALPHABETS[alphabet])
+    counts = np.bincount((_GROUP_OF[alphabet][places] + _GROUPS * np.arange(tokens)).ravel(), minlength=tokens * _GROUPS).reshape(tokens, _GROUPS)
+    expected = _SHARES[alphabet] * n
+    uniform = _chi_tail(((counts - expected) ** 2 / expected).sum(axis=1), _GROUPS - 1)
+    centred = _CENTRED[alphabet][places]
+    high = centred > 0
+    changes = (high[1:] != high[:-1]).sum(axis=0)
+    many = _erfc(np.abs(np.arange(n) - (n - 1) / 2) / math.sqrt((n - 1) / 4) / math.sqrt(2))[changes]  # once for each possible number
+    r = (centred[1:] * centred[:-1]).mean(axis=0) / ((size * size - 1) / 12)
     serial = _erfc(np.abs(r) * math.sqrt(n - 1) / math.sqrt(2))
     # Fisher's method: -2 times the sum of logs is chi-squared with six degrees of freedom.
     half = -sum(np.log(np.maximum(p, 1e-300)) for p in (uniform, many, serial))
@@ -201,7 +206,7 @@ def _scan_text(text: str) -> list[tuple]:
 
 def decoys(texts: list[str]) -> Iterator[tuple[int, int, int]]:
     """``(class, bin, number)`` of the decoys that the ordinary writing of ``texts`` gives."""
-    plain = [_BLANKS.sub("", _TOKEN.sub(" ", t)).encode() for t in texts]
+    plain = [_TOKEN.sub(" ", t).encode().translate(None, _BLANKS) for t in texts]
     for length, n in _DECOYS.items():
         cut = np.frombuffer(b"".join(p[:len(p) // n * n] for p in plain), np.uint8).reshape(-1, n)
         step = _AT_ONCE // n
